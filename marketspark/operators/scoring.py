@@ -154,7 +154,7 @@ def rerated_users(m: Marketplace, ids: DataFrame | None = None) -> DataFrame:
 # Plain SQL statements of the same results, over views named like the tables;
 # the test suite runs them in DuckDB to check the operators above.
 _MU = """
-mu AS (SELECT round(sum(seller.rating) / count(*), 4) AS mu FROM users
+mu AS (SELECT round(CAST(sum(seller.rating) / count(*) AS DECIMAL(38,10)), 4) AS mu FROM users
        WHERE seller IS NOT NULL AND seller.rating IS NOT NULL)
 """
 
@@ -163,8 +163,8 @@ WITH {_MU}
 SELECT u.user_id AS seller_id, u.seller.completed_sales AS completed_sales,
        u.seller.rating AS rating,
        CASE WHEN u.seller.completed_sales IS NULL OR u.seller.rating IS NULL THEN mu.mu
-            ELSE round((u.seller.completed_sales * u.seller.rating + 10 * mu.mu)
-                       / (u.seller.completed_sales + 10), 4) END AS reliability
+            ELSE round(CAST((u.seller.completed_sales * u.seller.rating + 10 * mu.mu)
+                       / (u.seller.completed_sales + 10) AS DECIMAL(38,10)), 4) END AS reliability
 FROM users u, mu WHERE u.seller IS NOT NULL
 """
 
@@ -172,8 +172,8 @@ PRODUCT_SALE_SCORE_SQL = f"""
 WITH {_MU},
 r AS (SELECT u.user_id AS seller_id,
              CASE WHEN u.seller.completed_sales IS NULL OR u.seller.rating IS NULL THEN mu.mu
-                  ELSE round((u.seller.completed_sales * u.seller.rating + 10 * mu.mu)
-                             / (u.seller.completed_sales + 10), 4) END AS reliability
+                  ELSE round(CAST((u.seller.completed_sales * u.seller.rating + 10 * mu.mu)
+                             / (u.seller.completed_sales + 10) AS DECIMAL(38,10)), 4) END AS reliability
       FROM users u, mu WHERE u.seller IS NOT NULL)
 SELECT p.product_id, l.seller_id, coalesce(r.reliability, mu.mu) AS score
 FROM products p CROSS JOIN mu LEFT JOIN listings l ON l.listing_id = p.listing_id

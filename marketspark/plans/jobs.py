@@ -7,11 +7,15 @@ DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.operators import audit, catalog, links, metrics, rankings, sanctions, scoring
-from marketspark.operators import validation
-from marketspark.sources.marketplace import read_marketplace
+from marketspark.operators import approx, audit, catalog, deletes, graph, links, metrics, profile
+from marketspark.operators import quality, rankings, sanctions, scoring, validation
+from marketspark.plans.storage import run_folder
+from marketspark.sources import loading, store
+from marketspark.sources.marketplace import read_marketplace, read_table
 
 
 def _m(spark: SparkSession, root: str):
@@ -171,3 +175,96 @@ def course_product_links(spark: SparkSession, root: str) -> DataFrame:
 
 def category_product_links(spark: SparkSession, root: str) -> DataFrame:
     return links.category_product_links(_m(spark, root))
+
+
+# Data quality
+def check_required(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_required(_m(spark, root))
+
+
+def check_rules(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_rules(_m(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(_m(spark, root))
+
+
+def check_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_references(_m(spark, root))
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write the violation table to a new folder and return it read back."""
+    report = quality.data_quality_report(_m(spark, root))
+    return loading.write_table(report, os.path.join(run_folder(spark, "data_quality_report"),
+                                                    "violations"))
+
+
+# Deleting users
+def delete_blockers(spark: SparkSession, root: str) -> DataFrame:
+    return deletes.delete_blockers(_m(spark, root))
+
+
+def delete_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the users table without the deleted users; return user_id, university_id."""
+    m = _m(spark, root)
+    folder = run_folder(spark, "delete_cascade")
+    version = store.publish_version(spark, folder, {"users": deletes.delete_cascade(m)})
+    return store.read_version(spark, folder, "users", version).select("user_id", "university_id")
+
+
+def delete_set_null(spark: SparkSession, root: str) -> DataFrame:
+    """Publish listings with deleted moderators cleared; return listing_id, moderator_id."""
+    m = _m(spark, root)
+    folder = run_folder(spark, "delete_set_null")
+    version = store.publish_version(spark, folder, {"listings": deletes.delete_set_null(m)})
+    return store.read_version(spark, folder, "listings", version).select(
+        "listing_id", "moderator_id")
+
+
+# Profiles and approximate aggregates
+def table_statistics(spark: SparkSession, root: str) -> DataFrame:
+    return profile.table_statistics(_m(spark, root))
+
+
+def approx_table_statistics(spark: SparkSession, root: str) -> DataFrame:
+    return profile.approx_table_statistics(_m(spark, root))
+
+
+def approx_distinct_buyers_per_seller(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_buyers_per_seller(_m(spark, root))
+
+
+def approx_purchase_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_purchase_amount_quantiles(_m(spark, root))
+
+
+def barter_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.barter_components(_m(spark, root))
+
+
+# Loading and storing
+def load_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Load raw purchases with the declared schema into a new stored table."""
+    raw = read_table(spark, root, "purchases")
+    out = os.path.join(run_folder(spark, "load_purchases"), "purchases")
+    return loading.write_table(loading.load_purchases(raw), out)
+
+
+def load_marketplace(spark: SparkSession, root: str) -> DataFrame:
+    """Load all twelve raw tables into a new stored copy; rows read and stored per table."""
+    return loading.load_marketplace(spark, root, run_folder(spark, "load_marketplace"))
+
+
+def store_clustered_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Store purchases by listing and listings by seller then status; return purchases."""
+    m = _m(spark, root)
+    folder = run_folder(spark, "store_clustered_tables")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tag = os.path.basename(folder)[:12]
+    store.write_clustered(m.listings, f"listings_by_seller_{tag}", os.path.join(folder, "listings"),
+                          "seller_id", ["seller_id", "status"], buckets)
+    return store.write_clustered(m.stored_purchases(), f"purchases_by_listing_{tag}",
+                                 os.path.join(folder, "purchases"), "listing_id", ["listing_id"],
+                                 buckets)
