@@ -78,3 +78,27 @@ def build_audit_log(m: Marketplace, actor: str = "etl",
     return (audit_purchases(m.stored_purchases(), actor, recorded_at)
             .unionByName(audit_barters(m.barters, actor, recorded_at))
             .unionByName(audit_loans(m.loans, actor, recorded_at)))
+
+
+# Plain SQL statement of the same events, over views named like the tables;
+# the test suite runs it in DuckDB to check the operator above.
+BUILD_AUDIT_LOG_SQL = """
+SELECT 'NUEVA_COMPRA' AS event_type, purchase_id, NULL::BIGINT AS barter_id, NULL::BIGINT AS loan_id,
+       NULL::BIGINT AS admin_id,
+       'Buyer ' || buyer_id || ' bought listing ' || listing_id || ' for $' || amount
+         || ' paying by ' || payment_method AS detail,
+       TIMESTAMP '2026-07-01 00:00:00' AS recorded_at, 'etl' AS actor
+FROM (SELECT DISTINCT purchase_id, buyer_id, listing_id, amount, payment_method FROM purchases)
+UNION ALL
+SELECT 'NUEVO_TRUEQUE', NULL, barter_id, NULL, NULL,
+       'Barter proposed by buyer ' || initiator_id || ' offering listing ' || offered_listing_id
+         || ' for listing ' || wanted_listing_id,
+       TIMESTAMP '2026-07-01 00:00:00', 'etl'
+FROM barters
+UNION ALL
+SELECT 'NUEVO_PRESTAMO', NULL, NULL, loan_id, NULL,
+       'Buyer ' || buyer_id || ' borrowed listing ' || listing_id || ', due back '
+         || strftime(due_at, '%Y-%m-%d %H:%M'),
+       TIMESTAMP '2026-07-01 00:00:00', 'etl'
+FROM loans
+"""

@@ -79,3 +79,31 @@ def apply_user_deletion(m: Marketplace, request: DataFrame | None = None) -> Mar
     """A new bundle with unblocked users deleted and their moderation cleared."""
     d = request if request is not None else delete_request(m)
     return m.with_tables(users=delete_cascade(m, d), listings=delete_set_null(m, d))
+
+
+# Plain SQL statements of the same results, over views named like the tables;
+# the test suite runs them in DuckDB to check the operators above.
+DELETE_BLOCKERS_SQL = "\nUNION ALL\n".join(
+    f"SELECT u.user_id, '{t}' AS child_table, '{c}' AS child_column, count(*) AS n "
+    f"FROM users u JOIN {src} x ON x.{c} = u.user_id WHERE u.university_id = 3 GROUP BY u.user_id"
+    for t, c, src in [("listings", "seller_id", "listings"), ("offers", "buyer_id", "offers"),
+                      ("loans", "buyer_id", "loans"),
+                      ("purchases", "buyer_id",
+                       "(SELECT DISTINCT purchase_id, buyer_id FROM purchases)"),
+                      ("barters", "initiator_id", "barters"), ("sanctions", "user_id", "sanctions"),
+                      ("sanctions", "admin_id", "sanctions")]
+)
+
+_DELETED = f"""
+(SELECT user_id FROM users WHERE university_id = 3
+ AND user_id NOT IN (SELECT user_id FROM ({DELETE_BLOCKERS_SQL})))
+"""
+
+DELETE_CASCADE_SQL = f"""
+SELECT user_id, university_id FROM users WHERE user_id NOT IN {_DELETED}
+"""
+
+DELETE_SET_NULL_SQL = f"""
+SELECT listing_id, CASE WHEN moderator_id IN {_DELETED} THEN NULL ELSE moderator_id END
+  AS moderator_id FROM listings
+"""

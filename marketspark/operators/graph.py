@@ -63,3 +63,25 @@ def barter_components(m: Marketplace) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("user_id"), F.col("label").alias("component_id"), "component_size")
+
+
+# Plain SQL statement of the same result (a recursive reachability query);
+# the test suite runs it in DuckDB to check the operator above.
+BARTER_COMPONENTS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT b.initiator_id AS a, l.seller_id AS b FROM barters b
+  JOIN listings l ON l.listing_id = b.wanted_listing_id
+  UNION ALL
+  SELECT b.initiator_id, l.seller_id FROM barters b
+  JOIN listings l ON l.listing_id = b.offered_listing_id),
+e AS (SELECT DISTINCT a AS src, b AS dst FROM links WHERE a <> b
+      UNION SELECT DISTINCT b, a FROM links WHERE a <> b),
+reach(node, root) USING KEY (node) AS (
+  SELECT src, min(dst) FROM e GROUP BY src
+  UNION
+  SELECT e.dst, min(r.root) FROM recurring.reach r JOIN e ON e.src = r.node
+  GROUP BY e.dst HAVING min(r.root) < (SELECT x.root FROM recurring.reach x WHERE x.node = e.dst)),
+lab AS (SELECT node, least(node, root) AS label FROM reach)
+SELECT node AS user_id, label AS component_id, count(*) OVER (PARTITION BY label) AS component_size
+FROM lab
+"""

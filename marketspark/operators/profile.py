@@ -63,3 +63,25 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _profile_sql() -> str:
+    from marketspark.sources.schemas import SCHEMAS
+
+    parts = []
+    for table, schema in SCHEMAS.items():
+        for field in schema.fields:
+            names = ([f"{field.name}.{s.name}" for s in field.dataType.fields]
+                     if isinstance(field.dataType, T.StructType)
+                     else [] if isinstance(field.dataType, T.ArrayType) else [field.name])
+            for n in names:
+                parts.append(
+                    f"SELECT '{table}' AS table_name, '{n}' AS column_name, count(*) AS row_count, "
+                    f"count(*) - count({n}) AS null_count, count(DISTINCT {n}) AS distinct_count "
+                    f"FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Plain SQL statement of the exact profile, over views named like the tables;
+# the test suite runs it in DuckDB to check table_statistics.
+TABLE_STATISTICS_SQL = _profile_sql()

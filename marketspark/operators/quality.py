@@ -296,3 +296,169 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Plain SQL statements of the same results, over views named like the tables;
+# the test suite runs them in DuckDB to check the operators above.
+_PURCHASES = """
+(SELECT DISTINCT purchase_id, buyer_id, listing_id, amount,
+        coalesce(purchased_at, ingested_at) AS purchased_at, payment_method, ingested_at
+ FROM purchases)
+"""
+
+
+def _req(table: str, cols: list[str], src: str | None = None) -> list[str]:
+    src = src or table
+    key = {"universities": "university_id", "courses": "course_id", "users": "user_id",
+           "listings": "listing_id", "products": "product_id", "services": "service_id",
+           "purchases": "purchase_id", "offers": "offer_id", "loans": "loan_id",
+           "barters": "barter_id", "sanctions": "sanction_id"}[table]
+    return [f"SELECT '{table}' AS table_name, '{c}' AS column_name, 'required' AS rule, "
+            f"{key} AS row_key FROM {src} t WHERE {cond}"
+            for c, cond in ((c, f"t.{c} IS NULL" if "." not in c else
+                             f"t.{c.split('.')[0]} IS NOT NULL AND t.{c} IS NULL") for c in cols)]
+
+
+def _len(table: str, limits: dict[str, int], src: str | None = None) -> list[str]:
+    src = src or table
+    key = {"universities": "university_id", "courses": "course_id", "users": "user_id",
+           "listings": "listing_id", "products": "product_id", "services": "service_id",
+           "purchases": "purchase_id", "offers": "offer_id", "loans": "loan_id",
+           "barters": "barter_id", "sanctions": "sanction_id"}[table]
+    return [f"SELECT '{table}', '{c}', 'length', {key} FROM {src} t WHERE length(t.{c}) > {n}"
+            for c, n in limits.items()]
+
+
+CHECK_REQUIRED_SQL = "\nUNION ALL\n".join(
+    _req("universities", ["university_id", "name", "country", "email_domain"])
+    + _len("universities", {"name": 50, "country": 50, "email_domain": 50})
+    + _req("courses", ["course_id", "university_id", "course_name", "credits"])
+    + _len("courses", {"course_name": 50})
+    + _req("users", ["user_id", "university_id", "full_name", "email", "password_hash",
+                     "registered_at", "admin.permission_level", "admin.assigned_at",
+                     "admin.support_area", "seller.rating", "seller.completed_sales"])
+    + _len("users", {"full_name": 50, "email": 50, "password_hash": 255,
+                     "admin.permission_level": 20, "admin.support_area": 50,
+                     "buyer.search_preferences": 255})
+    + _req("listings", ["listing_id", "seller_id", "item_type", "title", "listed_at", "status"])
+    + _len("listings", {"item_type": 20, "title": 150, "status": 20})
+    + _req("products", ["product_id", "listing_id", "price", "condition", "stock", "categories",
+                        "course_ids"])
+    + _len("products", {"condition": 10})
+    + _req("services", ["service_id", "listing_id", "modality", "hourly_rate", "availability"])
+    + _len("services", {"modality": 20, "availability": 255})
+    + _req("purchases", ["purchase_id", "buyer_id", "listing_id", "amount", "purchased_at",
+                         "payment_method", "ingested_at"], _PURCHASES)
+    + _len("purchases", {"payment_method": 50}, _PURCHASES)
+    + _req("offers", ["offer_id", "buyer_id", "listing_id", "amount", "offered_at", "status"])
+    + _len("offers", {"status": 15})
+    + _req("loans", ["loan_id", "buyer_id", "listing_id", "requested_at", "due_at", "status"])
+    + _len("loans", {"status": 15})
+    + _req("barters", ["barter_id", "initiator_id", "wanted_listing_id", "offered_listing_id",
+                       "proposed_at", "status"])
+    + _len("barters", {"status": 15})
+    + _req("sanctions", ["sanction_id", "user_id", "admin_id", "reason", "started_at", "status"])
+    + _len("sanctions", {"reason": 255, "status": 20})
+)
+
+
+def _enum(table: str, key: str, col: str, words: list[str], src: str | None = None) -> str:
+    allowed = ", ".join(f"'{w.lower()}'" for w in words)
+    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, 'enum' AS rule, {key} AS row_key"
+            f" FROM {src or table} t WHERE strip_accents(lower(t.{col})) NOT IN ({allowed})")
+
+
+def _bad(table: str, key: str, col: str, rule: str, cond: str, src: str | None = None) -> str:
+    return f"SELECT '{table}', '{col}', '{rule}', {key} FROM {src or table} t WHERE {cond}"
+
+
+CHECK_RULES_SQL = "\nUNION ALL\n".join([
+    _enum("users", "user_id", "admin.permission_level", ["SuperAdmin", "Moderador", "Soporte"]),
+    _enum("listings", "listing_id", "item_type", ["Producto", "Servicio"]),
+    _enum("listings", "listing_id", "status", ["Activa", "Pausada", "Bloqueada", "Finalizada"]),
+    _enum("products", "product_id", "condition", ["NUEVO", "USADO"]),
+    _enum("services", "service_id", "modality", ["Presencial", "Virtual"]),
+    _enum("offers", "offer_id", "status", ["Pendiente", "Aceptada", "Rechazada"]),
+    _enum("loans", "loan_id", "status", ["Solicitado", "Activo", "Devuelto", "Demorado"]),
+    _enum("sanctions", "sanction_id", "status", ["Vigente", "Pagada", "Expirada"]),
+    _enum("barters", "barter_id", "status", ["Pendiente", "Aceptado", "Rechazado"]),
+    _bad("users", "user_id", "seller.rating", "range", "t.seller.rating NOT BETWEEN 0 AND 10"),
+    _bad("products", "product_id", "rating", "range", "t.rating NOT BETWEEN 0 AND 10"),
+    _bad("services", "service_id", "rating", "range", "t.rating NOT BETWEEN 0 AND 10"),
+    _bad("users", "user_id", "seller.completed_sales", "range", "t.seller.completed_sales < 0"),
+    _bad("products", "product_id", "stock", "range", "t.stock < 0"),
+    _bad("sanctions", "sanction_id", "fine", "range", "t.fine < 0"),
+    _bad("courses", "course_id", "credits", "range", "t.credits <= 0"),
+    _bad("products", "product_id", "price", "range", "t.price <= 0"),
+    _bad("services", "service_id", "hourly_rate", "range", "t.hourly_rate <= 0"),
+    _bad("offers", "offer_id", "amount", "range", "t.amount <= 0"),
+    _bad("purchases", "purchase_id", "amount", "range", "t.amount <= 0", _PURCHASES),
+    _bad("loans", "loan_id", "started_at", "order", "NOT (t.started_at > t.requested_at)"),
+    _bad("loans", "loan_id", "due_at", "order", "NOT (t.due_at >= t.started_at)"),
+    _bad("loans", "loan_id", "returned_at", "order", "NOT (t.returned_at >= t.started_at)"),
+    _bad("sanctions", "sanction_id", "ended_at", "order", "NOT (t.ended_at >= t.started_at)"),
+    _bad("universities", "university_id", "email_domain", "pattern",
+         "t.email_domain NOT LIKE '%@%.%'"),
+    _bad("users", "user_id", "email", "pattern", "t.email NOT LIKE '%@%'"),
+    _bad("barters", "barter_id", "offered_listing_id", "differs",
+         "t.offered_listing_id = t.wanted_listing_id"),
+])
+
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS table_name, '{k}' AS column_name, {k} AS row_key, "
+     f"CAST({k} AS VARCHAR) AS key_value FROM {src} GROUP BY {k} HAVING count(*) > 1"
+     for t, k, src in [("universities", "university_id", "universities"),
+                       ("courses", "course_id", "courses"), ("users", "user_id", "users"),
+                       ("listings", "listing_id", "listings"),
+                       ("products", "product_id", "products"),
+                       ("services", "service_id", "services"),
+                       ("purchases", "purchase_id", _PURCHASES), ("offers", "offer_id", "offers"),
+                       ("loans", "loan_id", "loans"), ("barters", "barter_id", "barters"),
+                       ("sanctions", "sanction_id", "sanctions")]]
+    + [f"SELECT '{t}', '{c}', {k}, lower({c}) FROM {t} x WHERE (SELECT count(*) FROM {t} y "
+       f"WHERE strip_accents(lower(y.{c})) = strip_accents(lower(x.{c}))) > 1"
+       for t, k, c in [("universities", "university_id", "email_domain"),
+                       ("users", "user_id", "email")]]
+)
+
+
+def _ref(table: str, key: str, col: str, parent: str, src: str | None = None) -> str:
+    return (f"SELECT DISTINCT '{table}' AS table_name, '{col}' AS column_name, {key} AS row_key, "
+            f"{col} AS missing_value FROM {src or table} c WHERE {col} IS NOT NULL AND "
+            f"{col} NOT IN ({parent})")
+
+
+_BUYERS = "SELECT user_id FROM users WHERE buyer IS NOT NULL"
+_ADMINS = "SELECT user_id FROM users WHERE admin IS NOT NULL"
+_LISTINGS = "SELECT listing_id FROM listings"
+
+CHECK_REFERENCES_SQL = "\nUNION ALL\n".join([
+    _ref("users", "user_id", "university_id", "SELECT university_id FROM universities"),
+    _ref("courses", "course_id", "university_id", "SELECT university_id FROM universities"),
+    _ref("listings", "listing_id", "seller_id", "SELECT user_id FROM users WHERE seller IS NOT NULL"),
+    _ref("listings", "listing_id", "moderator_id", _ADMINS),
+    _ref("sanctions", "sanction_id", "admin_id", _ADMINS),
+    _ref("products", "product_id", "listing_id", _LISTINGS),
+    _ref("services", "service_id", "listing_id", _LISTINGS),
+    _ref("offers", "offer_id", "listing_id", _LISTINGS),
+    _ref("loans", "loan_id", "listing_id", _LISTINGS),
+    _ref("purchases", "purchase_id", "listing_id", _LISTINGS, "purchases"),
+    _ref("barters", "barter_id", "wanted_listing_id", _LISTINGS),
+    _ref("barters", "barter_id", "offered_listing_id", _LISTINGS),
+    _ref("offers", "offer_id", "buyer_id", _BUYERS),
+    _ref("loans", "loan_id", "buyer_id", _BUYERS),
+    _ref("purchases", "purchase_id", "buyer_id", _BUYERS, "purchases"),
+    _ref("barters", "barter_id", "initiator_id", _BUYERS),
+    _ref("sanctions", "sanction_id", "user_id", "SELECT user_id FROM users"),
+    _ref("sanctions", "sanction_id", "loan_id", "SELECT loan_id FROM loans"),
+    _ref("products", "product_id", "course_ids", "SELECT course_id FROM courses",
+         "(SELECT product_id, unnest(course_ids) AS course_ids FROM products)"),
+])
+
+DATA_QUALITY_REPORT_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT table_name, column_name, rule, row_key FROM ({CHECK_REQUIRED_SQL})
+  UNION ALL SELECT table_name, column_name, rule, row_key FROM ({CHECK_RULES_SQL})
+  UNION ALL SELECT table_name, column_name, 'unique', row_key FROM ({CHECK_UNIQUE_SQL})
+  UNION ALL SELECT table_name, column_name, 'reference', row_key FROM ({CHECK_REFERENCES_SQL}))
+"""

@@ -90,3 +90,9 @@ SELECT p.*,
   END AS reject_reason
 FROM p LEFT JOIN listings l ON l.listing_id = p.listing_id
 """
+
+LOAD_PURCHASES_SQL = """
+SELECT DISTINCT purchase_id, buyer_id, listing_id, amount,
+       coalesce(purchased_at, ingested_at) AS purchased_at, payment_method, ingested_at
+FROM purchases
+"""
