@@ -1,8 +1,8 @@
 """Column profiles of every table: row, null and distinct counts.
 
 The exact profile counts distinct values with ``count(DISTINCT ...)``; the
-fast profile uses HyperLogLog++ (``approx_count_distinct``) in one pass
-without a shuffle of the values.
+fast profile builds one HyperLogLog sketch per column (``hll_sketch_agg``)
+in a single pass, merging small binary sketches instead of shuffling values.
 """
 
 from __future__ import annotations
@@ -27,34 +27,61 @@ def atomic_columns(df: DataFrame) -> list[tuple[str, F.Column]]:
     return out
 
 
-def _profile(name: str, df: DataFrame, distinct) -> DataFrame:
+def _cells(name: str, df: DataFrame) -> DataFrame:
+    """One (column_name, value) row per cell of the atomic columns, values as text.
+
+    The text form is one-to-one for every atomic type in the tables (integers,
+    decimals of one scale, timestamps, strings), so distinct counts are kept.
+    """
     cols = atomic_columns(df)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, (_, c) in enumerate(cols):
-        aggs.append(F.count(c).alias(f"__nn{i}"))
-        aggs.append(distinct(c).alias(f"__d{i}"))
-    wide = df.agg(*aggs)
-    entries = F.array(*[
-        F.struct(F.lit(cname).alias("column_name"),
-                 (F.col("__rows") - F.col(f"__nn{i}")).cast("long").alias("null_count"),
-                 F.col(f"__d{i}").cast("long").alias("distinct_count"))
-        for i, (cname, _) in enumerate(cols)
-    ])
-    return wide.select(F.lit(name).alias("table_name"), F.col("__rows").alias("row_count"),
-                       F.explode(entries).alias("e")).select(
-        "table_name", "e.column_name", "row_count", "e.null_count", "e.distinct_count")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), v.cast("string").alias("value"))
+                      for c, v in cols])
+    return df.select(F.inline(cells))
+
+
+def _finish(name: str, df: DataFrame, per_column: DataFrame) -> DataFrame:
+    rows = df.agg(F.count(F.lit(1))).scalar()
+    return per_column.select(
+        F.lit(name).alias("table_name"), "column_name", rows.alias("row_count"),
+        (rows - F.col("non_null")).cast("long").alias("null_count"),
+        F.col("distinct_count").cast("long").alias("distinct_count"))
 
 
 def table_statistics(m: Marketplace) -> DataFrame:
-    """Exact profile: rows, nulls and distinct values per column of every table."""
-    parts = [_profile(n, df, F.countDistinct) for n, df in m.tables().items()]
+    """Exact profile: rows, nulls and distinct values per column of every table.
+
+    Cells are first reduced to distinct (column, value) pairs by a partial and
+    final aggregation, then counted per column.
+    """
+    parts = []
+    for name, df in m.tables().items():
+        values = (_cells(name, df).groupBy("column_name", "value")
+                  .agg(F.count(F.lit(1)).alias("n")))
+        per_column = values.groupBy("column_name").agg(
+            F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("non_null"),
+            F.count("value").alias("distinct_count"))
+        parts.append(_finish(name, df, per_column))
     return _union(parts)
 
 
-def approx_table_statistics(m: Marketplace, rsd: float = 0.01) -> DataFrame:
-    """Profile with approximate distinct counts (relative error about ``rsd``)."""
-    parts = [_profile(n, df, lambda c: F.approx_count_distinct(c, rsd))
-             for n, df in m.tables().items()]
+def approx_distinct(col: F.Column, lg_config_k: int = 14) -> F.Column:
+    """HyperLogLog estimate of distinct non-null values (about 0.8% error at lgK 14).
+
+    Sketches take integers and strings; other atomic values are hashed through
+    their text form, which is one-to-one for decimals, dates and timestamps.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col.cast("string"), lg_config_k))
+
+
+
+def approx_table_statistics(m: Marketplace, lg_config_k: int = 14) -> DataFrame:
+    """Profile with approximate distinct counts from HyperLogLog sketches."""
+    parts = []
+    for name, df in m.tables().items():
+        per_column = _cells(name, df).groupBy("column_name").agg(
+            F.count("value").alias("non_null"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_config_k)).alias("distinct_count"))
+        parts.append(_finish(name, df, per_column))
     return _union(parts)
 
 
