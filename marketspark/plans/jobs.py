@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketspark.operators import approx, audit, catalog, deletes, graph, links, metrics, profile
 from marketspark.operators import quality, rankings, sanctions, scoring, validation
+from marketspark.plans import workflows
 from marketspark.plans.storage import run_folder
 from marketspark.sources import loading, store
 from marketspark.sources.marketplace import read_marketplace, read_table
@@ -140,20 +141,40 @@ def product_score_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recompute_seller_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return scoring.recompute_seller_ratings(_m(spark, root))
+    """Publish users with recomputed ratings; return old and new rating per seller."""
+    m = _m(spark, root)
+    folder = run_folder(spark, "recompute_seller_ratings")
+    version = workflows.rerate_sellers(spark, m, folder)
+    users = store.read_version(spark, folder, "users", version)
+    stored = users.where(users["seller"].isNotNull()).select(
+        users["user_id"].alias("seller_id"), users["seller.rating"].alias("stored_rating"))
+    return (scoring.recompute_seller_ratings(m).join(stored, "seller_id")
+            .where("stored_rating = new_rating").drop("stored_rating"))
+
+
+# Sanctions: one run publishes decisions, new sanctions and loans together.
+def _sanction_run(spark: SparkSession, root: str, table: str) -> DataFrame:
+    folder = run_folder(spark, "sanction_run")
+    version = workflows.run_sanctions(spark, _m(spark, root), folder)
+    return store.read_version(spark, folder, table, version)
 
 
-# Sanctions
 def sanction_decisions(spark: SparkSession, root: str) -> DataFrame:
-    return sanctions.sanction_decisions(_m(spark, root))
+    """Decide every request; accepted and rejected requests are stored apart."""
+    folder = run_folder(spark, "sanction_run")
+    version = workflows.run_sanctions(spark, _m(spark, root), folder)
+    cols = ["request_id", "loan_id", "admin_id", "user_id", "reject_reason"]
+    return (store.read_version(spark, folder, "accepted_requests", version).select(*cols)
+            .unionByName(store.read_version(spark, folder, "rejected_requests", version)
+                         .select(*cols)))
 
 
 def new_sanctions(spark: SparkSession, root: str) -> DataFrame:
-    return sanctions.new_sanctions(_m(spark, root))
+    return _sanction_run(spark, root, "new_sanctions")
 
 
 def sanctioned_loans(spark: SparkSession, root: str) -> DataFrame:
-    return sanctions.sanctioned_loans(_m(spark, root))
+    return _sanction_run(spark, root, "loans")
 
 
 def sanction_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -162,19 +183,31 @@ def sanction_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 # Purchases, audit and links
 def ingest_purchases(spark: SparkSession, root: str) -> DataFrame:
-    return validation.ingest_purchases(_m(spark, root))
+    """Ingest the purchase feed into a new store; verdicts of every distinct purchase."""
+    m = _m(spark, root)
+    return workflows.ingest_purchases_into(spark, m, m.purchases,
+                                           run_folder(spark, "ingest_purchases"))
 
 
 def build_audit_log(spark: SparkSession, root: str) -> DataFrame:
-    return audit.build_audit_log(_m(spark, root))
+    """Append the trigger events to a new audit log; return the events without ids."""
+    log = workflows.append_audit_events(spark, run_folder(spark, "build_audit_log"),
+                                        audit.build_audit_log(_m(spark, root)))
+    return log.select(*audit.AUDIT_COLUMNS)
 
 
 def course_product_links(spark: SparkSession, root: str) -> DataFrame:
-    return links.course_product_links(_m(spark, root))
+    """Append course-product links to a new link table and return it."""
+    return workflows.append_links(spark, run_folder(spark, "links"), "course_products",
+                                  links.course_product_links(_m(spark, root)),
+                                  ["course_id", "product_id"])
 
 
 def category_product_links(spark: SparkSession, root: str) -> DataFrame:
-    return links.category_product_links(_m(spark, root))
+    """Append category-product links to a new link table and return it."""
+    return workflows.append_links(spark, run_folder(spark, "links"), "category_products",
+                                  links.category_product_links(_m(spark, root)),
+                                  ["category", "product_id"])
 
 
 # Data quality

@@ -13,6 +13,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -73,3 +74,41 @@ def read_version(spark: SparkSession, root: str, name: str, version: str | None
             raise FileNotFoundError(f"no committed version under {root}")
         version = versions[-1]
     return spark.read.parquet(os.path.join(root, version, name))
+
+
+RUNS_FOLDER = "_runs"
+
+
+def append_run(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+               run_id: str | None = None) -> str:
+    """Append ``tables`` to the append-only tables under ``root`` as one run.
+
+    Each table's rows go to ``root/<table>/run_id=<id>``; the run counts only
+    once its marker ``root/_runs/<id>`` exists, which is written last.  A
+    failed run is never read, and rerunning it writes a new run id.
+    """
+    run_id = run_id or uuid.uuid4().hex
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(os.path.join(root, name, f"run_id={run_id}"))
+    fs, _, jvm = _hadoop_fs(spark, root)
+    fs.create(jvm.org.apache.hadoop.fs.Path(os.path.join(root, RUNS_FOLDER, run_id))).close()
+    return run_id
+
+
+def committed_runs(spark: SparkSession, root: str) -> list[str]:
+    fs, _, jvm = _hadoop_fs(spark, root)
+    marker_dir = jvm.org.apache.hadoop.fs.Path(os.path.join(root, RUNS_FOLDER))
+    if not fs.exists(marker_dir):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(marker_dir))
+
+
+def read_appended(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """Rows of the committed runs of append-only table ``name`` (empty when none)."""
+    fs, _, jvm = _hadoop_fs(spark, root)
+    paths = [os.path.join(root, name, f"run_id={r}") for r in committed_runs(spark, root)]
+    paths = [p for p in paths if fs.exists(jvm.org.apache.hadoop.fs.Path(p))]
+    if not paths:
+        return spark.createDataFrame([], schema).withColumn("run_id", F.lit(None).cast("string"))
+    return (spark.read.schema(schema).option("basePath", os.path.join(root, name))
+            .parquet(*paths))
