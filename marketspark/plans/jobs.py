@@ -12,10 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from marketspark.operators import approx, audit, catalog, deletes, graph, links, metrics, profile
-from marketspark.operators import quality, rankings, sanctions, scoring, validation
+from marketspark.operators import models, quality, rankings, sanctions, scoring, validation
 from marketspark.plans import workflows
 from marketspark.plans.storage import run_folder
-from marketspark.sources import loading, store
+from marketspark.sources import generate, loading, store
 from marketspark.sources.marketplace import read_marketplace, read_table
 
 
@@ -301,3 +301,25 @@ def store_clustered_tables(spark: SparkSession, root: str) -> DataFrame:
     return store.write_clustered(m.stored_purchases(), f"purchases_by_listing_{tag}",
                                  os.path.join(folder, "purchases"), "listing_id", ["listing_id"],
                                  buckets)
+
+
+# Learned scores
+def late_return_model(spark: SparkSession, root: str) -> DataFrame:
+    """Late-return probability of every active loan."""
+    return models.late_return_model(_m(spark, root)).scores
+
+
+def sale_likelihood_model(spark: SparkSession, root: str) -> DataFrame:
+    """Sale probability of every listing, with its label and held-out flag."""
+    return models.sale_likelihood_model(_m(spark, root)).scores
+
+
+def generate_marketplace(spark: SparkSession, root: str) -> DataFrame:
+    """Generate a load-test marketplace as large as the users table under ``root``.
+
+    Returns, per generated table, its rows and the violations the integrity
+    checks find in it (none are expected).
+    """
+    users = read_table(spark, root, "users").count()
+    scale = max(users, 1) / 10000
+    return generate.generated_quality(spark, generate.generate_marketplace(spark, scale))
