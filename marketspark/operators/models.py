@@ -54,6 +54,15 @@ class ModelResult:
     evaluation: DataFrame
 
 
+def _hours(later: Column, earlier: Column) -> Column:
+    return (F.unix_timestamp(later) - F.unix_timestamp(earlier)) / F.lit(3600.0)
+
+
+def _log_positive(name: str) -> Column:
+    """log(1 + x) of a non-negative amount; nulls and negatives count as 0."""
+    return F.log1p(F.greatest(F.coalesce(F.col(name), F.lit(0.0)), F.lit(0.0)))
+
+
 def loan_features(m: Marketplace, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per loan with borrower, item and loan-shape features."""
     now = ts_literal(as_of)
@@ -74,7 +83,6 @@ def loan_features(m: Marketplace, as_of: str = DEFAULT_AS_OF) -> DataFrame:
              .select("listing_id", "owner_rating", "owner_sales",
                      F.coalesce(same_word("item_type", "Producto"), F.lit(False)).cast("double")
                      .alias("item_is_product")))
-    hours = lambda a, b: (F.unix_timestamp(a) - F.unix_timestamp(b)) / F.lit(3600.0)
     return (
         loans
         .join(borrower_loans, "buyer_id", "left").join(item_loans, "listing_id", "left")
@@ -91,9 +99,9 @@ def loan_features(m: Marketplace, as_of: str = DEFAULT_AS_OF) -> DataFrame:
             F.log1p(F.greatest(F.coalesce("owner_sales", F.lit(0.0)), F.lit(0.0)))
             .alias("owner_log_sales"),
             F.coalesce("item_is_product", F.lit(0.0)).alias("item_is_product"),
-            F.coalesce(hours(F.col("due_at"), F.col("requested_at")) / 24, F.lit(0.0))
+            F.coalesce(_hours(F.col("due_at"), F.col("requested_at")) / 24, F.lit(0.0))
             .alias("planned_days"),
-            F.coalesce(hours(F.col("started_at"), F.col("requested_at")), F.lit(-1.0))
+            F.coalesce(_hours(F.col("started_at"), F.col("requested_at")), F.lit(-1.0))
             .alias("start_delay_hours"),
         )
     )
@@ -144,7 +152,6 @@ def listing_features(m: Marketplace, as_of: str = DEFAULT_AS_OF, k: int = 10) ->
     rel = seller_reliability(m, k).select(
         "seller_id", F.col("reliability").cast("double").alias("seller_score"),
         F.col("completed_sales").cast("double").alias("seller_sales"))
-    pos = lambda c: F.log1p(F.greatest(F.coalesce(F.col(c), F.lit(0.0)), F.lit(0.0)))
     return (
         m.listings.join(sold, "listing_id", "left").join(offers, "listing_id", "left")
         .join(prod, "listing_id", "left").join(serv, "listing_id", "left")
@@ -163,11 +170,13 @@ def listing_features(m: Marketplace, as_of: str = DEFAULT_AS_OF, k: int = 10) ->
             F.coalesce(F.datediff(now, F.col("listed_at")), F.lit(0)).cast("double")
             .alias("age_days"),
             F.coalesce("seller_score", F.lit(0.0)).alias("seller_score"),
-            pos("seller_sales").alias("log_seller_sales"),
-            pos("offers").alias("log_offers"), pos("top_offer").alias("log_top_offer"),
-            pos("price").alias("log_price"), pos("rate").alias("log_rate"),
+            _log_positive("seller_sales").alias("log_seller_sales"),
+            _log_positive("offers").alias("log_offers"),
+            _log_positive("top_offer").alias("log_top_offer"),
+            _log_positive("price").alias("log_price"),
+            _log_positive("rate").alias("log_rate"),
             F.coalesce("product_rating", "service_rating", F.lit(0.0)).alias("detail_rating"),
-            pos("stock").alias("log_stock"),
+            _log_positive("stock").alias("log_stock"),
         )
     )
 

@@ -6,7 +6,7 @@ alone, the fill needs no driver-side loop, and two runs with one seed are
 equal.  Keys always name existing rows of the right role, dates are in
 order, and product and service details derive from the listings.
 
-Sizes at scale 1 (the reference load test): 100 universities, 500 courses,
+Sizes at scale 1 (the standard load test): 100 universities, 500 courses,
 10,000 users (500 admins, 4,000 sellers, 5,500 buyers), 20,000 listings
 (half products, half services), 30,000 offers, 15,000 loans, 25,000
 purchases, 10,000 barters, 5,000 sanctions and 5,000 sanction requests.
@@ -74,12 +74,15 @@ def generate_marketplace(spark: SparkSession, scale: float = 1.0, seed: int = 42
     n = {k: max(1, int(round(v * scale))) for k, v in BASE_SIZES.items()}
     r = _Draw(seed)
     now = ts_literal(as_of)
-    days_ago = lambda name, lo, hi: now - F.make_interval(
-        F.lit(0), F.lit(0), F.lit(0), r.int(name, lo, hi).cast("int"))
+
+    def days_ago(name: str, lo: int, hi: int) -> Column:
+        return now - F.make_interval(F.lit(0), F.lit(0), F.lit(0), r.int(name, lo, hi).cast("int"))
     admins, sellers, buyers = n["admins"], n["sellers"], n["buyers"]
     n_users = admins + sellers + buyers
     seller_lo, buyer_lo = admins + 1, admins + sellers + 1
-    ids = lambda count: spark.range(1, count + 1)
+
+    def ids(count: int) -> DataFrame:
+        return spark.range(1, count + 1)
 
     universities = ids(n["universities"]).select(
         F.col("id").alias("university_id"),
@@ -133,8 +136,12 @@ def generate_marketplace(spark: SparkSession, scale: float = 1.0, seed: int = 42
         r.money("rate", 15, 165, "decimal(10,2)").alias("hourly_rate"),
         r.pick("schedule", SCHEDULES).alias("availability"),
         F.round(r.u("service_rating") * 10, 1).cast("decimal(3,1)").alias("rating"))
-    buyer = lambda name: r.int(name, buyer_lo, n_users)
-    listing = lambda name: r.int(name, 1, n["listings"])
+
+    def buyer(name: str) -> Column:
+        return r.int(name, buyer_lo, n_users)
+
+    def listing(name: str) -> Column:
+        return r.int(name, 1, n["listings"])
     offers = ids(n["offers"]).select(
         F.col("id").alias("offer_id"), buyer("offer_buyer").alias("buyer_id"),
         listing("offer_listing").alias("listing_id"), r.money("offer_amount", 5, 505).alias("amount"),

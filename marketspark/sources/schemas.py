@@ -77,7 +77,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
-#: The twelve raw tables, reference tables first.
+#: The twelve raw tables, the small lookup tables first.
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
 #: Schema of the audit log the insert triggers append to.
