@@ -29,7 +29,7 @@ def approx_purchase_amount_quantiles(m: Marketplace, accuracy: int = 10000) -> D
     """Approximate median, 90th and 99th percentile of amounts per payment method."""
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     return (
-        m.stored_purchases().where(F.col("amount").isNotNull())
+        m.stored_purchases("payment_method", "amount").where(F.col("amount").isNotNull())
         .groupBy(F.lower("payment_method").alias("payment_method")).agg(q.alias("q"))
         .select("payment_method",
                 F.col("q")[0].cast("decimal(15,2)").alias("p50"),

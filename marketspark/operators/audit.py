@@ -75,7 +75,8 @@ def audit_loans(loans: DataFrame, actor: str = "etl",
 def build_audit_log(m: Marketplace, actor: str = "etl",
                     recorded_at: str = DEFAULT_AS_OF) -> DataFrame:
     """Trigger events for every distinct purchase, every barter and every loan."""
-    return (audit_purchases(m.stored_purchases(), actor, recorded_at)
+    stored = m.stored_purchases("buyer_id", "listing_id", "amount", "payment_method")
+    return (audit_purchases(stored, actor, recorded_at)
             .unionByName(audit_barters(m.barters, actor, recorded_at))
             .unionByName(audit_loans(m.loans, actor, recorded_at)))
 

@@ -115,7 +115,7 @@ def self_purchases(m: Marketplace) -> DataFrame:
     return (
         own.join(m.products.select("product_id", "listing_id"), "listing_id")
         .select("user_id", "full_name", "product_id", "title")
-        .dropDuplicates(["user_id", "product_id"])
+        .distinct()
     )
 
 

@@ -2,9 +2,11 @@
 
 A purchase is accepted when its buyer exists and its listing can be sold:
 a product listing needs exactly one detail row with stock, a service listing
-exactly one detail row with non-blank availability.  The listing-level part
-of the verdict is computed once per listing and joined to the purchases;
-adaptive execution splits the partition of a hot listing.
+exactly one detail row with non-blank availability.  The verdict depends on
+the (buyer, listing) pair only, so the pairs are judged first: partial
+aggregation collapses a hot listing or buyer into a few pairs before any
+shuffle, and the verdicts join back on the composite key, which spreads a
+hot listing over its many buyers.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.text import same_word
+from marketspark.functions.time import effective_purchase_time
 from marketspark.sources.marketplace import Marketplace
 
 #: Reasons a purchase is refused, in the order they are checked.
@@ -43,10 +46,14 @@ def listing_verdicts(m: Marketplace) -> DataFrame:
     return j.select(F.col("listing_id").alias("__listing"), reason.alias("__listing_reason"))
 
 
-def validate_purchases(m: Marketplace, incoming: DataFrame) -> DataFrame:
-    """``incoming`` purchases with ``reject_reason`` (null when accepted)."""
+def pair_verdicts(m: Marketplace, pairs: DataFrame) -> DataFrame:
+    """Reject reason (null when accepted) of each (buyer_id, listing_id) row of ``pairs``.
+
+    Other columns of ``pairs`` are kept; buyer_id and listing_id come back as
+    ``__b`` and ``__l``.
+    """
     buyers = m.buyers().select(F.col("user_id").alias("__buyer"))
-    j = (incoming
+    j = (pairs
          .join(buyers, F.col("buyer_id") == F.col("__buyer"), "left")
          .join(listing_verdicts(m), F.col("listing_id") == F.col("__listing"), "left"))
     reason = (
@@ -54,14 +61,44 @@ def validate_purchases(m: Marketplace, incoming: DataFrame) -> DataFrame:
         .when(F.col("__listing").isNull(), "unknown_listing")
         .otherwise(F.col("__listing_reason"))
     )
-    return j.withColumn("reject_reason", reason).drop("__buyer", "__listing", "__listing_reason")
+    others = [c for c in pairs.columns if c not in ("buyer_id", "listing_id")]
+    return j.select(*others, F.col("buyer_id").alias("__b"), F.col("listing_id").alias("__l"),
+                    reason.alias("reject_reason"))
+
+
+def validate_purchases(m: Marketplace, incoming: DataFrame) -> DataFrame:
+    """``incoming`` purchases with ``reject_reason`` (null when accepted).
+
+    A stream is judged row by row against the static tables (stream-static
+    joins); a batch judges its distinct pairs first and joins them back.
+    """
+    if incoming.isStreaming:
+        judged = pair_verdicts(m, incoming)
+        return judged.select(*[F.col(c) for c in incoming.columns
+                               if c not in ("buyer_id", "listing_id")],
+                             F.col("__b").alias("buyer_id"), F.col("__l").alias("listing_id"),
+                             "reject_reason").select(*incoming.columns, "reject_reason")
+    pairs = incoming.select("buyer_id", "listing_id").distinct()
+    verdicts = pair_verdicts(m, pairs)
+    cond = incoming["buyer_id"].eqNullSafe(verdicts["__b"]) & incoming["listing_id"].eqNullSafe(
+        verdicts["__l"])
+    return incoming.join(verdicts, cond, "left").drop("__b", "__l")
 
 
 def ingest_purchases(m: Marketplace) -> DataFrame:
-    """Validation verdict for every distinct stored purchase."""
-    return validate_purchases(m, m.stored_purchases()).select(
-        "purchase_id", "buyer_id", "listing_id", "amount", "purchased_at", "payment_method",
-        "reject_reason")
+    """Validation verdict for every distinct purchase of the feed.
+
+    The feed is partitioned once by (buyer_id, listing_id): redelivered copies
+    are identical, so they meet in one partition and are removed there, and
+    the same partitioning serves the join with the pair verdicts.
+    """
+    feed = m.purchases.repartition("buyer_id", "listing_id")
+    stored = feed.distinct().withColumn("purchased_at", effective_purchase_time())
+    verdicts = pair_verdicts(m, m.purchases.select("buyer_id", "listing_id").distinct())
+    j = stored.join(verdicts, (F.col("buyer_id") == F.col("__b"))
+                    & (F.col("listing_id") == F.col("__l")), "left")
+    return j.select("purchase_id", "buyer_id", "listing_id", "amount", "purchased_at",
+                    "payment_method", "reject_reason")
 
 
 # Plain SQL statement of the same result, over views named like the tables;

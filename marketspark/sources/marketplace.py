@@ -60,9 +60,12 @@ class Marketplace:
     def admins(self) -> DataFrame:
         return self.users.where(F.col("admin").isNotNull())
 
-    def stored_purchases(self) -> DataFrame:
-        """Purchases as stored: one row per purchase_id, time defaulted."""
-        return distinct_purchases(self.purchases)
+    def stored_purchases(self, *columns: str) -> DataFrame:
+        """Purchases as stored: one row per purchase_id, time defaulted.
+
+        With ``columns``, only those columns (purchase_id is always kept).
+        """
+        return distinct_purchases(self.purchases, columns or None)
 
     def register_views(self, prefix: str = "") -> None:
         """Expose every table as a temporary view for SQL users."""
@@ -75,14 +78,20 @@ def read_marketplace(spark: SparkSession, root: str) -> Marketplace:
     return Marketplace(**{name: read_table(spark, root, name) for name in SCHEMAS})
 
 
-def distinct_purchases(purchases: DataFrame) -> DataFrame:
+def distinct_purchases(purchases: DataFrame, columns=None) -> DataFrame:
     """One row per purchase_id; a missing purchase time takes the arrival time.
 
-    The feed redelivers purchases as identical copies, so keeping any one copy
-    per id is exact.  The shuffle is on purchase_id, which is spread evenly
-    even when a listing or buyer is hot.
+    The feed redelivers purchases as identical copies, so the distinct rows of
+    the needed columns (purchase_id among them) are exactly one row per
+    purchase.  Only those columns are read, and the hash aggregation that
+    removes copies is keyed on them, purchase_id spreading it evenly even when
+    a listing or buyer is hot.
     """
-    return (
-        purchases.dropDuplicates(["purchase_id"])
-        .withColumn("purchased_at", effective_purchase_time())
-    )
+    cols = list(columns) if columns else list(purchases.columns)
+    if "purchase_id" not in cols:
+        cols = ["purchase_id"] + cols
+    read = cols + (["ingested_at"] if "purchased_at" in cols and "ingested_at" not in cols else [])
+    out = purchases.select(*read).distinct()
+    if "purchased_at" in cols:
+        out = out.withColumn("purchased_at", effective_purchase_time())
+    return out.select(*cols)
