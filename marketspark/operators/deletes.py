@@ -42,9 +42,10 @@ def delete_blockers(m: Marketplace, request: DataFrame | None = None) -> DataFra
     tables["purchases"] = m.purchases.select("purchase_id", "buyer_id").distinct()
     parts = []
     for table, col in RESTRICT_EDGES:
-        refs = tables[table].select(F.col(col).alias("user_id")).where(F.col("user_id").isNotNull())
-        counts = (refs.join(d, "user_id", "left_semi").groupBy("user_id")
-                  .agg(F.count(F.lit(1)).alias("n")))
+        # Count per user first: a user holding many rows is reduced map-side.
+        counts = (tables[table].where(F.col(col).isNotNull())
+                  .groupBy(F.col(col).alias("user_id")).agg(F.count(F.lit(1)).alias("n"))
+                  .join(d, "user_id", "left_semi"))
         parts.append(counts.select("user_id", F.lit(table).alias("child_table"),
                                    F.lit(col).alias("child_column"), "n"))
     out = parts[0]
