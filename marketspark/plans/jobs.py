@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.operators import approx, audit, catalog, deletes, graph, links, metrics, profile
+from marketspark.operators import approx, audit, catalog, deletes, graph, insights, links, metrics
+from marketspark.operators import profile
 from marketspark.operators import models, quality, rankings, sanctions, scoring, validation
 from marketspark.plans import workflows
 from marketspark.plans.storage import run_folder
@@ -323,3 +324,16 @@ def generate_marketplace(spark: SparkSession, root: str) -> DataFrame:
     users = read_table(spark, root, "users").count()
     scale = max(users, 1) / 10000
     return generate.generated_quality(spark, generate.generate_marketplace(spark, scale))
+
+
+# Insights
+def seller_payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    return insights.seller_payment_mix(_m(spark, root))
+
+
+def loan_punctuality_by_university(spark: SparkSession, root: str) -> DataFrame:
+    return insights.loan_punctuality_by_university(_m(spark, root))
+
+
+def offer_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return insights.offer_conversion(_m(spark, root))
