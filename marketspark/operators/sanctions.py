@@ -79,6 +79,18 @@ def sanctioned_loans(m: Marketplace, decisions: DataFrame | None = None) -> Data
                       for c in m.loans.columns])
 
 
+def apply_sanctions(m: Marketplace, requests: DataFrame | None = None):
+    """Run the sanction procedure over ``requests`` (default: the stored requests).
+
+    Returns (new sanction rows, the loans table after the run, rejected
+    requests with their reason), all derived from one decision table.
+    """
+    reqs = requests if requests is not None else m.sanction_requests
+    decisions = decide_sanction_requests(m, reqs)
+    rejected = decisions.where(F.col("reject_reason").isNotNull())
+    return new_sanctions(m, decisions), sanctioned_loans(m, decisions), rejected
+
+
 def sanction_candidates(m: Marketplace, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Overdue active loans that carry no sanction yet."""
     sanctioned = m.sanctions.where(F.col("loan_id").isNotNull()).select("loan_id")

@@ -200,3 +200,10 @@ LEFT JOIN products p ON p.listing_id = l.listing_id AND p.rating IS NOT NULL
 WHERE u.seller IS NOT NULL
 GROUP BY u.user_id, u.seller.rating
 """
+
+SAFE_AVERAGE_SQL = """
+SELECT listing_id, sum(rating) AS total, count(rating) AS n,
+       CASE WHEN count(rating) = 0 THEN 0.0
+            ELSE round(CAST(sum(rating) / count(rating) AS DECIMAL(38,10)), 1) END AS average
+FROM products GROUP BY listing_id
+"""

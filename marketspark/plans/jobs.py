@@ -10,11 +10,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketspark.operators import approx, audit, catalog, deletes, graph, insights, links, metrics
 from marketspark.operators import profile
 from marketspark.operators import models, quality, rankings, sanctions, scoring, validation
-from marketspark.plans import workflows
+from marketspark.plans import ordered, workflows
 from marketspark.plans.storage import run_folder
 from marketspark.sources import generate, loading, store
 from marketspark.sources.marketplace import read_marketplace, read_table
@@ -337,3 +338,17 @@ def loan_punctuality_by_university(spark: SparkSession, root: str) -> DataFrame:
 
 def offer_conversion(spark: SparkSession, root: str) -> DataFrame:
     return insights.offer_conversion(_m(spark, root))
+
+
+# Building blocks over the stored tables
+def safe_average(spark: SparkSession, root: str) -> DataFrame:
+    """Average non-null product rating per listing (0.0 with none), one place."""
+    m = _m(spark, root)
+    return scoring.safe_average_by(m.products, ["listing_id"], "rating").select(
+        "listing_id", "total", "n", F.col("average").cast("decimal(3,1)").alias("average"))
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Number the distinct purchases 1, 2, ... in arrival order (ingested_at, purchase_id)."""
+    stored = _m(spark, root).stored_purchases("ingested_at")
+    return ordered.assign_ids(stored, "arrival_seq", ["ingested_at", "purchase_id"])

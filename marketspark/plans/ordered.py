@@ -122,3 +122,30 @@ def sequence_numbers(
     base = F.lit(start) if isinstance(start, int) else start
     numbered = running_total(df, F.lit(1).cast("long"), order, bucket, frame="rows", out="__rn")
     return numbered.withColumn(out, (base + F.col("__rn") - F.lit(1)).cast("long")).drop("__rn")
+
+
+def assign_ids(df: DataFrame, id_col: str, order_by: Sequence[str], start: Column | int = 1,
+               bucket: Column | None = None) -> DataFrame:
+    """Add increasing surrogate keys ``id_col`` in ``order_by`` order, from ``start``.
+
+    ``order_by`` must be unique.  ``bucket`` (monotone in the order) splits the
+    numbering; by default the hour of the first column when it is a time, else
+    ranges of 2**20 of the first column.
+    """
+    from pyspark.sql import types as T
+
+    first = order_by[0]
+    if bucket is None:
+        dtype = df.schema[first].dataType
+        timed = isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType))
+        bucket = hour_bucket(first) if timed else id_bucket(first)
+    return sequence_numbers(df, order_by, bucket, start=start, out=id_col)
+
+
+# Plain SQL statement of the arrival numbering job, over views named like the
+# tables; the test suite runs it in DuckDB to check assign_ids.
+ARRIVAL_NUMBERS_SQL = """
+SELECT purchase_id, ingested_at,
+       row_number() OVER (ORDER BY ingested_at, purchase_id) AS arrival_seq
+FROM (SELECT DISTINCT purchase_id, ingested_at FROM purchases)
+"""
