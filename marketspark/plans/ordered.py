@@ -7,7 +7,9 @@ one task.  The helpers here split the order into buckets instead:
   into per-bucket offsets with a window over the bucket table, joins the offset
   back and finishes with a window partitioned by (keys, bucket).  A hot key is
   spread over its buckets; the bucket table grows with the number of distinct
-  buckets, not with the rows.
+  buckets, not with the rows.  Tied rows are summed before any window, and
+  rows of one moment are split by id ranges, so no window partition holds an
+  unbounded share of the rows.
 * ``rank_desc`` ranks from a histogram of distinct values: the rank of a value
   is one plus the number of rows holding a larger value.  The window runs over
   the distinct values only, and the ranks are joined back on the value.
@@ -25,14 +27,6 @@ _OFFSET = "__offset"
 _TOTAL = "__bucket_total"
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column | None:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def hour_bucket(col: str) -> Column:
     """A bucket monotone in a timestamp: its hour."""
     return F.date_trunc("hour", F.col(col))
@@ -43,6 +37,28 @@ def id_bucket(col: str, width: int = 1 << 20) -> Column:
     return F.floor(F.col(col) / F.lit(width))
 
 
+def _bucketed_prefix(d: DataFrame, order: Sequence[str], bucket: Column, keys: list[str],
+                     frame: str, out: str) -> DataFrame:
+    """Running sum of ``__value``: bucket sums, offsets over buckets, window per bucket."""
+    d = d.withColumn(_BUCKET, bucket)
+    totals = d.groupBy(*keys, _BUCKET).agg(F.sum("__value").alias(_TOTAL))
+    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys, _BUCKET, F.coalesce(F.sum(_TOTAL).over(before), F.lit(0)).alias(_OFFSET)
+    )
+    offsets = offsets.select(*[F.col(c).alias("__o_" + c) for c in keys + [_BUCKET]], _OFFSET)
+    cond = None
+    for c in keys + [_BUCKET]:
+        term = d[c] == offsets["__o_" + c]
+        cond = term if cond is None else cond & term
+    joined = d.join(offsets, cond, "inner").drop(*["__o_" + c for c in keys + [_BUCKET]])
+    w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    w = (w.rowsBetween(Window.unboundedPreceding, Window.currentRow) if frame == "rows"
+         else w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return joined.withColumn(out, F.col(_OFFSET) + F.sum("__value").over(w)).drop(
+        _BUCKET, _OFFSET)
+
+
 def running_total(
     df: DataFrame,
     value: Column | str,
@@ -51,34 +67,58 @@ def running_total(
     keys: Sequence[str] = (),
     frame: str = "rows",
     out: str = "running_total",
+    split_width: int = 1 << 20,
 ) -> DataFrame:
     """Add ``out``: the running sum of ``value`` per ``keys`` in ``order``.
 
     ``bucket`` must never decrease along ``order`` within a key (for example
-    the hour of the first order column).  ``frame='rows'`` sums this row and all
-    before it (``order`` should then be unique within a key); ``frame='range'``
-    gives rows with equal ``order`` values the same total.
+    the hour of the first order column).  Keys and order columns must not be
+    null; the joins are plain equi-joins so that the join and the final window
+    share one partitioning.
+
+    ``frame='range'`` gives rows with equal ``order`` values the same total:
+    each distinct (keys, order) is summed first, so a tie group of any size is
+    one row, and the running sum runs over those distinct values.
+
+    ``frame='rows'`` sums this row and all before it; ``order`` must be unique
+    within a key.  With two order columns, the last one numeric (a time then
+    an id), rows are grouped by (first column, last column div
+    ``split_width``): a group never holds more than ``split_width`` rows, so a
+    moment holding a large share of all rows is still split over many tasks.
     """
     keys = list(keys)
+    order = list(order)
     val = F.col(value) if isinstance(value, str) else value
-    d = df.withColumn(_BUCKET, bucket).withColumn("__value", val)
-    totals = d.groupBy(*keys, _BUCKET).agg(F.sum("__value").alias(_TOTAL))
-    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, _BUCKET, F.coalesce(F.sum(_TOTAL).over(before), F.lit(0)).alias(_OFFSET)
-    )
-    offsets = offsets.select(*[F.col(c).alias("__o_" + c) for c in keys + [_BUCKET]], _OFFSET)
+    base = df.withColumn("__value", val)
+    if frame == "range":
+        ties = base.groupBy(*keys, *order).agg(F.sum("__value").alias("__value"))
+        sums = _bucketed_prefix(ties, order, bucket, keys, "rows", "__run")
+        sums = sums.select(*[F.col(c).alias("__t_" + c) for c in keys + order], "__run")
+        cond = None
+        for c in keys + order:
+            term = base[c] == sums["__t_" + c]
+            cond = term if cond is None else cond & term
+        return (base.join(sums, cond, "inner").drop(*["__t_" + c for c in keys + order])
+                .withColumnRenamed("__run", out).drop("__value"))
+    if len(order) < 2:
+        return _bucketed_prefix(base, order, bucket, keys, frame, out).drop("__value")
+    first, last = order[0], order[-1]
+    part = F.floor(F.col(last) / F.lit(split_width))
+    fine = base.withColumn("__part", part)
+    groups = fine.groupBy(*keys, first, "__part").agg(F.sum("__value").alias("__value"))
+    prefix = _bucketed_prefix(groups, [first, "__part"], bucket, keys, "rows", "__run")
+    offsets = prefix.select(*[F.col(c).alias("__g_" + c) for c in keys + [first, "__part"]],
+                            (F.col("__run") - F.col("__value")).alias("__group_offset"))
     cond = None
-    for c in keys + [_BUCKET]:
-        term = d[c].eqNullSafe(offsets["__o_" + c])
+    for c in keys + [first, "__part"]:
+        term = fine[c] == offsets["__g_" + c]
         cond = term if cond is None else cond & term
-    joined = d.join(offsets, cond, "inner").drop(*["__o_" + c for c in keys + [_BUCKET]])
-    w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    w = (w.rowsBetween(Window.unboundedPreceding, Window.currentRow) if frame == "rows"
-         else w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return joined.withColumn(out, F.col(_OFFSET) + F.sum("__value").over(w)).drop(
-        _BUCKET, _OFFSET, "__value"
-    )
+    joined = fine.join(offsets, cond, "inner").drop(
+        *["__g_" + c for c in keys + [first, "__part"]])
+    w = (Window.partitionBy(*keys, first, "__part").orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return joined.withColumn(out, F.col("__group_offset") + F.sum("__value").over(w)).drop(
+        "__part", "__group_offset", "__value")
 
 
 def rank_desc(

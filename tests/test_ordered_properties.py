@@ -37,7 +37,8 @@ def test_running_total_matches_window(spark, data):
     w = Window.partitionBy("k").orderBy("ts").rangeBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("r", F.sum("v").over(w))
     assert sorted(got.select("id", "r").collect()) == sorted(want.select("id", "r").collect())
-    got_rows = running_total(df, "v", ["ts", "id"], hour_bucket("ts"), frame="rows", out="r")
+    got_rows = running_total(df, "v", ["ts", "id"], hour_bucket("ts"), frame="rows", out="r",
+                             split_width=3)
     w2 = Window.orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, 0)
     want_rows = df.withColumn("r", F.sum("v").over(w2))
     assert sorted(got_rows.select("id", "r").collect()) == sorted(

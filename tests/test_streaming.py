@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,9 +21,12 @@ def split_table(src: str, dest: str, order: str, parts: int) -> list[str]:
     size = -(-table.num_rows // parts)
     os.makedirs(dest, exist_ok=True)
     files = []
+    base = time.time() - 10 * parts
     for i in range(parts):
         path = os.path.join(dest, f"part-{i:03d}.parquet")
         pq.write_table(table.slice(i * size, size), path)
+        # The file source takes new files in modification-time order.
+        os.utime(path, (base + 10 * i, base + 10 * i))
         files.append(path)
     return files
 
