@@ -71,8 +71,8 @@ def running_total(
 ) -> DataFrame:
     """Add ``out``: the running sum of ``value`` per ``keys`` in ``order``.
 
-    ``bucket`` must never decrease along ``order`` within a key (for example
-    the hour of the first order column).  Keys and order columns must not be
+    ``bucket`` must never decrease along ``order`` within a key and may only
+    use the first order column (for example its hour).  Keys and order columns must not be
     null; the joins are plain equi-joins so that the join and the final window
     share one partitioning.
 

@@ -33,9 +33,9 @@ def number_audit_events(events: DataFrame, after: F.Column) -> DataFrame:
     """Give audit events ids after ``after`` in (event type, source id) order."""
     src = F.coalesce("purchase_id", "barter_id", "loan_id", "admin_id")
     keyed = events.withColumn("__src", src)
-    bucket = F.struct(F.col("event_type"), F.floor(F.col("__src") / F.lit(1 << 20)))
-    numbered = sequence_numbers(keyed, ["event_type", "__src"], bucket, start=after + F.lit(1),
-                                out="audit_id")
+    # Buckets by event type; id ranges inside a type bound every window partition.
+    numbered = sequence_numbers(keyed, ["event_type", "__src"], F.col("event_type"),
+                                start=after + F.lit(1), out="audit_id")
     return numbered.select(*[f.name for f in AUDIT_SCHEMA.fields])
 
 
