@@ -52,3 +52,11 @@ def test_generated_marketplace_breaks_no_rule_and_repeats_with_its_seed(spark):
     assert m.purchases.exceptAll(again.purchases).count() == 0
     other = generate_marketplace(spark, scale=0.05, seed=8)
     assert m.purchases.exceptAll(other.purchases).count() > 0
+
+
+def test_generated_purchases_all_pass_validation(spark):
+    from marketspark.operators import validation
+
+    m = generate_marketplace(spark, scale=0.05, seed=3)
+    verdicts = validation.validate_purchases(m, m.stored_purchases())
+    assert verdicts.where(F.col("reject_reason").isNotNull()).count() == 0

@@ -76,3 +76,16 @@ def test_link_append_skips_stored_links(spark, data_dir, scratch):
     again = workflows.append_links(spark, scratch, "course_products", incoming,
                                    ["course_id", "product_id"])
     assert first.count() == again.count() == incoming.count()
+
+
+def test_deletion_leaves_no_child_pointing_at_a_deleted_user(spark, data_dir):
+    from marketspark.operators import deletes
+
+    m = read_marketplace(spark, os.path.join(data_dir, "odd"))
+    gone = deletes.deleted_users(m).select("user_id")
+    assert gone.count() > 0
+    after = deletes.apply_user_deletion(m)
+    assert after.users.join(gone, "user_id", "left_semi").count() == 0
+    for table, col in deletes.RESTRICT_EDGES + (("listings", "moderator_id"),):
+        refs = after.tables()[table].select(F.col(col).alias("user_id"))
+        assert refs.join(gone, "user_id", "left_semi").count() == 0, (table, col)
