@@ -3,9 +3,11 @@
 Each ``start_*`` function builds and starts one streaming query over files
 arriving under a source folder, with its state and progress in
 ``checkpoint``; restarting with the same checkpoint resumes without loss or
-duplicates.  Static tables (users, listings, details, loans) are joined as
-stream-static joins.  Redelivered purchases are removed with streaming
-deduplication on purchase_id, whose state keeps every id seen.
+duplicates.  Redelivered purchases are removed with streaming deduplication
+on purchase_id, whose state keeps every id seen.  Validation and sanction
+decisions run inside ``foreachBatch`` on each micro-batch as ordinary batch
+plans against the static tables, so adaptive execution re-plans their joins;
+the aggregating streams join listings as stream-static joins.
 """
 
 from __future__ import annotations
@@ -42,19 +44,23 @@ def distinct_purchase_stream(purchases: DataFrame) -> DataFrame:
 
 def start_validate_purchases(m: Marketplace, purchases: DataFrame, sink: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
-    """Validate arriving purchases; accepted to ``sink/accepted``, rejected to ``sink/rejected``."""
-    judged = validate_purchases(m, distinct_purchase_stream(purchases)).select(
-        *PURCHASE_COLUMNS, "reject_reason")
+    """Validate arriving purchases; accepted to ``sink/accepted``, rejected to ``sink/rejected``.
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    Redelivered ids are removed by the stream's deduplication state; each
+    micro-batch is then judged as a batch (distinct buyer-listing pairs joined
+    back), so adaptive execution can split a hot listing inside a batch.
+    """
+    fresh = distinct_purchase_stream(purchases).select(*PURCHASE_COLUMNS)
+
+    def route(rows: DataFrame, batch_id: int) -> None:
+        batch = validate_purchases(m, rows).select(*PURCHASE_COLUMNS, "reject_reason").persist()
         write_batch(batch.where(F.col("reject_reason").isNull()).drop("reject_reason"),
                     os.path.join(sink, "accepted"), batch_id)
         write_batch(batch.where(F.col("reject_reason").isNotNull()),
                     os.path.join(sink, "rejected"), batch_id)
         batch.unpersist()
 
-    return start_batch_sink(judged, route, checkpoint, trigger)
+    return start_batch_sink(fresh, route, checkpoint, trigger)
 
 
 ACCEPTED_SCHEMA = ("purchase_id long, buyer_id long, listing_id long, amount decimal(15,2), "
@@ -123,13 +129,12 @@ def start_sanction_requests(m: Marketplace, requests: DataFrame, sink: str, chec
     New sanction ids continue after the existing sanctions and after the
     sanctions written by earlier batches, in (requested_at, request_id) order.
     """
-    decided = decide_sanction_requests(m, requests)
     base = m.sanctions.agg(F.coalesce(F.max("sanction_id"), F.lit(0))).first()[0]
     sanctions_folder = os.path.join(sink, "sanctions")
     spark = m.sanctions.sparkSession
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def route(arrived: DataFrame, batch_id: int) -> None:
+        batch = decide_sanction_requests(m, arrived).persist()
         prior = read_batches(spark, sanctions_folder, SANCTION_SINK_SCHEMA)
         earlier = prior.where(F.col(BATCH_COLUMN) < batch_id).agg(F.count(F.lit(1))).first()[0]
         accepted = batch.where(F.col("reject_reason").isNull())
@@ -146,7 +151,7 @@ def start_sanction_requests(m: Marketplace, requests: DataFrame, sink: str, chec
             os.path.join(sink, "rejected"), batch_id)
         batch.unpersist()
 
-    return start_batch_sink(decided, route, checkpoint, trigger)
+    return start_batch_sink(requests, route, checkpoint, trigger)
 
 
 def read_sanction_decisions(spark: SparkSession, sink: str) -> DataFrame:
