@@ -82,9 +82,10 @@ def running_total(
 
     ``frame='rows'`` sums this row and all before it; ``order`` must be unique
     within a key.  With two order columns, the last one numeric (a time then
-    an id), rows are grouped by (first column, last column div
-    ``split_width``): a group never holds more than ``split_width`` rows, so a
-    moment holding a large share of all rows is still split over many tasks.
+    an id), a bucket holding more than ``split_width`` rows is split into
+    (first column, last column div ``split_width``) groups, so no window
+    partition holds more than ``split_width`` rows even when one moment holds
+    a large share of all rows.
     """
     keys = list(keys)
     order = list(order)
@@ -102,23 +103,65 @@ def running_total(
                 .withColumnRenamed("__run", out).drop("__value"))
     if len(order) < 2:
         return _bucketed_prefix(base, order, bucket, keys, frame, out).drop("__value")
+    return _split_prefix(base, order, bucket, keys, out, split_width)
+
+
+def _sentinel(df: DataFrame, col: str) -> Column:
+    """A constant of ``col``'s type, used where a bucket is not split."""
+    from pyspark.sql import types as T
+
+    dtype = df.schema[col].dataType
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    if isinstance(dtype, T.TimestampType):
+        return F.lit("1970-01-01 00:00:00").cast("timestamp")
+    if isinstance(dtype, T.DateType):
+        return F.lit("1970-01-01").cast("date")
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    return F.lit(0).cast(dtype)
+
+
+def _split_prefix(base: DataFrame, order: list[str], bucket: Column, keys: list[str], out: str,
+                  split_width: int) -> DataFrame:
+    """ROWS-frame running sum whose window partitions hold at most ``split_width`` rows.
+
+    Buckets holding more rows than that are hot; there are at most
+    rows / ``split_width`` of them, so their list is broadcast.  A hot bucket's
+    rows are grouped by (first order column, last order column div
+    ``split_width``), every other bucket is one group; group sums become
+    offsets, and the final window runs per group.
+    """
     first, last = order[0], order[-1]
-    part = F.floor(F.col(last) / F.lit(split_width))
-    fine = base.withColumn("__part", part)
-    groups = fine.groupBy(*keys, first, "__part").agg(F.sum("__value").alias("__value"))
-    prefix = _bucketed_prefix(groups, [first, "__part"], bucket, keys, "rows", "__run")
-    offsets = prefix.select(*[F.col(c).alias("__g_" + c) for c in keys + [first, "__part"]],
+    b = base.withColumn("__gb", bucket)
+    counts = b.groupBy(*keys, "__gb").agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.where(F.col("__n") > F.lit(split_width)).select(
+        *[F.col(c).alias("__h_" + c) for c in keys + ["__gb"]], F.lit(True).alias("__hot"))
+    cond = None
+    for c in keys + ["__gb"]:
+        term = b[c] == hot["__h_" + c]
+        cond = term if cond is None else cond & term
+    marked = b.join(F.broadcast(hot), cond, "left").drop(*["__h_" + c for c in keys + ["__gb"]])
+    is_hot = F.coalesce(F.col("__hot"), F.lit(False))
+    fine = (marked
+            .withColumn("__gt", F.when(is_hot, F.col(first)).otherwise(_sentinel(base, first)))
+            .withColumn("__gp", F.when(is_hot, F.floor(F.col(last) / F.lit(split_width)))
+                        .otherwise(F.lit(-1).cast("long")))
+            .drop("__hot"))
+    group_cols = ["__gb", "__gt", "__gp"]
+    groups = fine.groupBy(*keys, *group_cols).agg(F.sum("__value").alias("__value"))
+    prefix = _bucketed_prefix(groups, group_cols, F.col("__gb"), keys, "rows", "__run")
+    offsets = prefix.select(*[F.col(c).alias("__g_" + c) for c in keys + group_cols],
                             (F.col("__run") - F.col("__value")).alias("__group_offset"))
     cond = None
-    for c in keys + [first, "__part"]:
+    for c in keys + group_cols:
         term = fine[c] == offsets["__g_" + c]
         cond = term if cond is None else cond & term
-    joined = fine.join(offsets, cond, "inner").drop(
-        *["__g_" + c for c in keys + [first, "__part"]])
-    w = (Window.partitionBy(*keys, first, "__part").orderBy(*order)
+    joined = fine.join(offsets, cond, "inner").drop(*["__g_" + c for c in keys + group_cols])
+    w = (Window.partitionBy(*keys, *group_cols).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return joined.withColumn(out, F.col("__group_offset") + F.sum("__value").over(w)).drop(
-        "__part", "__group_offset", "__value")
+        *group_cols, "__group_offset", "__value")
 
 
 def rank_desc(
