@@ -58,11 +58,14 @@ def course_moderators(m: Marketplace) -> DataFrame:
         .join(_admin_areas(m), F.col("moderator_id") == F.col("admin_id"), "left")
         .select("course_id", "admin_id", "support_area")
     )
-    return (
-        m.courses.select("course_id", "course_name")
-        .join(moderated, "course_id", "left")
-        .select("course_name", "admin_id", "support_area")
-    )
+    courses = m.courses.select("course_id", "course_name")
+    # The link paths stay the left (split-able) side; courses without any
+    # link are added separately with nulls.
+    linked = moderated.join(courses, "course_id").select("course_name", "admin_id", "support_area")
+    unlinked = courses.join(moderated.select("course_id"), "course_id", "left_anti").select(
+        "course_name", F.lit(None).cast("long").alias("admin_id"),
+        F.lit(None).cast("string").alias("support_area"))
+    return linked.unionByName(unlinked)
 
 
 def seller_products_for_course(m: Marketplace, course_id: int = 1) -> DataFrame:
