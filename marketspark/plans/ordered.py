@@ -170,11 +170,15 @@ def rank_desc(
     groups: Sequence[str] = (),
     out: str = "rank",
     dense: bool = False,
+    hot_rows: int = 1 << 20,
 ) -> DataFrame:
     """Add ``out``: ``rank()`` (or ``dense_rank()``) by ``value`` descending.
 
     Nulls rank after every other value, and equal values share a rank.  Groups
     and values are matched null-safely, so a null group is a group of its own.
+    A value held by more than ``hot_rows`` rows is hot; there are at most
+    rows / ``hot_rows`` of them, so their ranks are broadcast and their rows
+    never enter the shuffle join that ranks the others.
     """
     groups = list(groups)
     hist = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
@@ -186,12 +190,23 @@ def rank_desc(
             F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         )
     ranks = hist.select(*[F.col(c).alias("__r_" + c) for c in groups + [value]],
-                        r.cast("int").alias(out))
-    cond = None
-    for c in groups + [value]:
-        term = df[c].eqNullSafe(ranks["__r_" + c])
-        cond = term if cond is None else cond & term
-    return df.join(ranks, cond, "inner").drop(*["__r_" + c for c in groups + [value]])
+                        r.cast("int").alias(out), "__n")
+    keys = groups + [value]
+    hot = ranks.where(F.col("__n") > F.lit(hot_rows)).drop("__n")
+    cold = ranks.where(F.col("__n") <= F.lit(hot_rows)).drop("__n")
+
+    def on(left: DataFrame, right: DataFrame) -> Column:
+        cond = None
+        for c in keys:
+            term = left[c].eqNullSafe(right["__r_" + c])
+            cond = term if cond is None else cond & term
+        return cond
+
+    marked = df.join(F.broadcast(hot), on(df, hot), "left")
+    done = marked.where(F.col(out).isNotNull())
+    rest = marked.where(F.col(out).isNull()).drop(out, *["__r_" + c for c in keys])
+    ranked = rest.join(cold, on(rest, cold), "inner")
+    return done.unionByName(ranked).drop(*["__r_" + c for c in keys])
 
 
 def sequence_numbers(

@@ -53,7 +53,7 @@ def test_rank_desc_matches_rank_and_dense_rank(spark, data):
                                "id long, g string, v long")
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     want = df.select("id", F.rank().over(w).alias("r"), F.dense_rank().over(w).alias("d"))
-    got = rank_desc(df, "v", ["g"], out="r").join(
+    got = rank_desc(df, "v", ["g"], out="r", hot_rows=2).join(
         rank_desc(df, "v", ["g"], out="d", dense=True).select("id", "d"), "id")
     assert sorted(got.select("id", "r", "d").collect()) == sorted(want.collect())
 
