@@ -1,17 +1,19 @@
 """Connected groups of users linked through barter proposals (swap rings).
 
-Components are found by iterated minimum-label propagation with pointer
-jumping: each round every user takes the smallest label among itself and
-its neighbours, then the label of its label.  Labels only decrease and
-always name a user of the same component, so at the fixed point every user
-holds the smallest user_id of its component.  Each round is a few joins and
-aggregations; the labels are checkpointed every round so that lineage stays
-short and a lost executor recomputes one round only.
+Components are found by randomised contraction: in each round every node joins the neighbour
+(or itself) that comes first in a fresh random order, and the nodes that joined become one.  A
+constant share of the nodes goes in each round whatever the shape of the graph, so a long
+chain needs a few rounds too, and each round works only on the links that are left.  Links and
+choices are stored every round, so that a lost executor recomputes one round only.  Once so few
+links are left that one task surely holds them, that task joins them in one go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.plans.storage import cut_lineage
@@ -32,29 +34,53 @@ def barter_links(m: Marketplace) -> DataFrame:
                         F.greatest("initiator_id", "seller_id").alias("b")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label) with label the smallest node of the node's component."""
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    both = cut_lineage(both)
-    labels = cut_lineage(both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("label")))
-    for _ in range(max_rounds):
-        spread = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                  .select(F.col("dst").alias("node"), "label"))
-        step = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels
+#: Links (counted once each way) that one task joins at once; 16 bytes each.
+ONE_TASK_LINKS = 200_000
+
+
+def _join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every node of a bounded number of links with one node of its component."""
+    into: dict[int, int] = {}
+
+    def end(node: int) -> int:
+        while into.setdefault(node, node) != node:
+            into[node] = into[into[node]]
+            node = into[node]
+        return node
+
+    for batch in batches:
+        for a, b in zip(*(column.to_pylist() for column in batch.columns)):
+            a, b = end(a), end(b)
+            into[max(a, b)] = min(a, b)
+    yield pa.RecordBatch.from_arrays([pa.array(list(into), pa.int64()), pa.array([end(n) for n in list(into)], pa.int64())],
+                                     names=["src", "into"])
+
+
+def connected_components(edges: DataFrame, one_task_links: int = ONE_TASK_LINKS) -> DataFrame:
+    """(node, label) with label the smallest node of the node's component; ``edges`` has a and b."""
+    links = cut_lineage(edges.where("a <> b").select(
+        F.explode(F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
+                          F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))).alias("e"))
+        .select("e.*").distinct())
+    rounds = []
+    while links.count() > one_task_links:
+        def place(node: str) -> Column:
+            return F.struct(F.xxhash64(F.lit(len(rounds)), F.col(node)), F.col(node).alias("node"))
+
+        joined = cut_lineage(links.groupBy("src").agg(F.min(place("dst")).alias("first"))
+                             .select("src", F.least("first", place("src"))["node"].alias("into")))
+        links = cut_lineage(
+            links.join(joined, "src").select(F.col("into").alias("a"), F.col("dst").alias("src"))
+            .join(joined, "src").select(F.col("a").alias("src"), F.col("into").alias("dst"))
+            .where("src <> dst").distinct())
+        rounds.append(joined)
+    ends = cut_lineage(links.where("src < dst").coalesce(1).mapInArrow(_join_all, "src long, into long"))
+    for joined in reversed(rounds):
+        later = ends.select(F.col("src").alias("into"), F.col("into").alias("end"))
+        ends = joined.join(later, "into", "left").select("src", F.coalesce("end", "into").alias("into"))
+    ends = cut_lineage(ends) if rounds else ends
+    smallest = ends.groupBy("into").agg(F.least(F.min("src"), F.first("into")).alias("label"))
+    return ends.join(smallest, "into").select(F.col("src").alias("node"), "label")
 
 
 def barter_components(m: Marketplace) -> DataFrame:

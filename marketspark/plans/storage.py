@@ -48,7 +48,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "marketspark", job, uuid.uuid4().hex)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, job: str = "steps") -> DataFrame:
+    """``df`` computed once, written to the shared folder and read back.
+
+    A lost executor then costs a read of the stored files instead of a new run of all that came
+    before; unlike a checkpoint of the rows in memory, the plan runs only once.
+    """
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
