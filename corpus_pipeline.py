@@ -1,2 +1,61 @@
-"""Prepare a corpus."""
-STAGES = []
+"""Prepare a corpus for training: clean documents out of raw ones, packed into sequences.
+
+Each stage takes the documents that the one before it kept and returns them with the same
+columns; the last returns the packed sequences.  Every stage is written to the shared folder and read again,
+so a run that loses executors repeats at most one stage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketspark.llm import exact, near_text, packing, secrets, toxicity
+from marketspark.llm.tables import read_table
+from marketspark.plans.storage import cut_lineage
+
+
+def _only(documents: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose doc_id is in ``kept``."""
+    return documents.join(kept.select("doc_id"), "doc_id", "left_semi").select(*documents.columns)
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without toxic words."""
+    model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
+    return _only(docs, toxicity.score_toxicity(docs, model).where("predicted = 0"))
+
+
+def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of every text, and one row of every document."""
+    return _only(docs, exact.DigestIndex(spark).add(docs).where("kept")).dropDuplicates(["doc_id"])
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of every group that shares 80% of its five-word shingles."""
+    return _only(docs, near_text.near_duplicates(docs).where("kept"))
+
+
+def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with secrets replaced by a mark."""
+    masked = secrets.mask_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Sequences of 16,384 characters that hold all documents."""
+    return packing.pack_documents(docs)
+
+
+STAGES = [("toxicity", drop_toxic), ("exact copies", drop_copies), ("near copies", drop_near_copies),
+          ("secrets", hide_secrets), ("packing", pack)]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The packed sequences of the documents under ``sf_dir``."""
+    docs = read_table(spark, sf_dir, "documents")
+    for _, stage in STAGES:
+        docs = cut_lineage(stage(spark, docs, sf_dir), "corpus")
+    return docs
