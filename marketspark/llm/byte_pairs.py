@@ -1,10 +1,11 @@
 """Byte-level BPE over a whole corpus: every distinct word of a block is sent once, encoded once, and put back.
 
-Texts are split into words by the tokenizer's pattern in Spark.  For each block of documents a row
-holds one distinct word with all its positions; rows meet by word, where the word is encoded, and
-return to their block, where the ids are laid out by position.  Texts themselves never move.
-Words that fill more than a thousandth of a block are encoded once a block instead of once in all, so that no
-task gathers the positions of a very common word.
+Texts are split into words by the tokenizer's pattern in Spark.  Each block of documents lists its
+distinct words with all their positions.  The lists are dealt by a hash of the word, so that all
+occurrences of a word meet where it is encoded; then they return to their block, where the ids are laid out by
+position.  Texts themselves never move, and lists travel packed, a few bytes a word.
+Words that fill more than a thousandth of a block are encoded once a block instead of once in all,
+so that no task gathers the positions of a very common word.
 """
 
 from __future__ import annotations
@@ -15,17 +16,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.llm.groups import map_groups
 from marketspark.llm.tables import texts
+from marketspark.llm.words import word_hashes
 
 #: How the vocabulary's texts are split into words.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Parts into which all distinct words are dealt; each part's words are known to one task at a time.
+PARTS = 256
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The token bytes and ids of a rank file."""
@@ -33,80 +40,100 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def pack_gaps(gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers below 2**28 as bytes, seven bits each, the last of a number below 128; and their lengths."""
-    size = 1 + (gaps >= 1 << 7) + (gaps >= 1 << 14) + (gaps >= 1 << 21)
-    at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    left = np.repeat(size, size) - 1 - at
-    return (((np.repeat(gaps, size) >> (7 * at)) & 127) | np.where(left > 0, 128, 0)).astype(np.uint8), size
+def pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers below 2**28 as bytes, seven bits each, the last of a number below 128; and their sizes."""
+    numbers = numbers.astype(np.int32)
+    size = 1 + (numbers >= 1 << 7).astype(np.int32) + (numbers >= 1 << 14) + (numbers >= 1 << 21)
+    begin = np.cumsum(size, dtype=np.int32) - size
+    packed = np.empty(size.sum(), dtype=np.uint8)
+    for k in range(4):
+        some = size > k
+        packed[begin[some] + k] = (numbers[some] >> (7 * k)) & 127 | np.where(size[some] > k + 1, 128, 0)
+    return packed, size
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The numbers of :func:`pack`, also of several packings in a row."""
+    data = np.frombuffer(packed, dtype=np.uint8)
+    ends = np.flatnonzero(data < 128)
+    if not len(ends):
+        return ends
+    begins = np.append(0, ends[:-1] + 1)
+    numbers = (data[begins] & 127).astype(np.int64)
+    for k in range(1, 4):
+        some = np.flatnonzero(ends - begins >= k)
+        numbers[some] |= (data[begins[some] + k] & 127).astype(np.int64) << (7 * k)
+    return numbers
 
 
-def unpack_gaps(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of :func:`pack_gaps`, and where each one's bytes begin."""
-    ends = np.flatnonzero(packed < 128)
-    begins = np.append(0, ends[:-1] + 1)
-    at = np.arange(len(packed)) - np.repeat(begins, ends - begins + 1)
-    return np.add.reduceat((packed & 127).astype(np.int64) << (7 * at), begins), begins
+def _cut(data: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """Compressed pieces of ``data``."""
+    return [zstandard.compress(data[a:b].tobytes(), 3) for a, b in zip(np.append(0, ends[:-1]), ends)]
 
 
-def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Slices of one byte array as an Arrow column."""
-    return pa.Array.from_buffers(pa.binary(), len(ends), [
-        None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+def _whole(pieces: list[bytes]) -> bytes:
+    return b"".join(map(zstandard.decompress, pieces))
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each distinct word of a block with its positions; one row without a word names the documents."""
+    """The distinct words of a block by part, with their times and positions; part -1 names the documents."""
     for number, batch in enumerate(batches):
         block = (TaskContext.get().partitionId() << 32) + number
         words = batch.column("words")
         layout = np.concatenate([batch.column("doc_id").to_numpy(), words.value_lengths().to_numpy()]).astype(np.int64)
+        rows = [(block, -1, block, layout.tobytes(), b"", b"", b"")]
         coded = words.flatten().dictionary_encode()
-        codes = coded.indices.to_numpy()
-        order = np.argsort(codes, kind="stable")
-        times = np.bincount(codes, minlength=len(coded.dictionary))
-        first = np.cumsum(times) - times
-        gaps = np.diff(order, prepend=0)
-        gaps[first] = order[first]
-        packed, size = pack_gaps(gaps)
-        ends = np.cumsum(np.add.reduceat(size, first)) if len(first) else np.zeros(0, dtype=np.int64)
-        common = np.where(times * 1000 > len(codes), block, -1)
-        n = len(first)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(n + 1, block)), pa.array(np.append(common, block)),
-             pa.concat_arrays([coded.dictionary.cast(pa.string()), pa.nulls(1, pa.string())]),
-             pa.concat_arrays([_binary(packed, ends), pa.array([layout.tobytes()], pa.binary())])],
-            names=["block", "apart", "word", "positions"])
+        if len(coded.dictionary):
+            codes = coded.indices.to_numpy()
+            times = np.bincount(codes)
+            part = (word_hashes(coded.dictionary, np.zeros(256, dtype=bool))[0] % np.uint64(PARTS)).astype(np.int64)
+            part[times * 1000 > len(codes)] = PARTS
+            # Words in order share their beginnings, so lists of them compress well.
+            in_order = pc.sort_indices(coded.dictionary).to_numpy()
+            by_part = in_order[np.argsort(part[in_order], kind="stable")]
+            place = np.empty_like(by_part)
+            place[by_part] = np.arange(len(by_part))
+            order, times = np.argsort(place[codes], kind="stable"), times[by_part]
+            first = np.cumsum(times) - times
+            gaps = np.diff(order, prepend=0)
+            gaps[first] = order[first]
+            dictionary = coded.dictionary.take(pa.array(by_part)).cast(pa.large_binary())
+            _, offsets, data = dictionary.buffers()
+            edges = np.frombuffer(offsets, dtype=np.int64)[:len(dictionary) + 1]
+            parts, begins = np.unique(part[by_part], return_index=True)
+            ends = np.append(begins[1:], len(dictionary))
+            columns = [_cut(np.frombuffer(data, dtype=np.uint8), edges[ends])]
+            for numbers, upto in ((np.diff(edges), ends), (times, ends), (gaps, np.append(first, len(gaps))[ends])):
+                packed, size = pack(numbers)
+                columns.append(_cut(packed, np.append(0, np.cumsum(size))[upto]))
+            rows += [(block, p, block if p == PARTS else -1, *lists) for p, *lists in zip(parts.tolist(), *columns)]
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)],
+                                         names=["block", "part", "apart", "words", "sizes", "times", "positions"])
 
 
 def _lay_out(table: pa.Table) -> pa.RecordBatch:
     """The ids of a block's documents from its words' ids and positions."""
-    named = np.array(table.column("ids").is_null().to_numpy())
-    layout = np.frombuffer(table.column("positions")[int(np.flatnonzero(named)[0])].as_py(), dtype=np.int64)
+    rows = table.to_pylist()
+    layout = np.frombuffer(next(r["ids"] for r in rows if r["part"] == -1), dtype=np.int64)
     doc_ids, lengths = layout[:len(layout) // 2], layout[len(layout) // 2:]
-    words = table.filter(pa.array(~named))
-    tokens = np.frombuffer(b"".join(words.column("ids").to_pylist()), dtype=np.uint32)
-    positions = words.column("positions").to_pylist()
-    n_tokens = np.array([len(x) for x in words.column("ids").to_pylist()], dtype=np.int64) // 4
-    flat, ids = np.zeros(0, dtype=np.int32), np.zeros(len(lengths) + 1, dtype=np.int64)
-    if positions:
-        size = np.array([len(p) for p in positions])
-        gaps, begins = unpack_gaps(np.frombuffer(b"".join(positions), dtype=np.uint8))
-        first = np.searchsorted(begins, np.cumsum(size) - size)
-        times = np.diff(np.append(first, len(gaps)))
-        total = np.cumsum(gaps)
-        word_at = np.empty(len(gaps), dtype=np.int64)
-        word_at[total - np.repeat(total[first] - gaps[first], times)] = np.repeat(np.arange(len(positions)), times)
+    lists = [r for r in rows if r["part"] != -1]
+    tokens = np.frombuffer(_whole([r["ids"] for r in lists]), dtype=np.uint16 if table.column("narrow")[0].as_py() else np.uint32)
+    n_tokens, times, gaps = (unpack(_whole([r[name] for r in lists])) for name in ("sizes", "times", "positions"))
+    flat, edges = np.zeros(0, dtype=np.int32), np.zeros(len(lengths) + 1, dtype=np.int64)
+    if len(gaps):
+        first, total = np.cumsum(times) - times, np.cumsum(gaps)
+        word_at = np.empty(len(gaps), dtype=np.int32)
+        word_at[total - np.repeat(total[first] - gaps[first], times)] = np.repeat(np.arange(len(times)), times)
         begin = np.cumsum(n_tokens) - n_tokens
-        parts = []
+        pieces = []
         for at in range(0, len(word_at), 1 << 19):
             some = word_at[at:at + (1 << 19)]
             n = n_tokens[some]
-            parts.append(tokens[np.repeat(begin[some] - np.cumsum(n) + n, n) + np.arange(n.sum())].astype(np.int32))
-        flat = np.concatenate(parts)
-        ids = np.append(0, np.cumsum(n_tokens[word_at]))[np.append(0, np.cumsum(lengths))]
+            pieces.append(tokens[np.repeat(begin[some] - np.cumsum(n) + n, n) + np.arange(n.sum())].astype(np.int32))
+        flat = np.concatenate(pieces)
+        edges = np.append(0, np.cumsum(n_tokens[word_at]))[np.append(0, np.cumsum(lengths))]
     return pa.RecordBatch.from_arrays(
-        [pa.array(doc_ids), pa.ListArray.from_arrays(pa.array(ids.astype(np.int32)), pa.array(flat))],
+        [pa.array(doc_ids), pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(flat))],
         names=["doc_id", "ids"])
 
 
@@ -116,26 +143,36 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN
     Strings of special tokens inside a text are ordinary text.  Repeated rows are returned as often.
     """
 
+    narrow = max(ranks.values()) < 1 << 16
+
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-        last, ids = None, None
-        for batch in batches:
-            column = []
-            for word in batch.column("word").to_pylist():
-                if word != last:
-                    last = word
-                    ids = None if word is None else np.array(encoder.encode_ordinary(word), dtype=np.uint32).tobytes()
-                column.append(ids)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("positions"), pa.array(column, pa.binary())],
-                names=["block", "positions", "ids"])
+        last, known = None, {}
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if (row["part"], row["apart"]) != last:
+                last, known = (row["part"], row["apart"]), {}
+            ids, sizes = row["words"], b""
+            if row["part"] != -1:
+                at, lists, words = 0, [], zstandard.decompress(row["words"])
+                for size in unpack(zstandard.decompress(row["sizes"])).tolist():
+                    word = words[at:at + size]
+                    at += size
+                    if word not in known:
+                        known[word] = np.array(encoder.encode_ordinary(word.decode()),
+                                               dtype=np.uint16 if narrow else np.uint32).tobytes()
+                    lists.append(known[word])
+                ids = zstandard.compress(b"".join(lists), 3)
+                sizes = zstandard.compress(pack(np.array([len(x) for x in lists]) // (2 if narrow else 4))[0].tobytes(), 3)
+            yield pa.RecordBatch.from_pylist([{
+                "block": row["block"], "part": row["part"], "narrow": narrow, "ids": ids, "sizes": sizes,
+                "times": row["times"], "positions": row["positions"]}])
 
     # Unicode white space and letters, as the tokenizer's own pattern library has them.
     words = F.regexp_extract_all("text", F.lit("(?U)" + pattern), F.lit(0))
     distinct = texts(documents).select("doc_id", words.alias("words")).mapInArrow(
-        _distinct_words, "block long, apart long, word string, positions binary")
-    encoded = distinct.repartition("word", "apart").sortWithinPartitions("word").mapInArrow(
-        encode_words, "block long, positions binary, ids binary")
+        _distinct_words, "block long, part long, apart long, words binary, sizes binary, times binary, positions binary")
+    encoded = distinct.repartition("part", "apart").sortWithinPartitions("part", "apart").mapInArrow(
+        encode_words, "block long, part long, narrow boolean, ids binary, sizes binary, times binary, positions binary")
     return map_groups(encoded, ["block"], _lay_out, "doc_id long, ids array<int>")
 
 

@@ -42,8 +42,8 @@ def map_groups(rows: DataFrame, keys: list[str], compare: Callable[[pa.Table], p
 
         def ready() -> Iterator[pa.RecordBatch]:
             out = compare(pa.concat_tables(held)) if held else None
-            if out is not None and out.num_rows:
-                yield out
+            for at in range(0, out.num_rows if out is not None else 0, 1024):
+                yield out.slice(at, 1024)
 
         for batch in batches:
             table = pa.Table.from_batches([batch])

@@ -52,9 +52,12 @@ class ToxicWords:
 
     @classmethod
     def train(cls, rows: list[tuple[str, int]], steps: int = 150, rate: float = 0.15) -> ToxicWords:
-        spelled, _, first = spellings(pa.array([text for text, _ in rows], pa.string()))
+        column = pa.array([text for text, _ in rows], pa.string())
+        found = [spellings(column.slice(a, b - a)) for a, b in slices(column)]
+        spelled = np.concatenate([np.zeros((0, 1 + len(PREFIXES)), dtype=np.uint64), *(f[0] for f in found)])
+        n_words = np.concatenate([np.zeros(0, dtype=np.int64), *(np.diff(f[2]) for f in found)])
         label = np.array([toxic for _, toxic in rows], dtype=np.int64)
-        doc = np.repeat(np.arange(len(rows)), np.diff(first))
+        doc = np.repeat(np.arange(len(rows)), n_words)
         share = (label.sum() + 1) / (len(rows) + 2)
         chosen = []
         for column in spelled.T:
