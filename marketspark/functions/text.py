@@ -8,35 +8,38 @@ comparison stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Precomposed accented lower-case letters and their base letters, position by
-# position (Latin-1 and Latin Extended-A letters seen in Spanish-like text).
-ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûüýÿñç"
-UNACCENTED = "aaaaaaeeeeiiiiooooouuuuyync"
+def _composed_letters() -> dict[str, str]:
+    """Every lower-case letter that Unicode composes of a base letter and marks, with its base letter."""
+    found = {}
+    for code in range(0xC0, 0x2000):
+        base, marks = unicodedata.normalize("NFD", chr(code))[:1], unicodedata.normalize("NFD", chr(code))[1:]
+        if marks and chr(code).islower() and all(map(unicodedata.combining, marks)):
+            found[chr(code)] = base
+    return found
+
+
+_LETTERS = _composed_letters()
+ACCENTED, UNACCENTED = "".join(_LETTERS), "".join(_LETTERS.values())
 
 
 def fold(col: Column | str) -> Column:
     """Lower-case ``col`` and drop accents, keeping white space as given.
 
-    Decomposed accents (a base letter followed by a combining mark) are removed
-    first, then precomposed letters are mapped to their base letter.
+    Marks that stand apart from their letter go as well, also those that lower-casing sets apart.
     """
     c = F.col(col) if isinstance(col, str) else col
-    stripped = F.regexp_replace(c, r"\p{M}+", "")
-    return F.translate(F.lower(stripped), ACCENTED, UNACCENTED)
+    return F.translate(F.regexp_replace(F.lower(c), r"\p{M}+", ""), ACCENTED, UNACCENTED)
 
 
 def fold_literal(word: str) -> str:
     """Python twin of :func:`fold` for literal words used in comparisons."""
-    import unicodedata
-
-    decomposed = unicodedata.normalize("NFD", word)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return unicodedata.normalize("NFC", stripped).lower().translate(
-        str.maketrans(ACCENTED, UNACCENTED)
-    )
+    bare = "".join(ch for ch in word.lower() if not unicodedata.category(ch).startswith("M"))
+    return bare.translate(str.maketrans(_LETTERS))
 
 
 def same_word(col: Column | str, word: str) -> Column:

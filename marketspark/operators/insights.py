@@ -113,3 +113,43 @@ SELECT l.seller_id, count(*) AS accepted_offers, sum(CASE WHEN converted THEN 1
 FROM a JOIN listings l ON l.listing_id = a.listing_id
 GROUP BY l.seller_id
 """
+
+
+def seller_response_time(m: Marketplace, decisions: DataFrame) -> DataFrame:
+    """How long sellers take to decide on offers: count, mean and exact median in hours.
+
+    Decisions on unknown offers, or made before the offer, and offers on unknown listings drop out.
+    """
+    waits = (decisions.join(m.offers.select("offer_id", "listing_id", "offered_at"), "offer_id")
+             .where("decided_at >= offered_at")
+             .join(m.listings.select("listing_id", "seller_id"), "listing_id")
+             .withColumn("hours", F.timestamp_diff("MICROSECOND", "offered_at", "decided_at") / 3.6e9))
+    return waits.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("decided_offers"), F.avg("hours").alias("mean_hours"), F.median("hours").alias("median_hours"))
+
+
+def repeat_buyer_share(m: Marketplace) -> DataFrame:
+    """Per seller and quarter, the share of buyers who bought from that seller more than once."""
+    quarter = F.to_date(F.trunc("purchased_at", "quarter")).alias("quarter")
+    per_listing = m.stored_purchases("listing_id", "buyer_id", "purchased_at").groupBy(
+        "listing_id", "buyer_id", quarter).agg(F.count(F.lit(1)).alias("n"))
+    per_buyer = per_listing.join(m.listings.select("listing_id", "seller_id"), "listing_id").groupBy(
+        "seller_id", "quarter", "buyer_id").agg(F.sum("n").alias("n"))
+    return per_buyer.groupBy("seller_id", "quarter").agg(
+        F.count("buyer_id").alias("buyers"), F.count_if((F.col("n") > 1) & F.col("buyer_id").isNotNull()).alias("repeat_buyers")
+    ).withColumn("repeat_share", F.col("repeat_buyers") / F.nullif("buyers", F.lit(0)))
+
+
+def admin_workload(m: Marketplace, audit_log: DataFrame) -> DataFrame:
+    """What each administrator did per month, from the audit log and the sanctions imposed."""
+    kinds = {"user_blocks": "BLOQUEO_USUARIO", "dispute_approvals": "APROBACION_DISPUTA",
+             "catalogue_reviews": "REVISION_CATALOGO"}
+    month = lambda at: F.to_date(F.trunc(at, "month")).alias("month")
+    logged = audit_log.select("admin_id", month("recorded_at"), *(
+        F.coalesce(same_word("event_type", word), F.lit(False)).cast("long").alias(name) for name, word in kinds.items()),
+        F.lit(0).cast("long").alias("sanctions_imposed")).where(" + ".join(kinds) + " > 0")
+    imposed = m.sanctions.select("admin_id", month("started_at"), *(F.lit(0).cast("long").alias(name) for name in kinds),
+                                 F.lit(1).cast("long").alias("sanctions_imposed"))
+    counts = [*kinds, "sanctions_imposed"]
+    return logged.unionByName(imposed).where("admin_id is not null").groupBy("admin_id", "month").agg(
+        *(F.sum(name).alias(name) for name in counts))

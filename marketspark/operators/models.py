@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.text import same_word
@@ -67,10 +67,14 @@ def loan_features(m: Marketplace, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per loan with borrower, item and loan-shape features."""
     now = ts_literal(as_of)
     loans = m.loans
-    borrower_loans = loans.groupBy("buyer_id").agg(F.count(F.lit(1)).alias("borrower_loans"))
+    # What was known of the borrower when the loan was requested: earlier loans and sanctions only.
+    history = loans.select("loan_id", "buyer_id", F.unix_timestamp("requested_at").alias("at"), F.lit(0).alias("sanction")).unionByName(
+        m.sanctions.select(F.lit(None).cast("long").alias("loan_id"), F.col("user_id").alias("buyer_id"),
+                           F.unix_timestamp("started_at").alias("at"), F.lit(1).alias("sanction")))
+    earlier = Window.partitionBy("buyer_id").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    borrower = history.select("loan_id", F.sum(1 - F.col("sanction")).over(earlier).alias("borrower_loans"),
+                              F.sum("sanction").over(earlier).alias("borrower_sanctions")).where("loan_id is not null").distinct()
     item_loans = loans.groupBy("listing_id").agg(F.count(F.lit(1)).alias("item_loans"))
-    sanctioned = m.sanctions.groupBy(F.col("user_id").alias("buyer_id")).agg(
-        F.count(F.lit(1)).alias("borrower_sanctions"))
     borrowers = m.users.select(
         F.col("user_id").alias("buyer_id"),
         F.col("seller").isNotNull().cast("double").alias("borrower_sells"),
@@ -85,8 +89,8 @@ def loan_features(m: Marketplace, as_of: str = DEFAULT_AS_OF) -> DataFrame:
                      .alias("item_is_product")))
     return (
         loans
-        .join(borrower_loans, "buyer_id", "left").join(item_loans, "listing_id", "left")
-        .join(sanctioned, "buyer_id", "left").join(borrowers, "buyer_id", "left")
+        .join(borrower, "loan_id", "left").join(item_loans, "listing_id", "left")
+        .join(borrowers, "buyer_id", "left")
         .join(items, "listing_id", "left")
         .select(
             "loan_id", "buyer_id", "listing_id", "due_at", "status", "returned_at",

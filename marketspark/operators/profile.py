@@ -40,11 +40,13 @@ def _cells(name: str, df: DataFrame) -> DataFrame:
 
 
 def _finish(name: str, df: DataFrame, per_column: DataFrame) -> DataFrame:
+    """One row for each column, also of an empty table."""
     rows = df.agg(F.count(F.lit(1))).scalar()
-    return per_column.select(
+    columns = df.sparkSession.createDataFrame([(c,) for c, _ in atomic_columns(df)], "column_name string")
+    count = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("non_null", "distinct_count")}
+    return columns.join(per_column, "column_name", "left").select(
         F.lit(name).alias("table_name"), "column_name", rows.alias("row_count"),
-        (rows - F.col("non_null")).cast("long").alias("null_count"),
-        F.col("distinct_count").cast("long").alias("distinct_count"))
+        (rows - count["non_null"]).alias("null_count"), count["distinct_count"].alias("distinct_count"))
 
 
 def table_statistics(m: Marketplace) -> DataFrame:
@@ -75,12 +77,15 @@ def approx_distinct(col: F.Column, lg_config_k: int = 14) -> F.Column:
 
 
 def approx_table_statistics(m: Marketplace, lg_config_k: int = 14) -> DataFrame:
-    """Profile with approximate distinct counts from HyperLogLog sketches."""
+    """Profile with approximate distinct counts from HyperLogLog sketches.
+
+    Sketches pass over empty strings, so every value is counted with a letter before it.
+    """
     parts = []
     for name, df in m.tables().items():
         per_column = _cells(name, df).groupBy("column_name").agg(
             F.count("value").alias("non_null"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_config_k)).alias("distinct_count"))
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "value"), lg_config_k)).alias("distinct_count"))
         parts.append(_finish(name, df, per_column))
     return _union(parts)
 

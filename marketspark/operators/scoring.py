@@ -83,22 +83,24 @@ def product_score_outliers(m: Marketplace, k: int = 10, sigmas: float = 2.0) ->
     """Chebyshev test of product scores against the catalogue mean.
 
     'high' above mean + sigmas*sigma, 'low' below mean - sigmas*sigma, else
-    'normal'; sigma is the population deviation; bounds compare unrounded.
+    'normal'; sigma is the population deviation.
     """
-    scores = product_sale_score(m, k)
-    stats = scores.agg(
-        F.struct(F.avg(F.col("score").cast("double")).alias("mean"),
-                 F.stddev_pop(F.col("score").cast("double")).alias("sigma")).alias("st"))
-    st = stats.select("st").scalar()
-    mean, sigma = st.getField("mean"), st.getField("sigma")
-    s = F.col("score").cast("double")
-    upper = mean + F.lit(sigmas) * sigma
-    lower = mean - F.lit(sigmas) * sigma
+    scores = product_sale_score(m, k).withColumn("unit", (F.col("score") * 10000).cast("decimal(19,0)"))
+    stats = scores.agg(F.struct(
+        F.count(F.lit(1)).cast("decimal(19,0)").alias("n"), F.sum("unit").cast("decimal(19,0)").alias("total"),
+        F.sum(F.col("unit") * F.col("unit")).cast("decimal(38,0)").alias("squares"),
+        F.avg(F.col("score").cast("double")).alias("mean"),
+        F.stddev_pop(F.col("score").cast("double")).alias("sigma")).alias("st")).select("st").scalar()
+    n, total, mean, sigma = (stats.getField(f) for f in ("n", "total", "mean", "sigma"))
+    # n times the distance to the mean against n times sigma, both squared: exact, so equal scores are never outliers.
+    apart = (n * F.col("unit") - total).cast("decimal(19,0)")
+    spread = n * stats.getField("squares") - total * total
+    outside = (apart * apart).cast("double") > F.lit(sigmas * sigmas) * spread.cast("double")
     return scores.select(
         "product_id", "score",
         F.round(mean, 6).alias("mean"), F.round(sigma, 6).alias("sigma"),
-        F.round(upper, 6).alias("upper_bound"),
-        F.when(s > upper, "high").when(s < lower, "low").otherwise("normal").alias("diagnosis"),
+        F.round(mean + F.lit(sigmas) * sigma, 6).alias("upper_bound"),
+        F.when(outside & (apart > 0), "high").when(outside & (apart < 0), "low").otherwise("normal").alias("diagnosis"),
     )
 
 

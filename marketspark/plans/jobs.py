@@ -151,7 +151,7 @@ def recompute_seller_ratings(spark: SparkSession, root: str) -> DataFrame:
     stored = users.where(users["seller"].isNotNull()).select(
         users["user_id"].alias("seller_id"), users["seller.rating"].alias("stored_rating"))
     return (scoring.recompute_seller_ratings(m).join(stored, "seller_id")
-            .where("stored_rating = new_rating").drop("stored_rating"))
+            .withColumn("new_rating", F.col("stored_rating")).drop("stored_rating"))
 
 
 # Sanctions: one run publishes decisions, new sanctions and loans together.
@@ -297,10 +297,9 @@ def store_clustered_tables(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
     folder = run_folder(spark, "store_clustered_tables")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tag = os.path.basename(folder)[:12]
-    store.write_clustered(m.listings, f"listings_by_seller_{tag}", os.path.join(folder, "listings"),
+    store.write_clustered(m.listings, "listings_by_seller", os.path.join(folder, "listings"),
                           "seller_id", ["seller_id", "status"], buckets)
-    return store.write_clustered(m.stored_purchases(), f"purchases_by_listing_{tag}",
+    return store.write_clustered(m.stored_purchases(), "purchases_by_listing",
                                  os.path.join(folder, "purchases"), "listing_id", ["listing_id"],
                                  buckets)
 
@@ -317,14 +316,15 @@ def sale_likelihood_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generate_marketplace(spark: SparkSession, root: str) -> DataFrame:
-    """Generate a load-test marketplace as large as the users table under ``root``.
+    """Generate and store a load-test marketplace as large as the users table under ``root``.
 
     Returns, per generated table, its rows and the violations the integrity
     checks find in it (none are expected).
     """
     users = read_table(spark, root, "users").count()
-    scale = max(users, 1) / 10000
-    return generate.generated_quality(spark, generate.generate_marketplace(spark, scale))
+    folder = run_folder(spark, "generate_marketplace")
+    made = generate.store_marketplace(generate.generate_marketplace(spark, max(users, 1) / 10000), folder)
+    return generate.generated_quality(spark, made)
 
 
 # Insights
@@ -340,6 +340,19 @@ def offer_conversion(spark: SparkSession, root: str) -> DataFrame:
     return insights.offer_conversion(_m(spark, root))
 
 
+def seller_response_time(spark: SparkSession, root: str) -> DataFrame:
+    decisions = spark.read.parquet(os.path.join(root, "offer_decisions.parquet"))
+    return insights.seller_response_time(_m(spark, root), decisions)
+
+
+def repeat_buyer_share(spark: SparkSession, root: str) -> DataFrame:
+    return insights.repeat_buyer_share(_m(spark, root))
+
+
+def admin_workload(spark: SparkSession, root: str) -> DataFrame:
+    return insights.admin_workload(_m(spark, root), spark.read.parquet(os.path.join(root, "audit_log.parquet")))
+
+
 # Building blocks over the stored tables
 def safe_average(spark: SparkSession, root: str) -> DataFrame:
     """Average non-null product rating per listing (0.0 with none), one place."""

@@ -1,208 +1,143 @@
-"""Set-based random marketplace for load tests.
-
-Every value is drawn from a hash of (seed, column, row id), so a table is a
-pure function of its size and the seed: any partition can be recomputed
-alone, the fill needs no driver-side loop, and two runs with one seed are
-equal.  Keys always name existing rows of the right role, dates are in
-order, and product and service details derive from the listings.
-
-Sizes at scale 1 (the standard load test): 100 universities, 500 courses,
-10,000 users (500 admins, 4,000 sellers, 5,500 buyers), 20,000 listings
-(half products, half services), 30,000 offers, 15,000 loans, 25,000
-purchases, 10,000 barters, 5,000 sanctions and 5,000 sanction requests.
+"""A made-up marketplace of any size for load tests.
+
+It is meant to stress what real data stresses: a few listings and buyers take most of the traffic, many are idle,
+buyers come back, and the purchase feed repeats itself.  Every value follows from the seed and the
+row's number, so partitions are filled on their own and a run can be repeated.  Things happen in
+order: an event's time lies between that of what it refers to and now.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.functions.time import DEFAULT_AS_OF, ts_literal
-from marketspark.sources.marketplace import Marketplace
+from marketspark.sources.marketplace import Marketplace, read_marketplace
 from marketspark.sources.schemas import SCHEMAS
 
-#: Rows per table at scale 1.
-BASE_SIZES = {
-    "universities": 100, "courses": 500, "admins": 500, "sellers": 4000, "buyers": 5500,
-    "listings": 20000, "offers": 30000, "loans": 15000, "purchases": 25000, "barters": 10000,
-    "sanctions": 5000, "sanction_requests": 5000,
-}
-
-#: Word lists the generator draws from.
-COUNTRIES = ["Colombia", "México", "Perú", "Chile", "Ecuador"]
-PERMISSION_LEVELS = ["SuperAdmin", "Moderador", "Soporte"]
-SUPPORT_AREAS = ["Pagos", "Cuentas", "Publicaciones", "General"]
-PREFERENCES = ["Libros", "Electrónica", "Tutorías", "Laboratorio"]
-LISTING_STATUSES = ["Activa", "Pausada", "Bloqueada", "Finalizada"]
-CATEGORIES = ["Libros y Textos", "Electrónica", "Laboratorio", "Papelería", "Ropa y Batas",
-              "Muebles", "Instrumentos", "Deportes", "Software", "Arte y Dibujo", "Transporte",
-              "Otros"]
-SCHEDULES = ["Lunes a viernes", "Fines de semana", "Noches", "Flexible"]
-PAYMENT_METHODS = ["Efectivo", "Tarjeta", "Transferencia", "Billetera digital"]
-OFFER_STATUSES = ["Pendiente", "Aceptada", "Rechazada"]
-LOAN_STATUSES = ["Solicitado", "Activo", "Devuelto", "Demorado"]
-BARTER_STATUSES = ["Pendiente", "Aceptado", "Rechazado"]
-SANCTION_STATUSES = ["Vigente", "Pagada", "Expirada"]
-
-
-class _Draw:
-    """Uniform draws hashed from (seed, column name, row id)."""
-
-    def __init__(self, seed: int):
-        self.seed = seed
-
-    def u(self, name: str, id_col: str = "id") -> Column:
-        """A value in [0, 1)."""
-        h = F.xxhash64(F.lit(self.seed), F.lit(name), F.col(id_col))
-        return F.pmod(h, F.lit(1 << 30)) / F.lit(float(1 << 30))
-
-    def int(self, name: str, low: int, high: int, id_col: str = "id") -> Column:
-        """An integer from ``low`` to ``high`` inclusive."""
-        return (F.lit(low) + F.floor(self.u(name, id_col) * (high - low + 1))).cast("long")
-
-    def pick(self, name: str, words: list[str], id_col: str = "id") -> Column:
-        return F.element_at(F.array(*[F.lit(w) for w in words]),
-                            (self.int(name, 0, len(words) - 1, id_col) + 1).cast("int"))
-
-    def money(self, name: str, low: float, high: float, scale: str = "decimal(15,2)") -> Column:
-        return F.round(F.lit(low) + self.u(name) * (high - low), 2).cast(scale)
+#: Rows at scale 1.
+ROWS = {"universities": 100, "courses": 500, "users": 10_000, "listings": 20_000, "offers": 30_000, "loans": 15_000,
+        "purchases": 25_000, "barters": 10_000, "sanctions": 5_000, "sanction_requests": 5_000}
+#: Seconds before now in which the marketplace has been open.
+OPEN_SECONDS = 900 * 86_400
+#: Of twelve users in a row, number 0 is an administrator, the first five sell and all but the last buy.
+CYCLE, SELLERS, BUYERS = 12, 5, 11
+
+
+class _Rows:
+    """Columns of a table whose rows are numbered by ``id`` from 1."""
+
+    def __init__(self, seed: int, now: Column):
+        self.seed, self.now = seed, now
+
+    def share(self, what: str, of: Column | str = "id") -> Column:
+        """A number from 0 up to 1 for ``what`` of the row with that id."""
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), F.lit(what), F.col(of) if isinstance(of, str) else of), 11)
+        return bits / F.lit(float(1 << 53))
+
+    def number(self, what: str, count: int, crowd: int = 1) -> Column:
+        """An id from 1 to ``count``; with a larger ``crowd`` more rows fall on the lowest ids."""
+        return (F.floor(F.pow(self.share(what), F.lit(crowd)) * count) + 1).cast("long")
+
+    def member(self, what: str, users: int, of_cycle: int, crowd: int = 2) -> Column:
+        """A user with the role that the first ``of_cycle`` of every cycle have."""
+        cycles = max(1, users // CYCLE)
+        return (self.number(what, cycles, crowd) - 1) * CYCLE + self.number(what + " place", min(of_cycle, users))
+
+    def word(self, what: str, *words: str) -> Column:
+        return F.array(*map(F.lit, words))[(self.number(what, len(words)) - 1).cast("int")]
+
+    def amount(self, what: str, middle: float) -> Column:
+        """Money around ``middle``: mostly less, now and then much more."""
+        return F.round(F.lit(middle) * F.exp(2 * self.share(what) + 2 * self.share(what + " too") - 2), 2)
+
+    def age(self, what: str, of: Column | str = "id") -> Column:
+        """Seconds before now at which something of the marketplace's own began, two days at least."""
+        return F.lit(172_800) + self.share(what, of) * (OPEN_SECONDS - 172_800)
+
+    def at(self, seconds_ago: Column) -> Column:
+        return self.now - F.make_dt_interval(secs=F.floor(seconds_ago).cast("decimal(18,6)"))
 
 
 def generate_marketplace(spark: SparkSession, scale: float = 1.0, seed: int = 42,
                          as_of: str = DEFAULT_AS_OF) -> Marketplace:
-    """All twelve tables at ``scale`` times the load-test sizes."""
-    n = {k: max(1, int(round(v * scale))) for k, v in BASE_SIZES.items()}
-    r = _Draw(seed)
-    now = ts_literal(as_of)
-
-    def days_ago(name: str, lo: int, hi: int) -> Column:
-        return now - F.make_interval(F.lit(0), F.lit(0), F.lit(0), r.int(name, lo, hi).cast("int"))
-    admins, sellers, buyers = n["admins"], n["sellers"], n["buyers"]
-    n_users = admins + sellers + buyers
-    seller_lo, buyer_lo = admins + 1, admins + sellers + 1
-
-    def ids(count: int) -> DataFrame:
-        return spark.range(1, count + 1)
-
-    universities = ids(n["universities"]).select(
-        F.col("id").alias("university_id"),
-        F.concat(F.lit("Universidad "), F.col("id")).alias("name"),
-        r.pick("country", COUNTRIES).alias("country"),
-        F.concat(F.lit("@uni"), F.col("id"), F.lit(".edu")).alias("email_domain"))
-    courses = ids(n["courses"]).select(
-        F.col("id").alias("course_id"), r.int("course_uni", 1, n["universities"]).alias("university_id"),
-        F.concat(F.lit("Materia "), F.col("id")).alias("course_name"),
-        r.int("credits", 1, 5).cast("int").alias("credits"))
-    role = F.col("id")
-    users = ids(n_users).select(
-        F.col("id").alias("user_id"), r.int("user_uni", 1, n["universities"]).alias("university_id"),
-        F.concat(F.lit("Usuario "), F.col("id")).alias("full_name"),
-        F.concat(F.lit("usuario"), F.col("id"), F.lit("@uni"),
-                 r.int("user_uni", 1, n["universities"]), F.lit(".edu")).alias("email"),
-        F.sha2(F.concat(F.lit("clave"), F.col("id")), 256).alias("password_hash"),
-        days_ago("registered", 0, 729).alias("registered_at"),
-        F.when(role < seller_lo, F.struct(
-            r.pick("level", PERMISSION_LEVELS).alias("permission_level"),
-            days_ago("assigned", 0, 364).alias("assigned_at"),
-            r.pick("area", SUPPORT_AREAS).alias("support_area"))).alias("admin"),
-        F.when((role >= seller_lo) & (role < buyer_lo), F.struct(
-            F.round(r.u("rating") * 10, 1).cast("decimal(3,1)").alias("rating"),
-            r.int("sales", 0, 199).cast("int").alias("completed_sales"))).alias("seller"),
-        F.when(role >= buyer_lo, F.struct(
-            r.pick("preferences", PREFERENCES).alias("search_preferences"))).alias("buyer"))
-    listings = ids(n["listings"]).select(
-        F.col("id").alias("listing_id"), r.int("seller", seller_lo, buyer_lo - 1).alias("seller_id"),
-        r.int("moderator", 1, admins).alias("moderator_id"),
-        F.when(F.col("id") % 2 == 0, "Producto").otherwise("Servicio").alias("item_type"),
-        F.concat(F.lit("Publicación "), F.col("id")).alias("title"),
-        F.concat(F.lit("Descripción de la publicación "), F.col("id")).alias("description"),
-        days_ago("listed", 0, 364).alias("listed_at"),
-        r.pick("listing_status", LISTING_STATUSES).alias("status"))
-    even = ids(n["listings"]).where(F.col("id") % 2 == 0)
-    odd = ids(n["listings"]).where(F.col("id") % 2 == 1)
-    products = even.select(
-        (F.col("id") / 2).cast("long").alias("product_id"), F.col("id").alias("listing_id"),
-        r.money("price", 10, 1000).alias("price"),
-        F.round(r.u("product_rating") * 10, 1).cast("decimal(3,1)").alias("rating"),
-        F.when(r.u("condition") < 0.5, "NUEVO").otherwise("USADO").alias("condition"),
-        r.int("stock", 1, 100).cast("int").alias("stock"),
-        F.array_distinct(F.array(r.pick("cat1", CATEGORIES), r.pick("cat2", CATEGORIES)))
-        .alias("categories"),
-        F.when(r.u("linked") < 0.6, F.array(r.int("course", 1, n["courses"])))
-        .otherwise(F.array().cast("array<bigint>")).alias("course_ids"))
-    services = odd.select(
-        ((F.col("id") + 1) / 2).cast("long").alias("service_id"), F.col("id").alias("listing_id"),
-        F.when(r.u("modality") < 0.5, "Presencial").otherwise("Virtual").alias("modality"),
-        r.money("rate", 15, 165, "decimal(10,2)").alias("hourly_rate"),
-        r.pick("schedule", SCHEDULES).alias("availability"),
-        F.round(r.u("service_rating") * 10, 1).cast("decimal(3,1)").alias("rating"))
-
-    def buyer(name: str) -> Column:
-        return r.int(name, buyer_lo, n_users)
-
-    def listing(name: str) -> Column:
-        return r.int(name, 1, n["listings"])
-    offers = ids(n["offers"]).select(
-        F.col("id").alias("offer_id"), buyer("offer_buyer").alias("buyer_id"),
-        listing("offer_listing").alias("listing_id"), r.money("offer_amount", 5, 505).alias("amount"),
-        days_ago("offered", 0, 299).alias("offered_at"),
-        r.pick("offer_status", OFFER_STATUSES).alias("status"))
-    loans = ids(n["loans"]).select(
-        F.col("id").alias("loan_id"), buyer("loan_buyer").alias("buyer_id"),
-        listing("loan_listing").alias("listing_id"),
-        days_ago("requested", 40, 99).alias("requested_at"),
-        days_ago("started", 20, 38).alias("started_at"),
-        days_ago("due", 10, 18).alias("due_at"),
-        days_ago("returned", 0, 8).alias("returned_at"),
-        r.pick("loan_status", LOAN_STATUSES).alias("status"))
-    purchases = ids(n["purchases"]).select(
-        F.col("id").alias("purchase_id"), buyer("purchase_buyer").alias("buyer_id"),
-        listing("purchase_listing").alias("listing_id"),
-        r.money("purchase_amount", 10, 2010).alias("amount"),
-        days_ago("purchased", 0, 364).alias("purchased_at"),
-        r.pick("method", PAYMENT_METHODS).alias("payment_method"),
-        days_ago("purchased", 0, 364).alias("ingested_at"))
-    half = max(1, n["listings"] // 2)
-    barters = ids(n["barters"]).select(
-        F.col("id").alias("barter_id"), buyer("barter_buyer").alias("initiator_id"),
-        r.int("wanted", 1, half).alias("wanted_listing_id"),
-        r.int("offered", half + 1, max(half + 1, n["listings"])).alias("offered_listing_id"),
-        days_ago("proposed", 0, 364).alias("proposed_at"),
-        r.pick("barter_status", BARTER_STATUSES).alias("status"))
-    with_loan = r.u("has_loan") < 0.5
-    sanctions = ids(n["sanctions"]).select(
-        F.col("id").alias("sanction_id"), buyer("sanction_user").alias("user_id"),
-        F.when(with_loan, r.int("sanction_loan", 1, n["loans"])).alias("loan_id"),
-        r.int("sanction_admin", 1, admins).alias("admin_id"),
-        F.lit("Retraso en la devolución").alias("reason"),
-        r.money("fine", 0, 500, "decimal(10,2)").alias("fine"),
-        days_ago("sanction_start", 60, 89).alias("started_at"),
-        days_ago("sanction_end", 0, 49).alias("ended_at"),
-        r.pick("sanction_status", SANCTION_STATUSES).alias("status"))
-    requests = ids(n["sanction_requests"]).select(
-        F.col("id").alias("request_id"), r.int("request_loan", 1, n["loans"]).alias("loan_id"),
-        r.int("request_admin", 1, admins).alias("admin_id"),
-        F.lit("Retraso en la devolución").alias("reason"),
-        r.money("request_fine", 0, 500, "decimal(10,2)").alias("fine"),
-        days_ago("request_at", 0, 30).alias("requested_at"))
-    frames = dict(universities=universities, courses=courses, users=users, listings=listings,
-                  products=products, services=services, purchases=purchases, offers=offers,
-                  loans=loans, barters=barters, sanctions=sanctions, sanction_requests=requests)
-    typed = {k: v.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[k].fields])
-             for k, v in frames.items()}
-    return Marketplace(**typed)
+    """All tables at ``scale`` times :data:`ROWS`; one purchase in fifty is delivered twice."""
+    n = {table: max(2, round(count * scale)) for table, count in ROWS.items()}
+    n["users"] = max(CYCLE, n["users"])
+    r = _Rows(seed, ts_literal(as_of))
+    listed = lambda listing: r.age("listed", listing)
+    after = lambda what, age: age * r.share(what) * 0.999
+    place = (F.col("id") - 1) % CYCLE
+    product = lambda listing: r.share("kind", listing) < 0.7
+    item, buyer = r.number("item", n["listings"], 4), r.member("buyer", n["users"], BUYERS)
+    admin = (r.number("admin", max(1, n["users"] // CYCLE)) - 1) * CYCLE + 1
+    asked = listed(item) * (0.5 + 0.4 * r.share("asked"))
+    lent = {"requested_at": r.at(asked), "started_at": r.at(asked * 0.9), "due_at": r.at(asked * 0.6)}
+    columns = {
+        "universities": {"university_id": F.col("id"), "name": F.format_string("Campus %d", "id"),
+                         "country": r.word("country", "España", "Uruguay", "Bolivia"),
+                         "email_domain": F.format_string("@campus%d.edu", "id")},
+        "courses": {"course_id": F.col("id"), "university_id": r.number("campus", n["universities"], 2),
+                    "course_name": F.format_string("Curso %d", "id"), "credits": r.number("credits", 6)},
+        "users": {"user_id": F.col("id"), "university_id": r.number("campus", n["universities"], 2),
+                  "full_name": F.format_string("Persona %d", "id"), "email": F.format_string("persona%d@campus.edu", "id"),
+                  "password_hash": F.sha2(F.format_string("%d-%d", F.lit(seed), "id"), 256),
+                  "registered_at": r.at(F.lit(OPEN_SECONDS) + r.age("joined")),
+                  "admin": F.when(place == 0, F.struct(
+                      F.lit("Moderador").alias("permission_level"), r.at(F.lit(OPEN_SECONDS)).alias("assigned_at"),
+                      r.word("support", "Ventas", "Préstamos").alias("support_area"))),
+                  "seller": F.when(place < SELLERS, F.struct(
+                      F.round(10 * F.sqrt(r.share("rating")), 1).alias("rating"), r.number("sales", 300, 5).alias("completed_sales"))),
+                  "buyer": F.when(place < BUYERS, F.struct(r.word("search", "apuntes", "bicicletas", "clases").alias("search_preferences")))},
+        "listings": {"listing_id": F.col("id"), "seller_id": r.member("seller", n["users"], SELLERS, 3), "moderator_id": admin,
+                     "item_type": F.when(product(F.col("id")), "Producto").otherwise("Servicio"),
+                     "title": F.format_string("Anuncio %d", "id"), "description": F.lit("Artículo de prueba"),
+                     "listed_at": r.at(listed(F.col("id"))), "status": r.word("status", "Activa", "Activa", "Activa", "Pausada", "Finalizada")},
+        "products": {"product_id": F.col("id"), "listing_id": F.col("id"), "price": r.amount("price", 80), "rating": F.round(10 * r.share("liked"), 1),
+                     "condition": r.word("condition", "NUEVO", "USADO", "USADO"), "stock": r.number("stock", 40, 3),
+                     "categories": F.array(r.word("category", "Apuntes", "Bicicletas", "Calculadoras", "Instrumental", "Vivienda")),
+                     "course_ids": F.array(r.number("course", n["courses"], 2))},
+        "services": {"service_id": F.col("id"), "listing_id": F.col("id"), "modality": r.word("modality", "Virtual", "Presencial"),
+                     "hourly_rate": r.number("rate", 20) * 5, "availability": r.word("hours", "Mañanas", "Tardes"),
+                     "rating": F.round(10 * r.share("liked"), 1)},
+        "purchases": {"purchase_id": F.col("id"), "buyer_id": buyer, "listing_id": item, "amount": r.amount("paid", 80),
+                      "purchased_at": r.at(after("bought", listed(item))), "payment_method": r.word("method", "Tarjeta", "Tarjeta", "Efectivo", "Transferencia"),
+                      "ingested_at": r.at(after("bought", listed(item)) * 0.99)},
+        "offers": {"offer_id": F.col("id"), "buyer_id": buyer, "listing_id": item, "amount": r.amount("bid", 60),
+                   "offered_at": r.at(after("bid at", listed(item))), "status": r.word("answer", "Pendiente", "Aceptada", "Rechazada", "Rechazada")},
+        "loans": {"loan_id": F.col("id"), "buyer_id": buyer, "listing_id": item, **lent, "returned_at": r.at(asked * 0.8 * r.share("back")),
+                  "status": F.lit("Devuelto")},
+        "barters": {"barter_id": F.col("id"), "initiator_id": buyer, "wanted_listing_id": item,
+                    "offered_listing_id": item % n["listings"] + 1, "proposed_at": r.at(172_000 * r.share("proposed")),
+                    "status": r.word("reply", "Pendiente", "Aceptado", "Rechazado")},
+        "sanctions": {"sanction_id": F.col("id"), "user_id": buyer, "loan_id": F.lit(None), "admin_id": admin, "reason": F.lit("Entrega tardía"),
+                      "fine": r.number("fine", 30) * 2, "started_at": r.at(r.age("fined")), "ended_at": r.at(r.age("fined") / 2), "status": F.lit("Pagada")},
+        "sanction_requests": {"request_id": F.col("id"), "loan_id": r.number("loan", n["loans"]), "admin_id": admin,
+                              "reason": F.lit("Entrega tardía"), "fine": r.number("fine", 30) * 2, "requested_at": r.at(86_400 * r.share("filed"))},
+    }
+    frames = {}
+    for table, values in columns.items():
+        rows = spark.range(1, n.get(table, n["listings"]) + 1)
+        if table in ("products", "services"):
+            rows = rows.where(product(F.col("id")) == (table == "products"))
+        frame = rows.select(*(values[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields))
+        frames[table] = frame.unionByName(frame.where("purchase_id % 50 = 0")) if table == "purchases" else frame
+    return Marketplace(**frames)
+
+
+def store_marketplace(m: Marketplace, folder: str) -> Marketplace:
+    """Write every table once below the new ``folder`` and read the stored copy."""
+    for name, table in m.tables().items():
+        table.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return read_marketplace(m.users.sparkSession, folder)
 
 
 def generated_quality(spark: SparkSession, m: Marketplace) -> DataFrame:
-    """Rows per generated table with the number of rule violations found in it."""
+    """Rows of every table and how many violations the integrity checks find in it."""
     from marketspark.operators.quality import data_quality_report
 
-    report = data_quality_report(m).groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("violations"))
-    rows = None
-    for name, df in m.tables().items():
-        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"),
-                                                              "rows")
-        rows = part if rows is None else rows.unionByName(part)
-    return rows.join(report, "table_name", "left").select(
-        "table_name", "rows", F.coalesce("violations", F.lit(0)).alias("violations"))
+    found = data_quality_report(m).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
+    sizes = [(name, table.count()) for name, table in m.tables().items()]
+    return spark.createDataFrame(sizes, "table_name string, rows long").join(found, "table_name", "left").fillna({"violations": 0})

@@ -17,7 +17,8 @@ from marketspark.functions.time import DEFAULT_AS_OF, ts_literal
 from marketspark.sources.marketplace import Marketplace, distinct_purchases, table_path
 from marketspark.sources.schemas import SCHEMAS
 
-#: Declared defaults of omitted columns: "now" stands for the load time.
+#: Declared defaults of omitted columns: "now" stands for the load time,
+#: "arrival" for the row's ingested_at where it has one.
 DEFAULTS = {
     ("users", "registered_at"): "now",
     ("listings", "listed_at"): "now",
@@ -26,7 +27,7 @@ DEFAULTS = {
     ("offers", "status"): "Pendiente",
     ("loans", "requested_at"): "now",
     ("loans", "status"): "Solicitado",
-    ("purchases", "purchased_at"): "now",
+    ("purchases", "purchased_at"): "arrival",
     ("purchases", "ingested_at"): "now",
     ("barters", "proposed_at"): "now",
     ("barters", "status"): "Pendiente",
@@ -41,8 +42,10 @@ STRUCT_DEFAULTS = {
 }
 
 
-def _default(value, dtype: T.DataType, as_of: str) -> Column:
-    if value == "now":
+def _default(value, dtype: T.DataType, as_of: str, present: set[str] = frozenset()) -> Column:
+    if value == "arrival" and "ingested_at" in present:
+        return F.coalesce(F.col("ingested_at").cast(dtype), ts_literal(as_of))
+    if value in ("now", "arrival"):
         return ts_literal(as_of)
     if value is None:
         return F.lit(None).cast(dtype)
@@ -70,7 +73,7 @@ def load_with_defaults(df: DataFrame, table: str, as_of: str = DEFAULT_AS_OF) ->
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             dv = DEFAULTS.get((table, field.name))
-            cols.append(_default(dv, field.dataType, as_of).alias(field.name))
+            cols.append(_default(dv, field.dataType, as_of, present).alias(field.name))
     out = df.select(*cols)
     if table == "purchases":
         out = distinct_purchases(out)

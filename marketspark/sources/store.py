@@ -24,9 +24,10 @@ def write_clustered(df: DataFrame, name: str, path: str, bucket_by: str, sort_by
 
     Bucketing lets later joins and aggregations on ``bucket_by`` skip the
     shuffle; sorting inside buckets gives tight Parquet min/max statistics for
-    filters on the sort columns.
+    filters on the sort columns.  Rows are gathered by bucket first, so that a bucket is one file,
+    or a few where one key fills it; an earlier table of that name is replaced.
     """
-    (df.write.mode("overwrite").format("parquet").bucketBy(buckets, bucket_by)
+    (df.hint("rebalance", F.col(bucket_by)).write.mode("overwrite").format("parquet").bucketBy(buckets, bucket_by)
      .sortBy(*sort_by).option("path", path).saveAsTable(name))
     return df.sparkSession.table(name)
 

@@ -36,35 +36,24 @@ PURCHASE_COLUMNS = ("purchase_id", "buyer_id", "listing_id", "amount", "purchase
                     "payment_method")
 
 
-def distinct_purchase_stream(purchases: DataFrame,
-                             redelivery_window: str | None = None) -> DataFrame:
+def distinct_purchase_stream(purchases: DataFrame) -> DataFrame:
     """Arriving purchases once per purchase_id, time defaulted to arrival.
 
-    Without ``redelivery_window`` every id seen stays in the deduplication
-    state, which is exact whatever the delay of a copy.  When the feed
-    guarantees that copies arrive within a delay (for example "7 days"), ids
-    are kept only that long after their arrival time, which bounds the state.
+    Every id seen stays in the deduplication state, which is exact whatever the delay of a copy.
     """
-    if redelivery_window is None:
-        distinct = purchases.dropDuplicates(["purchase_id"])
-    else:
-        arrival = F.col("ingested_at").cast("timestamp")
-        distinct = (purchases.withColumn("__arrival", arrival)
-                    .withWatermark("__arrival", redelivery_window)
-                    .dropDuplicatesWithinWatermark(["purchase_id"]).drop("__arrival"))
+    distinct = purchases.dropDuplicates(["purchase_id"])
     return distinct.withColumn("purchased_at", effective_purchase_time())
 
 
 def start_validate_purchases(m: Marketplace, purchases: DataFrame, sink: str, checkpoint: str,
-                             trigger: dict | None = None,
-                             redelivery_window: str | None = None) -> StreamingQuery:
+                             trigger: dict | None = None) -> StreamingQuery:
     """Validate arriving purchases; accepted to ``sink/accepted``, rejected to ``sink/rejected``.
 
     Redelivered ids are removed by the stream's deduplication state; each
     micro-batch is then judged as a batch (distinct buyer-listing pairs joined
     back), so adaptive execution can split a hot listing inside a batch.
     """
-    fresh = distinct_purchase_stream(purchases, redelivery_window).select(*PURCHASE_COLUMNS)
+    fresh = distinct_purchase_stream(purchases).select(*PURCHASE_COLUMNS)
 
     def route(rows: DataFrame, batch_id: int) -> None:
         batch = validate_purchases(m, rows).select(*PURCHASE_COLUMNS, "reject_reason").persist()

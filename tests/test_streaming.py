@@ -114,16 +114,3 @@ def test_sanction_stream_equals_batch_after_restart(spark, odd, scratch):
     new = sanctions.new_sanctions(m)
     assert ids.select("sanction_id", "request_id").exceptAll(
         new.select("sanction_id", "request_id")).count() == 0
-
-
-def test_bounded_redelivery_window_gives_the_same_result(spark, odd, scratch):
-    # A window longer than the whole arrival span keeps every copy within reach.
-    m = read_marketplace(spark, odd)
-    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
-    _two_runs(spark, lambda s: sj.start_validate_purchases(m, s, sink, ckpt,
-                                                           redelivery_window="3650 days"),
-              scratch, "purchases", table_path(odd, "purchases"), "ingested_at")
-    got = sj.read_validated(spark, sink)
-    want = validation.ingest_purchases(m)
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0
