@@ -77,14 +77,17 @@ class ToxicWords:
         n = len(tags) // CHAIN * CHAIN
         known, tags = known[:n].reshape(-1, CHAIN, known.shape[1]), tags[:n].reshape(-1, CHAIN)
         draw, some = np.random.default_rng(1).permutation(len(tags)), (known < len(keys)).any(axis=(1, 2))
-        taken = np.concatenate([draw[some[draw]][:CHAINS], draw[~some[draw]][:CHAINS]])
-        known, tags = known[taken], tags[taken]
+        # Chains without known words are all alike, so one stands for them.
+        plain = draw[~some[draw]][:CHAINS]
+        taken = np.concatenate([draw[some[draw]][:CHAINS], plain[:1]])
+        known, tags, times = known[taken], tags[taken], np.ones((len(taken), 1))
+        times[len(taken) - len(plain[:1]):] = len(plain)
+        seen = np.array([[(times * ((tags[:, :-1] == a) & (tags[:, 1:] == b))).sum() for b in (0, 1)] for a in (0, 1)])
         weights, pairs, bias = np.zeros(len(keys) + 1), np.zeros((2, 2)), 0.0
         moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (weights, pairs, np.zeros(()))]
         for step in range(1, steps + 1 if len(tags) else 1):
-            marginal, both = _marginals(weights[known].sum(axis=2) + bias, pairs)
-            miss = tags - marginal
-            seen = np.array([[((tags[:, :-1] == a) & (tags[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)])
+            marginal, both = _marginals(weights[known].sum(axis=2) + bias, pairs, times)
+            miss = times * (tags - marginal)
             slopes = (np.bincount(known.ravel(), weights=np.repeat(miss.ravel(), known.shape[2]),
                                   minlength=len(keys) + 1) - 0.1 * weights, seen - both - 0.1 * pairs, miss.sum() - 0.1 * bias)
             moved = []
@@ -133,24 +136,23 @@ class ToxicWords:
             yield float(marginals.max()), offsets[hits[a:b][marginals >= 0.5]].tolist()
 
 
-def _marginals(strength: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of the toxic tag at each place of equally long chains, and expected pairs of tags in all."""
-    tag = np.exp(np.stack([np.zeros_like(strength), np.clip(strength, -50, 50)], axis=2))
-    move, length = np.exp(pairs), strength.shape[1]
-    forward, backward = np.empty_like(tag), np.ones_like(tag)
-    forward[:, 0] = tag[:, 0] / tag[:, 0].sum(axis=1, keepdims=True)
-    for t in range(1, length):
-        forward[:, t] = forward[:, t - 1] @ move * tag[:, t]
-        forward[:, t] /= forward[:, t].sum(axis=1, keepdims=True)
-    both = np.zeros((2, 2))
-    for t in range(length - 2, -1, -1):
-        after = tag[:, t + 1] * backward[:, t + 1]
-        joint = forward[:, t, :, None] * move * after[:, None, :]
-        both += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-        backward[:, t] = after @ move.T
-        backward[:, t] /= backward[:, t].sum(axis=1, keepdims=True)
-    shares = forward * backward
-    return shares[:, :, 1] / shares.sum(axis=2), both
+def _marginals(strength: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of the toxic tag at each place of equally long chains, and expected pairs of tags in all.
+
+    The recursions carry the odds of the toxic tag.  ``times`` says how many chains each one stands for.
+    """
+    tag, move = np.exp(np.clip(strength, -50, 50)).T, np.exp(pairs)
+    before, after = tag.copy(), np.ones_like(tag)
+    for t in range(1, len(tag)):
+        before[t] *= (move[0, 1] + move[1, 1] * before[t - 1]) / (move[0, 0] + move[1, 0] * before[t - 1])
+    for t in range(len(tag) - 2, -1, -1):
+        following = tag[t + 1] * after[t + 1]
+        after[t] = (move[1, 0] + move[1, 1] * following) / (move[0, 0] + move[0, 1] * following)
+    here, following = before[:-1], (tag * after)[1:]
+    joint = np.array([np.full_like(here, move[0, 0]), move[0, 1] * following, move[1, 0] * here, move[1, 1] * here * following])
+    both = (joint / joint.sum(axis=0) * times.T).sum(axis=(1, 2)).reshape(2, 2)
+    odds = before * after
+    return (odds / (1 + odds)).T, both
 
 
 def held_out(doc_id: str = "doc_id"):
