@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketspark.functions.text import same_word
 from marketspark.functions.time import DEFAULT_AS_OF, ts_literal
 from marketspark.sources.marketplace import Marketplace
 
@@ -81,6 +82,41 @@ def build_audit_log(m: Marketplace, actor: str = "etl",
             .unionByName(audit_loans(m.loans, actor, recorded_at)))
 
 
+def reconcile_audit_log(m: Marketplace, audit_log: DataFrame) -> DataFrame:
+    """Purchases, barters and loans without exactly one event, and events of unknown ones.
+
+    Events whose own key is null are left out, as their source was deleted.
+    """
+    parts = []
+    for event_type, key, sources in ((PURCHASE_EVENT, "purchase_id", m.purchases), (BARTER_EVENT, "barter_id", m.barters),
+                                     (LOAN_EVENT, "loan_id", m.loans)):
+        events = audit_log.where(F.col(key).isNotNull() & same_word("event_type", event_type)).groupBy(
+            F.col(key).alias("source_id")).agg(F.count(F.lit(1)).alias("events"))
+        known = sources.select(F.col(key).alias("source_id")).distinct().withColumn("known", F.lit(True))
+        problem = (F.when(F.col("known").isNull(), "unknown_source").when(F.col("events").isNull(), "missing")
+                   .when(F.col("events") > 1, "repeated"))
+        parts.append(known.join(events, "source_id", "full").select(
+            F.lit(event_type).alias("event_type"), "source_id", problem.alias("problem"),
+            F.coalesce("events", F.lit(0)).cast("long").alias("event_count")).where("problem is not null"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+RECONCILE_AUDIT_LOG_SQL = """
+WITH s AS (SELECT DISTINCT 'NUEVA_COMPRA' AS event_type, purchase_id AS id FROM purchases
+           UNION SELECT 'NUEVO_TRUEQUE', barter_id FROM barters
+           UNION SELECT 'NUEVO_PRESTAMO', loan_id FROM loans),
+k AS (SELECT upper(strip_accents(event_type)) AS event_type, purchase_id, barter_id, loan_id FROM audit_log),
+e AS (SELECT event_type, CASE event_type WHEN 'NUEVA_COMPRA' THEN purchase_id WHEN 'NUEVO_TRUEQUE' THEN barter_id
+                         WHEN 'NUEVO_PRESTAMO' THEN loan_id END AS id, count(*) AS n FROM k GROUP BY 1, 2)
+SELECT s.event_type, s.id AS source_id, CASE WHEN e.n IS NULL THEN 'missing' ELSE 'repeated' END AS problem,
+       coalesce(e.n, 0) AS event_count
+FROM s LEFT JOIN e ON e.event_type = s.event_type AND e.id = s.id WHERE e.n IS NULL OR e.n > 1
+UNION ALL
+SELECT event_type, id, 'unknown_source', n FROM e
+WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM s WHERE s.event_type = e.event_type AND s.id = e.id)
+"""
+
+
 # Plain SQL statement of the same events, over views named like the tables;
 # the test suite runs it in DuckDB to check the operator above.
 BUILD_AUDIT_LOG_SQL = """

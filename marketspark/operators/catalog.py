@@ -62,7 +62,7 @@ def course_moderators(m: Marketplace) -> DataFrame:
     # The link paths stay the left (split-able) side; courses without any
     # link are added separately with nulls.
     linked = moderated.join(courses, "course_id").select("course_name", "admin_id", "support_area")
-    unlinked = courses.join(moderated.select("course_id"), "course_id", "left_anti").select(
+    unlinked = courses.join(links.select("course_id"), "course_id", "left_anti").select(
         "course_name", F.lit(None).cast("long").alias("admin_id"),
         F.lit(None).cast("string").alias("support_area"))
     return linked.unionByName(unlinked)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketspark.plans.storage import cut_lineage
 from marketspark.sources.marketplace import Marketplace
 
 #: (child table, child column) pairs whose rows forbid deleting the user they name.
@@ -39,15 +40,15 @@ def delete_blockers(m: Marketplace, request: DataFrame | None = None) -> DataFra
     """Rows that forbid each requested deletion, counted per child table and column."""
     d = request if request is not None else delete_request(m)
     tables = m.tables()
-    tables["purchases"] = m.purchases.select("purchase_id", "buyer_id").distinct()
     parts = []
     for table, col in RESTRICT_EDGES:
-        # Count per user first: a user holding many rows is reduced map-side.
-        counts = (tables[table].where(F.col(col).isNotNull())
-                  .groupBy(F.col(col).alias("user_id")).agg(F.count(F.lit(1)).alias("n"))
-                  .join(d, "user_id", "left_semi"))
-        parts.append(counts.select("user_id", F.lit(table).alias("child_table"),
-                                   F.lit(col).alias("child_column"), "n"))
+        # Only rows of requested users are counted; of the others nothing is shuffled for the count.
+        named = tables[table].select(F.col(tables[table].columns[0]).alias("row_key"), F.col(col).alias("user_id")).join(
+            d, "user_id", "left_semi")
+        if table == "purchases":
+            named = named.distinct()
+        parts.append(named.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).select(
+            "user_id", F.lit(table).alias("child_table"), F.lit(col).alias("child_column"), "n"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -61,25 +62,22 @@ def deleted_users(m: Marketplace, request: DataFrame | None = None) -> DataFrame
     return d.join(blocked, "user_id", "left_anti")
 
 
-def delete_cascade(m: Marketplace, request: DataFrame | None = None) -> DataFrame:
-    """The users table after deleting unblocked users; their roles go with them."""
-    return m.users.join(deleted_users(m, request), "user_id", "left_anti")
-
-
-def delete_set_null(m: Marketplace, request: DataFrame | None = None) -> DataFrame:
-    """The listings table after the deletion: a deleted moderator becomes null."""
-    gone = deleted_users(m, request).select(F.col("user_id").alias("__gone"))
-    j = m.listings.join(gone, F.col("moderator_id") == F.col("__gone"), "left")
-    moderator = F.when(F.col("__gone").isNotNull(), F.lit(None).cast("long")).otherwise(
-        F.col("moderator_id"))
+def _clear_moderators(listings: DataFrame, gone: DataFrame) -> DataFrame:
+    gone = gone.select(F.col("user_id").alias("__gone"))
+    j = listings.join(gone, F.col("moderator_id") == F.col("__gone"), "left")
+    moderator = F.when(F.col("__gone").isNull(), F.col("moderator_id"))
     return j.select(*[moderator.alias("moderator_id") if c == "moderator_id" else F.col(c)
-                      for c in m.listings.columns])
+                      for c in listings.columns])
 
 
 def apply_user_deletion(m: Marketplace, request: DataFrame | None = None) -> Marketplace:
-    """A new bundle with unblocked users deleted and their moderation cleared."""
-    d = request if request is not None else delete_request(m)
-    return m.with_tables(users=delete_cascade(m, d), listings=delete_set_null(m, d))
+    """A new bundle with unblocked users deleted and their moderation cleared.
+
+    A deleted user's roles go with them.  Users and listings belong together: publish both as one
+    version, or a listing names a moderator who is gone.
+    """
+    gone = cut_lineage(deleted_users(m, request), "deleted-users")
+    return m.with_tables(users=m.users.join(gone, "user_id", "left_anti"), listings=_clear_moderators(m.listings, gone))
 
 
 # Plain SQL statements of the same results, over views named like the tables;

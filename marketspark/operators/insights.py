@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.text import same_word
+from marketspark.functions.time import effective_purchase_time
 from marketspark.sources.marketplace import Marketplace
 
 
@@ -140,6 +141,35 @@ def repeat_buyer_share(m: Marketplace) -> DataFrame:
     ).withColumn("repeat_share", F.col("repeat_buyers") / F.nullif("buyers", F.lit(0)))
 
 
+def buyer_retention(m: Marketplace) -> DataFrame:
+    """How many of the buyers who first bought in a month buy again in each later month.
+
+    A buyer's months are gathered in one row, which the time span bounds, so purchases are shuffled once.
+    Months in which nobody of a cohort bought have no row.
+    """
+    month = F.to_date(F.trunc(effective_purchase_time(), "month"))
+    buyers = m.purchases.groupBy("buyer_id").agg(F.min(month).alias("cohort_month"), F.collect_set(month).alias("months"))
+    active = buyers.select("cohort_month", F.explode("months").alias("month")).groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("active_buyers"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    size = F.first("active_buyers").over(Window.partitionBy("cohort_month").orderBy("month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month", since.alias("months_since"), "cohort_size", "active_buyers",
+        (F.col("active_buyers") / F.col("cohort_size")).alias("retention"))
+
+
+BUYER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT buyer_id, CAST(date_trunc('month', coalesce(purchased_at, ingested_at)) AS DATE) AS month
+           FROM purchases),
+f AS (SELECT buyer_id, min(month) AS cohort_month FROM a GROUP BY buyer_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY cohort_month)
+SELECT s.cohort_month, date_diff('month', s.cohort_month, a.month) AS months_since, s.cohort_size,
+       count(*) AS active_buyers, count(*) / s.cohort_size AS retention
+FROM a JOIN f ON f.buyer_id = a.buyer_id JOIN s ON s.cohort_month = f.cohort_month
+GROUP BY s.cohort_month, a.month, s.cohort_size
+"""
+
+
 def admin_workload(m: Marketplace, audit_log: DataFrame) -> DataFrame:
     """What each administrator did per month, from the audit log and the sanctions imposed."""
     kinds = {"user_blocks": "BLOQUEO_USUARIO", "dispute_approvals": "APROBACION_DISPUTA",

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.text import fold, one_of
+from marketspark.functions.time import effective_purchase_time
 from marketspark.sources.marketplace import Marketplace
 
 #: Tables the integrity rules cover (sanction requests are not stored rows).
@@ -48,10 +49,14 @@ UNLIMITED_TEXT = {("listings", "description")}
 
 
 def checked_tables(m: Marketplace) -> dict[str, DataFrame]:
-    """The checked tables, purchases reduced to one row per purchase_id."""
+    """The checked tables, purchases with their time defaulted.
+
+    Redelivered purchases are still in: the checks drop repeated violations, which are few,
+    instead of shuffling all purchases.
+    """
     t = m.tables()
     out = {name: t[name] for name in CHECKED_TABLES}
-    out["purchases"] = m.stored_purchases()
+    out["purchases"] = m.purchases.withColumn("purchased_at", effective_purchase_time())
     return out
 
 
@@ -103,7 +108,7 @@ def check_required(m: Marketplace) -> DataFrame:
                 limit = MAX_LENGTH.get((table, name), 50)
                 checks.append((name, "length", F.length(col) > F.lit(limit)))
         parts.append(_violations(df, table, checks))
-    return _union(parts)
+    return _union(parts).distinct()
 
 
 #: Allowed words of the enumerated columns (compared ignoring case and accents).
@@ -168,7 +173,7 @@ def _rule_checks(table: str) -> list[tuple[str, str, Column]]:
 def check_rules(m: Marketplace) -> DataFrame:
     """Rows breaking the 27 declared CHECK rules; a null value passes."""
     return _union([_violations(df, table, _rule_checks(table))
-                   for table, df in checked_tables(m).items()])
+                   for table, df in checked_tables(m).items()]).distinct()
 
 
 #: Text columns that must be unique ignoring case and accents.
@@ -179,13 +184,17 @@ def check_unique(m: Marketplace) -> DataFrame:
     """Rows sharing a primary key, or a unique text value ignoring case and accents.
 
     A repeated first-column value gives one row; a shared text value gives one
-    row per row involved, with the value in lower case.
+    row per row involved, with the value in lower case without accents.  Identical
+    repeats of a purchase are redeliveries, so a purchase_id is shared only by rows that differ.
     """
     parts = []
     for table, df in checked_tables(m).items():
         key = df.columns[0]
-        dup = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") > 1))
+        shared_key = F.count(F.lit(1)) > 1
+        if table == "purchases":
+            row = F.xxhash64(*df.columns, *(F.col(c).isNull() for c in df.columns))
+            shared_key = F.min(row) != F.max(row)
+        dup = df.where(F.col(key).isNotNull()).groupBy(key).agg(shared_key.alias("shared")).where("shared")
         parts.append(dup.select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
                                 F.col(key).cast("long").alias("row_key"),
                                 F.col(key).cast("string").alias("key_value")))
@@ -194,13 +203,12 @@ def check_unique(m: Marketplace) -> DataFrame:
         df = tables[table]
         key = df.columns[0]
         rows = df.where(F.col(col).isNotNull()).select(
-            F.col(key).cast("long").alias("row_key"), F.col(col).alias("v"),
-            fold(col).alias("folded"))
+            F.col(key).cast("long").alias("row_key"), fold(col).alias("folded"))
         shared = (rows.groupBy("folded").agg(F.count(F.lit(1)).alias("n"))
                   .where(F.col("n") > 1).select("folded"))
         parts.append(rows.join(shared, "folded", "left_semi").select(
             F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "row_key",
-            F.lower("v").alias("key_value")))
+            F.col("folded").alias("key_value")))
     return _union(parts)
 
 
@@ -274,12 +282,10 @@ def check_references(m: Marketplace) -> DataFrame:
         if ref.is_list:
             child = child.select(key, F.explode(ref.column).alias(ref.column))
         found = orphans(child, key, ref.column, parent_keys[(ref.parent, ref.parent_role)])
-        if ref.is_list:
-            found = found.distinct()
         parts.append(found.select(F.lit(ref.table).alias("table_name"),
                                   F.lit(ref.column).alias("column_name"),
                                   "row_key", "missing_value"))
-    return _union(parts)
+    return _union(parts).distinct()
 
 
 def data_quality_report(m: Marketplace) -> DataFrame:
@@ -329,7 +335,7 @@ def _len(table: str, limits: dict[str, int], src: str | None = None) -> list[str
             for c, n in limits.items()]
 
 
-CHECK_REQUIRED_SQL = "\nUNION ALL\n".join(
+CHECK_REQUIRED_SQL = "\nUNION\n".join(
     _req("universities", ["university_id", "name", "country", "email_domain"])
     + _len("universities", {"name": 50, "country": 50, "email_domain": 50})
     + _req("courses", ["course_id", "university_id", "course_name", "credits"])
@@ -372,7 +378,7 @@ def _bad(table: str, key: str, col: str, rule: str, cond: str, src: str | None =
     return f"SELECT '{table}', '{col}', '{rule}', {key} FROM {src or table} t WHERE {cond}"
 
 
-CHECK_RULES_SQL = "\nUNION ALL\n".join([
+CHECK_RULES_SQL = "\nUNION\n".join([
     _enum("users", "user_id", "admin.permission_level", ["SuperAdmin", "Moderador", "Soporte"]),
     _enum("listings", "listing_id", "item_type", ["Producto", "Servicio"]),
     _enum("listings", "listing_id", "status", ["Activa", "Pausada", "Bloqueada", "Finalizada"]),
@@ -415,7 +421,7 @@ CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
                        ("purchases", "purchase_id", _PURCHASES), ("offers", "offer_id", "offers"),
                        ("loans", "loan_id", "loans"), ("barters", "barter_id", "barters"),
                        ("sanctions", "sanction_id", "sanctions")]]
-    + [f"SELECT '{t}', '{c}', {k}, lower({c}) FROM {t} x WHERE (SELECT count(*) FROM {t} y "
+    + [f"SELECT '{t}', '{c}', {k}, strip_accents(lower({c})) FROM {t} x WHERE (SELECT count(*) FROM {t} y "
        f"WHERE strip_accents(lower(y.{c})) = strip_accents(lower(x.{c}))) > 1"
        for t, k, c in [("universities", "university_id", "email_domain"),
                        ("users", "user_id", "email")]]

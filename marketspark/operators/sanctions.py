@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.time import DEFAULT_AS_OF
 from marketspark.operators.rankings import active_overdue
-from marketspark.plans.ordered import hour_bucket, sequence_numbers
+from marketspark.plans.ordered import sequence_numbers
 from marketspark.sources.marketplace import Marketplace
 
 #: Reasons a sanction request is refused, in the order they are checked.
@@ -58,8 +58,7 @@ def new_sanctions(m: Marketplace, decisions: DataFrame | None = None) -> DataFra
     accepted = d.where(F.col("reject_reason").isNull())
     top = m.sanctions.agg(F.coalesce(F.max("sanction_id"), F.lit(0)).alias("m")).scalar()
     numbered = sequence_numbers(accepted, ["requested_at", "request_id"],
-                                hour_bucket("requested_at"), start=top + F.lit(1),
-                                out="sanction_id")
+                                start=top + F.lit(1), out="sanction_id")
     return numbered.select(
         "sanction_id", "request_id", "user_id", "loan_id", "admin_id", "reason", "fine",
         F.col("requested_at").alias("started_at"),

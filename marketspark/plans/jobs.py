@@ -241,21 +241,22 @@ def delete_blockers(spark: SparkSession, root: str) -> DataFrame:
     return deletes.delete_blockers(_m(spark, root))
 
 
+def _user_deletion_run(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Publish users without the deleted ones and listings without their moderation as one version."""
+    after = deletes.apply_user_deletion(_m(spark, root))
+    folder = run_folder(spark, "delete_users")
+    version = store.publish_version(spark, folder, {"users": after.users, "listings": after.listings})
+    return store.read_version(spark, folder, table, version)
+
+
 def delete_cascade(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the users table without the deleted users; return user_id, university_id."""
-    m = _m(spark, root)
-    folder = run_folder(spark, "delete_cascade")
-    version = store.publish_version(spark, folder, {"users": deletes.delete_cascade(m)})
-    return store.read_version(spark, folder, "users", version).select("user_id", "university_id")
+    """Delete users; return user_id and university_id of those who are left."""
+    return _user_deletion_run(spark, root, "users").select("user_id", "university_id")
 
 
 def delete_set_null(spark: SparkSession, root: str) -> DataFrame:
-    """Publish listings with deleted moderators cleared; return listing_id, moderator_id."""
-    m = _m(spark, root)
-    folder = run_folder(spark, "delete_set_null")
-    version = store.publish_version(spark, folder, {"listings": deletes.delete_set_null(m)})
-    return store.read_version(spark, folder, "listings", version).select(
-        "listing_id", "moderator_id")
+    """Delete users; return listing_id and moderator_id of all listings, deleted moderators cleared."""
+    return _user_deletion_run(spark, root, "listings").select("listing_id", "moderator_id")
 
 
 # Profiles and approximate aggregates
@@ -349,6 +350,14 @@ def repeat_buyer_share(spark: SparkSession, root: str) -> DataFrame:
     return insights.repeat_buyer_share(_m(spark, root))
 
 
+def buyer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return insights.buyer_retention(_m(spark, root))
+
+
+def reconcile_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    return audit.reconcile_audit_log(_m(spark, root), spark.read.parquet(os.path.join(root, "audit_log.parquet")))
+
+
 def admin_workload(spark: SparkSession, root: str) -> DataFrame:
     return insights.admin_workload(_m(spark, root), spark.read.parquet(os.path.join(root, "audit_log.parquet")))
 

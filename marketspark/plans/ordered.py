@@ -1,15 +1,12 @@
 """Ordered computations that scale: running totals, ranks and sequence numbers.
 
 A window with no partition key, or with a hot key, moves all of its rows into
-one task.  The helpers here split the order into buckets instead:
-
-* ``running_total`` sums each bucket first (a small table), turns those sums
-  into per-bucket offsets with a window over the bucket table, joins the offset
-  back and finishes with a window partitioned by (keys, bucket).  A hot key is
-  spread over its buckets; the bucket table grows with the number of distinct
-  buckets, not with the rows.  Tied rows are summed before any window, and
-  rows of one moment are split by id ranges, so no window partition holds an
-  unbounded share of the rows.
+one task.  The helpers here split the order instead:
+
+* ``running_total`` deals the rows into even ranges of the order and stores
+  them, so that the ranges stay fixed.  The ranges' sums (a small table) become
+  offsets, and a window runs inside each range.  A hot key, hour or moment is
+  spread over as many ranges as its rows fill.
 * ``rank_desc`` ranks from a histogram of distinct values: the rank of a value
   is one plus the number of rows holding a larger value.  The window runs over
   the distinct values only, and the ranks are joined back on the value.
@@ -22,146 +19,54 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "__bucket"
-_OFFSET = "__offset"
-_TOTAL = "__bucket_total"
-
-
-def hour_bucket(col: str) -> Column:
-    """A bucket monotone in a timestamp: its hour."""
-    return F.date_trunc("hour", F.col(col))
+from marketspark.plans.storage import cut_lineage
 
+_RANGE = "__range"
 
-def id_bucket(col: str, width: int = 1 << 20) -> Column:
-    """A bucket monotone in an integer id: consecutive ranges of ``width`` ids."""
-    return F.floor(F.col(col) / F.lit(width))
 
-
-def _bucketed_prefix(d: DataFrame, order: Sequence[str], bucket: Column, keys: list[str],
-                     frame: str, out: str) -> DataFrame:
-    """Running sum of ``__value``: bucket sums, offsets over buckets, window per bucket."""
-    d = d.withColumn(_BUCKET, bucket)
-    totals = d.groupBy(*keys, _BUCKET).agg(F.sum("__value").alias(_TOTAL))
-    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, _BUCKET, F.coalesce(F.sum(_TOTAL).over(before), F.lit(0)).alias(_OFFSET)
-    )
-    offsets = offsets.select(*[F.col(c).alias("__o_" + c) for c in keys + [_BUCKET]], _OFFSET)
-    cond = None
-    for c in keys + [_BUCKET]:
-        term = d[c] == offsets["__o_" + c]
-        cond = term if cond is None else cond & term
-    joined = d.join(offsets, cond, "inner").drop(*["__o_" + c for c in keys + [_BUCKET]])
-    w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    w = (w.rowsBetween(Window.unboundedPreceding, Window.currentRow) if frame == "rows"
-         else w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return joined.withColumn(out, F.col(_OFFSET) + F.sum("__value").over(w)).drop(
-        _BUCKET, _OFFSET)
+def _prefix_sum(df: DataFrame, order: list[str], keys: list[str], out: str) -> DataFrame:
+    """Add ``out``: the sum of ``__value`` over this row and all before it within ``keys``."""
+    placed = cut_lineage(
+        df.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id()), "ranges")
+    names = keys + [_RANGE]
+    sums = placed.groupBy(*names).agg(F.sum("__value").alias("__sum"))
+    before = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*[F.col(c).alias("__o_" + c) for c in names],
+                          F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__offset"))
+    w = Window.partitionBy(*names).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (placed.join(offsets, [F.col(c) == F.col("__o_" + c) for c in names])
+            .withColumn(out, F.col("__offset") + F.sum("__value").over(w))
+            .drop(_RANGE, "__offset", *["__o_" + c for c in names]))
 
 
 def running_total(
     df: DataFrame,
     value: Column | str,
     order: Sequence[str],
-    bucket: Column,
     keys: Sequence[str] = (),
     frame: str = "rows",
     out: str = "running_total",
-    split_width: int = 1 << 20,
 ) -> DataFrame:
     """Add ``out``: the running sum of ``value`` per ``keys`` in ``order``.
 
-    ``bucket`` must never decrease along ``order`` within a key and may only
-    use the first order column (for example its hour).  Keys and order columns must not be
-    null; the joins are plain equi-joins so that the join and the final window
-    share one partitioning.
+    Keys and order columns must not be null.  ``df`` is computed once.
+
+    ``frame='rows'`` sums this row and all before it; ``order`` must be unique
+    within a key.
 
     ``frame='range'`` gives rows with equal ``order`` values the same total:
     each distinct (keys, order) is summed first, so a tie group of any size is
     one row, and the running sum runs over those distinct values.
-
-    ``frame='rows'`` sums this row and all before it; ``order`` must be unique
-    within a key.  With two order columns, the last one numeric (a time then
-    an id), a bucket holding more than ``split_width`` rows is split into
-    (first column, last column div ``split_width``) groups, so no window
-    partition holds more than ``split_width`` rows even when one moment holds
-    a large share of all rows.
-    """
-    keys = list(keys)
-    order = list(order)
-    val = F.col(value) if isinstance(value, str) else value
-    base = df.withColumn("__value", val)
-    if frame == "range":
-        ties = base.groupBy(*keys, *order).agg(F.sum("__value").alias("__value"))
-        sums = _bucketed_prefix(ties, order, bucket, keys, "rows", "__run")
-        sums = sums.select(*[F.col(c).alias("__t_" + c) for c in keys + order], "__run")
-        cond = None
-        for c in keys + order:
-            term = base[c] == sums["__t_" + c]
-            cond = term if cond is None else cond & term
-        return (base.join(sums, cond, "inner").drop(*["__t_" + c for c in keys + order])
-                .withColumnRenamed("__run", out).drop("__value"))
-    if len(order) < 2:
-        return _bucketed_prefix(base, order, bucket, keys, frame, out).drop("__value")
-    return _split_prefix(base, order, bucket, keys, out, split_width)
-
-
-def _sentinel(df: DataFrame, col: str) -> Column:
-    """A constant of ``col``'s type, used where a bucket is not split."""
-    from pyspark.sql import types as T
-
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    if isinstance(dtype, T.TimestampType):
-        return F.lit("1970-01-01 00:00:00").cast("timestamp")
-    if isinstance(dtype, T.DateType):
-        return F.lit("1970-01-01").cast("date")
-    if isinstance(dtype, T.StringType):
-        return F.lit("")
-    return F.lit(0).cast(dtype)
-
-
-def _split_prefix(base: DataFrame, order: list[str], bucket: Column, keys: list[str], out: str,
-                  split_width: int) -> DataFrame:
-    """ROWS-frame running sum whose window partitions hold at most ``split_width`` rows.
-
-    Buckets holding more rows than that are hot; there are at most
-    rows / ``split_width`` of them, so their list is broadcast.  A hot bucket's
-    rows are grouped by (first order column, last order column div
-    ``split_width``), every other bucket is one group; group sums become
-    offsets, and the final window runs per group.
     """
-    first, last = order[0], order[-1]
-    b = base.withColumn("__gb", bucket)
-    counts = b.groupBy(*keys, "__gb").agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.where(F.col("__n") > F.lit(split_width)).select(
-        *[F.col(c).alias("__h_" + c) for c in keys + ["__gb"]], F.lit(True).alias("__hot"))
-    cond = None
-    for c in keys + ["__gb"]:
-        term = b[c] == hot["__h_" + c]
-        cond = term if cond is None else cond & term
-    marked = b.join(F.broadcast(hot), cond, "left").drop(*["__h_" + c for c in keys + ["__gb"]])
-    is_hot = F.coalesce(F.col("__hot"), F.lit(False))
-    fine = (marked
-            .withColumn("__gt", F.when(is_hot, F.col(first)).otherwise(_sentinel(base, first)))
-            .withColumn("__gp", F.when(is_hot, F.floor(F.col(last) / F.lit(split_width)))
-                        .otherwise(F.lit(-1).cast("long")))
-            .drop("__hot"))
-    group_cols = ["__gb", "__gt", "__gp"]
-    groups = fine.groupBy(*keys, *group_cols).agg(F.sum("__value").alias("__value"))
-    prefix = _bucketed_prefix(groups, group_cols, F.col("__gb"), keys, "rows", "__run")
-    offsets = prefix.select(*[F.col(c).alias("__g_" + c) for c in keys + group_cols],
-                            (F.col("__run") - F.col("__value")).alias("__group_offset"))
-    cond = None
-    for c in keys + group_cols:
-        term = fine[c] == offsets["__g_" + c]
-        cond = term if cond is None else cond & term
-    joined = fine.join(offsets, cond, "inner").drop(*["__g_" + c for c in keys + group_cols])
-    w = (Window.partitionBy(*keys, *group_cols).orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return joined.withColumn(out, F.col("__group_offset") + F.sum("__value").over(w)).drop(
-        *group_cols, "__group_offset", "__value")
+    keys, order = list(keys), list(order)
+    base = df.withColumn("__value", F.col(value) if isinstance(value, str) else value)
+    if frame == "rows":
+        return _prefix_sum(base, order, keys, out).drop("__value")
+    rows = cut_lineage(base, "totals")
+    ties = rows.groupBy(*keys, *order).agg(F.sum("__value").alias("__value"))
+    sums = _prefix_sum(ties, order, keys, out).select(*[F.col(c).alias("__t_" + c) for c in keys + order], out)
+    return (rows.drop("__value").join(sums, [F.col(c) == F.col("__t_" + c) for c in keys + order])
+            .drop(*["__t_" + c for c in keys + order]))
 
 
 def rank_desc(
@@ -170,11 +75,14 @@ def rank_desc(
     groups: Sequence[str] = (),
     out: str = "rank",
     dense: bool = False,
+    few_values: bool = False,
 ) -> DataFrame:
     """Add ``out``: ``rank()`` (or ``dense_rank()``) by ``value`` descending.
 
     Nulls rank after every other value, and equal values share a rank.  Groups
     and values are matched null-safely, so a null group is a group of its own.
+    Set ``few_values`` only where the number of distinct values has a bound that fits every
+    executor's memory: the ranks are then broadcast, and no row moves to meet them.
     """
     groups = list(groups)
     hist = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
@@ -187,46 +95,30 @@ def rank_desc(
         )
     ranks = hist.select(*[F.col(c).alias("__r_" + c) for c in groups + [value]],
                         r.cast("int").alias(out))
-    cond = None
-    for c in groups + [value]:
-        term = df[c].eqNullSafe(ranks["__r_" + c])
-        cond = term if cond is None else cond & term
-    return df.join(ranks, cond, "inner").drop(*["__r_" + c for c in groups + [value]])
+    cond = [df[c].eqNullSafe(ranks["__r_" + c]) for c in groups + [value]]
+    return df.join(F.broadcast(ranks) if few_values else ranks, cond, "inner").drop(
+        *["__r_" + c for c in groups + [value]])
 
 
 def sequence_numbers(
     df: DataFrame,
     order: Sequence[str],
-    bucket: Column,
     start: Column | int = 1,
     out: str = "seq",
 ) -> DataFrame:
     """Number rows ``start, start + 1, ...`` in ``order`` (which must be unique)."""
     base = F.lit(start) if isinstance(start, int) else start
-    numbered = running_total(df, F.lit(1).cast("long"), order, bucket, frame="rows", out="__rn")
+    numbered = running_total(df, F.lit(1).cast("long"), order, out="__rn")
     return numbered.withColumn(out, (base + F.col("__rn") - F.lit(1)).cast("long")).drop("__rn")
 
 
-def assign_ids(df: DataFrame, id_col: str, order_by: Sequence[str], start: Column | int = 1,
-               bucket: Column | None = None) -> DataFrame:
-    """Add increasing surrogate keys ``id_col`` in ``order_by`` order, from ``start``.
-
-    ``order_by`` must be unique.  ``bucket`` (monotone in the order) splits the
-    numbering; by default the hour of the first column when it is a time, else
-    ranges of 2**20 of the first column.
-    """
-    from pyspark.sql import types as T
-
-    first = order_by[0]
-    if bucket is None:
-        dtype = df.schema[first].dataType
-        timed = isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType))
-        bucket = hour_bucket(first) if timed else id_bucket(first)
-    return sequence_numbers(df, order_by, bucket, start=start, out=id_col)
+def assign_ids(df: DataFrame, id_col: str, order_by: Sequence[str], start: Column | int = 1) -> DataFrame:
+    """Add increasing surrogate keys ``id_col`` in ``order_by`` order (which must be unique), from ``start``."""
+    return sequence_numbers(df, order_by, start, id_col)
 
 
 # Plain SQL statement of the arrival numbering job, over views named like the
-# tables; the test suite runs it in DuckDB to check assign_ids.
+# tables; the test suite runs it in DuckDB to check the numbering.
 ARRIVAL_NUMBERS_SQL = """
 SELECT purchase_id, ingested_at,
        row_number() OVER (ORDER BY ingested_at, purchase_id) AS arrival_seq

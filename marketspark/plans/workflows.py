@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketspark.functions.time import DEFAULT_AS_OF
 from marketspark.operators import audit, links, sanctions, scoring, validation
 from marketspark.plans.ordered import sequence_numbers
+from marketspark.plans.storage import cut_lineage
 from marketspark.sources import store
 from marketspark.sources.marketplace import Marketplace, distinct_purchases
 from marketspark.sources.schemas import AUDIT_SCHEMA, SCHEMAS
@@ -33,9 +34,7 @@ def number_audit_events(events: DataFrame, after: F.Column) -> DataFrame:
     """Give audit events ids after ``after`` in (event type, source id) order."""
     src = F.coalesce("purchase_id", "barter_id", "loan_id", "admin_id")
     keyed = events.withColumn("__src", src)
-    # Buckets by event type; id ranges inside a type bound every window partition.
-    numbered = sequence_numbers(keyed, ["event_type", "__src"], F.col("event_type"),
-                                start=after + F.lit(1), out="audit_id")
+    numbered = sequence_numbers(keyed, ["event_type", "__src"], start=after + F.lit(1), out="audit_id")
     return numbered.select(*[f.name for f in AUDIT_SCHEMA.fields])
 
 
@@ -60,7 +59,7 @@ def ingest_purchases_into(spark: SparkSession, m: Marketplace, incoming: DataFra
     held = store.read_appended(spark, root, "quarantine", QUARANTINE_SCHEMA)
     seen = stored.select("purchase_id").unionByName(held.select("purchase_id"))
     fresh = distinct_purchases(incoming).join(seen, "purchase_id", "left_anti")
-    verdicts = validation.validate_purchases(m, fresh).persist()
+    verdicts = cut_lineage(validation.validate_purchases(m, fresh), "verdicts")
     accepted = verdicts.where(F.col("reject_reason").isNull())
     existing_audit = store.read_appended(spark, root, "audit_log", AUDIT_SCHEMA)
     top = existing_audit.agg(F.coalesce(F.max("audit_id"), F.lit(0))).scalar()
@@ -71,7 +70,6 @@ def ingest_purchases_into(spark: SparkSession, m: Marketplace, incoming: DataFra
             *PURCHASE_COLUMNS, "reject_reason"),
         "audit_log": events,
     })
-    verdicts.unpersist()
     return read_ingest_run(spark, root, run)
 
 

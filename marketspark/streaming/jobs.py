@@ -22,7 +22,7 @@ from marketspark.functions.time import DEFAULT_AS_OF, effective_purchase_time
 from marketspark.operators.audit import audit_barters, audit_loans, audit_purchases
 from marketspark.operators.sanctions import decide_sanction_requests
 from marketspark.operators.validation import validate_purchases
-from marketspark.plans.ordered import hour_bucket, sequence_numbers
+from marketspark.plans.ordered import sequence_numbers
 from marketspark.sources.marketplace import Marketplace
 from marketspark.streaming.common import (
     BATCH_COLUMN,
@@ -142,8 +142,7 @@ def start_sanction_requests(m: Marketplace, requests: DataFrame, sink: str, chec
         earlier = prior.where(F.col(BATCH_COLUMN) < batch_id).agg(F.count(F.lit(1))).first()[0]
         accepted = batch.where(F.col("reject_reason").isNull())
         numbered = sequence_numbers(accepted, ["requested_at", "request_id"],
-                                    hour_bucket("requested_at"), start=base + earlier + 1,
-                                    out="sanction_id")
+                                    start=base + earlier + 1, out="sanction_id")
         new_rows = numbered.select(
             "sanction_id", "request_id", "user_id", "loan_id", "admin_id", "reason", "fine",
             F.col("requested_at").alias("started_at"),

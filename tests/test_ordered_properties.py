@@ -1,4 +1,4 @@
-"""The bucketed running totals and histogram ranks equal plain window functions."""
+"""The ranged running totals and histogram ranks equal plain window functions."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketspark.plans.ordered import hour_bucket, rank_desc, running_total, sequence_numbers
+from marketspark.plans.ordered import rank_desc, running_total, sequence_numbers
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -33,12 +33,11 @@ def _frame(spark, data):
 @given(data=rows)
 def test_running_total_matches_window(spark, data):
     df = _frame(spark, data)
-    got = running_total(df, "v", ["ts"], hour_bucket("ts"), keys=["k"], frame="range", out="r")
+    got = running_total(df, "v", ["ts"], keys=["k"], frame="range", out="r")
     w = Window.partitionBy("k").orderBy("ts").rangeBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("r", F.sum("v").over(w))
     assert sorted(got.select("id", "r").collect()) == sorted(want.select("id", "r").collect())
-    got_rows = running_total(df, "v", ["ts", "id"], hour_bucket("ts"), frame="rows", out="r",
-                             split_width=3)
+    got_rows = running_total(df, "v", ["ts", "id"], frame="rows", out="r")
     w2 = Window.orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, 0)
     want_rows = df.withColumn("r", F.sum("v").over(w2))
     assert sorted(got_rows.select("id", "r").collect()) == sorted(
@@ -62,14 +61,23 @@ def test_rank_desc_matches_rank_and_dense_rank(spark, data):
 @given(data=rows)
 def test_sequence_numbers_are_dense_in_order(spark, data):
     df = _frame(spark, data)
-    got = sequence_numbers(df, ["ts", "id"], hour_bucket("ts"), start=101, out="seq")
+    got = sequence_numbers(df, ["ts", "id"], start=101, out="seq")
     want = df.withColumn("seq", F.row_number().over(Window.orderBy("ts", "id")) + 100)
     assert sorted(got.select("id", "seq").collect()) == sorted(want.select("id", "seq").collect())
 
 
 def test_results_survive_repartitioning(spark):
     df = _frame(spark, [(i % 3, (i * 7) % 50, i % 11) for i in range(200)])
-    a = running_total(df, "v", ["ts"], hour_bucket("ts"), keys=["k"], frame="range", out="r")
-    b = running_total(df.repartition(17), "v", ["ts"], hour_bucket("ts"), keys=["k"],
+    a = running_total(df, "v", ["ts"], keys=["k"], frame="range", out="r")
+    b = running_total(df.repartition(17), "v", ["ts"], keys=["k"],
                       frame="range", out="r")
     assert sorted(a.select("id", "r").collect()) == sorted(b.select("id", "r").collect())
+
+
+def test_one_busy_hour_is_spread_over_even_ranges(spark):
+    df = spark.range(20_000).selectExpr("id", "timestamp_ntz'2026-01-01 10:00:00' + make_dt_interval(0, 0, 0, id % 3000) as ts",
+                                        "1L as v")
+    total = running_total(df, "v", ["ts", "id"], out="r")
+    assert total.agg(F.min("r"), F.max("r"), F.countDistinct("r")).first()[:] == (1, 20_000, 20_000)
+    ranges = df.repartitionByRange(8, "ts", "id").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert ranges < 20_000 / 4

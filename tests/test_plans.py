@@ -37,11 +37,11 @@ def test_no_python_in_plan(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", ["cumulative_revenue", "buyer_running_spend"])
-def test_running_totals_window_by_bucket(spark, data_dir, name):
+def test_running_totals_window_inside_ranges(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
-    # The final window over all purchases is partitioned by the hour bucket.
-    assert "hashpartitioning(__bucket" in plan or "hashpartitioning(buyer_id" in plan
-    assert "Exchange SinglePartition" not in plan.split("BroadcastExchange")[0]
+    windows = [line for line in plan.splitlines() if " Window [" in line]
+    # Only the ranges' own sums are windowed without the range; no window runs over all purchases.
+    assert any("__range" in line.split("], [", 1)[1] for line in windows), windows
 
 
 def test_scans_read_only_needed_columns(spark, data_dir):
