@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +40,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers below 2**28 as bytes, seven bits each, the last of a number below 128; and their sizes."""
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**28 as bytes, seven bits each, the last of a number below 128."""
     numbers = numbers.astype(np.int32)
     size = 1 + (numbers >= 1 << 7).astype(np.int32) + (numbers >= 1 << 14) + (numbers >= 1 << 21)
     begin = np.cumsum(size, dtype=np.int32) - size
@@ -49,7 +49,7 @@ def pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for k in range(4):
         some = size > k
         packed[begin[some] + k] = (numbers[some] >> (7 * k)) & 127 | np.where(size[some] > k + 1, 128, 0)
-    return packed, size
+    return packed.tobytes()
 
 
 def unpack(packed: bytes) -> np.ndarray:
@@ -66,13 +66,9 @@ def unpack(packed: bytes) -> np.ndarray:
     return numbers
 
 
-def _cut(data: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    """Compressed pieces of ``data``."""
-    return [zstandard.compress(data[a:b].tobytes(), 3) for a, b in zip(np.append(0, ends[:-1]), ends)]
-
-
-def _whole(pieces: list[bytes]) -> bytes:
-    return b"".join(map(zstandard.decompress, pieces))
+def _cut(data: np.ndarray, ends: np.ndarray, form: Callable[[np.ndarray], bytes]) -> list[bytes]:
+    """Compressed pieces of ``data``, each brought into its form on its own."""
+    return [zstandard.compress(form(data[a:b]), 3) for a, b in zip(np.append(0, ends[:-1]), ends)]
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,21 +87,20 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             # Words in order share their beginnings, so lists of them compress well.
             in_order = pc.sort_indices(coded.dictionary).to_numpy()
             by_part = in_order[np.argsort(part[in_order], kind="stable")]
-            place = np.empty_like(by_part)
+            place = np.empty(len(by_part), dtype=np.int32)
             place[by_part] = np.arange(len(by_part))
-            order, times = np.argsort(place[codes], kind="stable"), times[by_part]
+            order, times = np.argsort(place[codes], kind="stable").astype(np.int32), times[by_part]
             first = np.cumsum(times) - times
-            gaps = np.diff(order, prepend=0)
+            gaps = np.diff(order, prepend=np.int32(0))
             gaps[first] = order[first]
             dictionary = coded.dictionary.take(pa.array(by_part)).cast(pa.large_binary())
             _, offsets, data = dictionary.buffers()
             edges = np.frombuffer(offsets, dtype=np.int64)[:len(dictionary) + 1]
             parts, begins = np.unique(part[by_part], return_index=True)
             ends = np.append(begins[1:], len(dictionary))
-            columns = [_cut(np.frombuffer(data, dtype=np.uint8), edges[ends])]
+            columns = [_cut(np.frombuffer(data, dtype=np.uint8), edges[ends], np.ndarray.tobytes)]
             for numbers, upto in ((np.diff(edges), ends), (times, ends), (gaps, np.append(first, len(gaps))[ends])):
-                packed, size = pack(numbers)
-                columns.append(_cut(packed, np.append(0, np.cumsum(size))[upto]))
+                columns.append(_cut(numbers, upto, pack))
             rows += [(block, p, block if p == PARTS else -1, *lists) for p, *lists in zip(parts.tolist(), *columns)]
         yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)],
                                          names=["block", "part", "apart", "words", "sizes", "times", "positions"])
@@ -116,24 +111,29 @@ def _lay_out(table: pa.Table) -> pa.RecordBatch:
     rows = table.to_pylist()
     layout = np.frombuffer(next(r["ids"] for r in rows if r["part"] == -1), dtype=np.int64)
     doc_ids, lengths = layout[:len(layout) // 2], layout[len(layout) // 2:]
-    lists = [r for r in rows if r["part"] != -1]
-    tokens = np.frombuffer(_whole([r["ids"] for r in lists]), dtype=np.uint16 if table.column("narrow")[0].as_py() else np.uint32)
-    n_tokens, times, gaps = (unpack(_whole([r[name] for r in lists])) for name in ("sizes", "times", "positions"))
-    flat, edges = np.zeros(0, dtype=np.int32), np.zeros(len(lengths) + 1, dtype=np.int64)
-    if len(gaps):
-        first, total = np.cumsum(times) - times, np.cumsum(gaps)
-        word_at = np.empty(len(gaps), dtype=np.int32)
-        word_at[total - np.repeat(total[first] - gaps[first], times)] = np.repeat(np.arange(len(times)), times)
-        begin = np.cumsum(n_tokens) - n_tokens
-        pieces = []
-        for at in range(0, len(word_at), 1 << 19):
-            some = word_at[at:at + (1 << 19)]
-            n = n_tokens[some]
-            pieces.append(tokens[np.repeat(begin[some] - np.cumsum(n) + n, n) + np.arange(n.sum())].astype(np.int32))
-        flat = np.concatenate(pieces)
-        edges = np.append(0, np.cumsum(n_tokens[word_at]))[np.append(0, np.cumsum(lengths))]
+    kind = np.uint16 if table.column("narrow")[0].as_py() else np.uint32
+    word_at, known = np.empty(lengths.sum(), dtype=np.int32), 0
+    tokens, sizes = [np.zeros(0, dtype=kind)], [np.zeros(0, dtype=np.int32)]
+    # One list is unpacked at a time, so that little more than the places of the words is held.
+    for row in (r for r in rows if r["part"] != -1):
+        n_tokens, times, gaps = (unpack(zstandard.decompress(row[name])) for name in ("sizes", "times", "positions"))
+        first, place = np.cumsum(times) - times, np.cumsum(gaps)
+        place -= np.repeat(place[first] - gaps[first], times)
+        word_at[place] = np.repeat(np.arange(known, known + len(times), dtype=np.int32), times)
+        tokens.append(np.frombuffer(zstandard.decompress(row["ids"]), dtype=kind))
+        sizes.append(n_tokens)
+        known += len(times)
+    tokens, n_tokens = np.concatenate(tokens), np.concatenate(sizes, dtype=np.int32)
+    begin = np.cumsum(n_tokens, dtype=np.int32) - n_tokens
+    upto = np.append(0, np.cumsum(n_tokens[word_at], dtype=np.int32))
+    flat = np.empty(upto[-1], dtype=np.int32)
+    for at in range(0, len(word_at), 1 << 17):
+        some = word_at[at:at + (1 << 17)]
+        n = n_tokens[some]
+        flat[upto[at]:upto[at + len(some)]] = tokens[np.repeat(begin[some] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+    edges = upto[np.append(0, np.cumsum(lengths))]
     return pa.RecordBatch.from_arrays(
-        [pa.array(doc_ids), pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(flat))],
+        [pa.array(doc_ids), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(flat))],
         names=["doc_id", "ids"])
 
 
@@ -162,7 +162,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN
                                                dtype=np.uint16 if narrow else np.uint32).tobytes()
                     lists.append(known[word])
                 ids = zstandard.compress(b"".join(lists), 3)
-                sizes = zstandard.compress(pack(np.array([len(x) for x in lists]) // (2 if narrow else 4))[0].tobytes(), 3)
+                sizes = zstandard.compress(pack(np.array([len(x) for x in lists]) // (2 if narrow else 4)), 3)
             yield pa.RecordBatch.from_pylist([{
                 "block": row["block"], "part": row["part"], "narrow": narrow, "ids": ids, "sizes": sizes,
                 "times": row["times"], "positions": row["positions"]}])
