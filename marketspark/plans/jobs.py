@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from marketspark.operators import approx, audit, catalog, deletes, graph, insights, links, metrics
 from marketspark.operators import profile
-from marketspark.operators import models, quality, rankings, sanctions, scoring, validation
+from marketspark.operators import models, quality, rankings, removals, sanctions, scoring, validation
 from marketspark.plans import ordered, workflows
-from marketspark.plans.storage import run_folder
+from marketspark.plans.storage import cut_lineage, run_folder
 from marketspark.sources import generate, loading, store
 from marketspark.sources.marketplace import read_marketplace, read_table
 
@@ -259,6 +259,23 @@ def delete_set_null(spark: SparkSession, root: str) -> DataFrame:
     return _user_deletion_run(spark, root, "listings").select("listing_id", "moderator_id")
 
 
+def delete_catalogue_items(spark: SparkSession, root: str) -> DataFrame:
+    """Delete listings, products and courses as one version; return what blocked each or went with it."""
+    m = _m(spark, root)
+    judged = cut_lineage(removals.judge_catalogue_deletion(m, removals.catalogue_request(m)), "delete_catalogue_items")
+    store.publish_version(spark, run_folder(spark, "delete_catalogue_items"), removals.apply_catalogue_deletion(m, judged))
+    return judged
+
+
+def archive_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Archive old transactions as one version; return the audit log's keys after it."""
+    log = spark.read.parquet(os.path.join(root, "audit_log.parquet"))
+    folder = run_folder(spark, "archive_transactions")
+    version = store.publish_version(spark, folder, removals.archive_transactions(_m(spark, root), log))
+    return store.read_version(spark, folder, "audit_log", version).select(
+        "audit_id", *removals.ARCHIVED_KEYS.values())
+
+
 # Profiles and approximate aggregates
 def table_statistics(spark: SparkSession, root: str) -> DataFrame:
     return profile.table_statistics(_m(spark, root))

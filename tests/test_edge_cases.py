@@ -244,8 +244,9 @@ def test_blocked_seller_stays_and_deleted_moderator_is_cleared(spark):
                     listings=[listing(1, 1, moderator=2)])
     blockers = collect(deletes.delete_blockers(m), "user_id", "child_table", "n")
     assert blockers == [(1, "listings", 1)]
-    assert collect(deletes.delete_cascade(m), "user_id") == [(1,), (3,)]
-    assert collect(deletes.delete_set_null(m), "listing_id", "moderator_id") == [(1, None)]
+    after = deletes.apply_user_deletion(m)
+    assert collect(after.users, "user_id") == [(1,), (3,)]
+    assert collect(after.listings, "listing_id", "moderator_id") == [(1, None)]
 
 
 def test_self_purchases_need_both_roles_and_a_product(spark):
