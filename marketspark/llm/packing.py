@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketspark.llm.groups import map_groups
 
-#: Documents and characters that one lot has at most on average.
+#: Pieces and characters that one lot has at most on average.
 LOT, LOT_CHARS = 4000, 1 << 24
 #: The share of a bin from which on a source may add no more to it.
 SOURCE_SHARE = 0.5
@@ -29,14 +29,16 @@ BLOCK = 64
 def pack(pieces: list[tuple[int, int, int]], capacity: int) -> list[list[int]]:
     """Bins of piece numbers for pieces given as length, source and cluster numbers.
 
-    No bin holds two pieces of one cluster, nor more of a source once that has its share.
+    No bin holds two pieces of one cluster, nor more of a source once that has its share.  A piece that fills
+    a bin has it for itself.
     """
+    full = [[i] for i, piece in enumerate(pieces) if piece[0] >= capacity]
     room: list[tuple[int, int]] = []
     bins: list[list[int]] = []
     clusters: list[int] = []
     sources: list[int] = []
     given: list[dict[int, int]] = []
-    for i in sorted(range(len(pieces)), key=lambda i: (-pieces[i][0], i)):
+    for i in sorted((i for i, piece in enumerate(pieces) if piece[0] < capacity), key=lambda i: (-pieces[i][0], i)):
         length, source, cluster = pieces[i]
         at = bisect_left(room, (length, -1))
         while at < len(room) and (clusters[room[at][1]] >> cluster & 1 or sources[room[at][1]] >> source & 1):
@@ -56,7 +58,7 @@ def pack(pieces: list[tuple[int, int, int]], capacity: int) -> list[list[int]]:
             sources[b] |= 1 << source
         if left > length:
             insort(room, (left - length, b))
-    return bins
+    return full + bins
 
 
 def _pack_lot(capacity: int):
@@ -97,9 +99,9 @@ def pack_documents(documents: DataFrame, capacity: int = 16_384) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     chars = F.char_length(text).cast("long")
-    total = documents.agg(F.count(F.lit(1)).alias("rows"),
+    total = documents.agg(F.sum(F.greatest(F.ceil(chars / F.lit(capacity)), F.lit(1))).alias("pieces"),
                           F.sum(chars).alias("chars")).first()
-    lots = max(1, -(-total.rows // LOT), -(-(total.chars or 0) // LOT_CHARS))
+    lots = max(1, -(-(total.pieces or 0) // LOT), -(-(total.chars or 0) // LOT_CHARS))
     cut = F.when(chars <= capacity, F.array(text)).otherwise(
         F.flatten(F.transform(_cut(text, BLOCK * capacity), lambda block: _cut(block, capacity))))
     pieces = documents.select(
