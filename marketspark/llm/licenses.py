@@ -1,7 +1,7 @@
 """Licences that texts name or quote, by ordered signature rules.
 
 Rules are regular expressions over a text's lower-case words, one space apart.  A rule runs only on
-documents that hold its keyword.  Where one detection lies within another, the one of
+documents that hold one of its keywords.  Where one detection lies within another, the one of
 the stronger kind of rule stays; among equals, the longer one.
 """
 
@@ -15,31 +15,31 @@ from marketspark.llm.spans import keyed_texts, matches
 #: Characters between words: ASCII that is no letter or digit.
 BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
-#: Licences by label: the keyword that a document must hold, and how the licence is called.
+#: Licences by label: keywords of which every way to call the licence holds one, and how it is called.
 NAMES = {
     "mit": ("mit", r"mit"),
     "mit-0": ("mit", r"mit (?:0|no attribution)"),
     "apache-1": ("apache", r"apache(?: software)?(?: license)?(?: version)? 1(?: [01])?"),
     "apache-2": ("apache", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
-    "gpl-1": ("gnu", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?1(?: 0)?"),
-    "gpl-2": ("gnu", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?2(?: 0)?"),
-    "gpl-3": ("gnu", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?3(?: 0)?"),
+    "gpl-1": ("gpl gpl1 general", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?1(?: 0)?"),
+    "gpl-2": ("gpl gpl2 general", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?2(?: 0)?"),
+    "gpl-3": ("gpl gpl3 general", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?3(?: 0)?"),
     "gpl": ("gnu", r"gnu (?:gpl|general public license)"),
-    "lgpl-2": ("lesser", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?2(?: [01])?"),
-    "lgpl-3": ("lesser", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?3(?: 0)?"),
-    "agpl-3": ("affero", r"(?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?3(?: 0)?"),
+    "lgpl-2": ("lgpl lgpl2 lesser", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?2(?: [01])?"),
+    "lgpl-3": ("lgpl lgpl3 lesser", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?3(?: 0)?"),
+    "agpl-3": ("agpl agpl3 affero", r"(?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?3(?: 0)?"),
     "gfdl": ("documentation", r"(?:gnu )?free documentation license(?: version 1 [123])?"),
-    "bsd-2": ("bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
+    "bsd-2": ("bsd freebsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
     "bsd-3": ("bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|revised bsd|modified bsd)"),
     "bsd-4": ("bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)"),
-    "bsd-0": ("bsd", r"(?:bsd zero clause|zero clause bsd|0bsd)"),
+    "bsd-0": ("bsd 0bsd", r"(?:bsd zero clause|zero clause bsd|0bsd)"),
     "isc": ("isc", r"isc"),
     "mpl-1": ("mozilla", r"mozilla public license(?: version)? 1(?: [01])?"),
     "mpl-2": ("mozilla", r"mozilla public license(?: version)? 2(?: 0)?"),
     "epl-1": ("eclipse", r"eclipse public license(?: version| v)? 1(?: 0)?"),
     "epl-2": ("eclipse", r"eclipse public license(?: version| v)? 2(?: 0)?"),
     "edl": ("eclipse", r"eclipse distribution license(?: version| v)?(?: 1(?: 0)?)?"),
-    "cddl-1": ("cddl", r"(?:cddl|common development and distribution license)(?: version)?(?: 1 [01])?"),
+    "cddl-1": ("cddl development", r"(?:cddl|common development and distribution license)(?: version)?(?: 1 [01])?"),
     "cpl": ("common", r"common public license(?: version)?(?: 1(?: 0)?)?"),
     "eupl": ("european", r"european union public licen[cs]e(?: version| v)?(?: 1 [0-2])?"),
     "artistic-1": ("artistic", r"artistic license(?: version)? 1(?: 0)?"),
@@ -49,14 +49,14 @@ NAMES = {
     "boost": ("boost", r"boost software license(?: version)?(?: 1(?: 0)?)?"),
     "unlicense": ("unlicense", r"unlicense"),
     "wtfpl": ("wtfpl", r"wtfpl(?: version)?(?: 2)?"),
-    "python": ("python", r"(?:python software foundation|psf)(?: license)?(?: version)?(?: 2)?"),
+    "python": ("python psf", r"(?:python software foundation|psf)(?: license)?(?: version)?(?: 2)?"),
     "php": ("php", r"php(?: license)?(?: version)?(?: 3(?: 01?)?)?"),
     "ruby": ("ruby", r"ruby"),
     "perl": ("perl", r"same terms as perl(?: itself)?"),
     "openssl": ("openssl", r"openssl"),
     "curl": ("curl", r"curl"),
     "postgresql": ("postgresql", r"postgresql"),
-    "sqlite": ("blessing", r"may you do good and not evil"),
+    "sqlite": ("evil", r"may you do good and not evil"),
     "ms-pl": ("microsoft", r"microsoft public license"),
     "ms-rl": ("microsoft", r"microsoft reciprocal license"),
     "ofl": ("font", r"(?:sil )?open font license(?: version)?(?: 1 [01])?"),
@@ -84,11 +84,11 @@ NAMES = {
     "cc-by-nc-sa ": ("creative", r"creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?"),
     "cc-by-nc-nd ": ("creative", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1-4] [05])?"),
 }
-#: Sentences of the licences themselves: label, keyword and wording.
+#: Sentences of the licences themselves: label, keywords and wording.
 CLAUSES = [
     ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("isc", "hereby", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
-    ("apache-2", "apache", r"you may not use this file except in compliance with the license"),
+    ("apache-2", "compliance", r"you may not use this file except in compliance with the license"),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsd-3", "endorse", r"neither the name of (?:\S+ ){1,12}nor the names of its contributors may be used to endorse"),
     ("bsd-4", "advertising", r"all advertising materials mentioning features or use of this software must display"),
@@ -112,13 +112,9 @@ KINDS = [
     (2, 0.7, r"{}(?: licen[cs]ed?)"),
     (1, 0.4, r"licen[cs]e (?:is |type |name )?(?:the )?{}"),
 ]
-#: A text without any of these names no licence.
-ANCHORS = (r"(?i)licen[cs]e|hereby|redistribut|unencumbered|endorse|advertising|altered|public.domain|rights.reserved|"
-           rf"\bcc[{BETWEEN}]+by|\bcc0")
-
 
 def signature_rules() -> list[tuple[str, str, int, float, bool, str]]:
-    """Every rule as keyword, label, strength, confidence, whether it is a fixed phrase, and pattern."""
+    """Every rule as keywords, label, strength, confidence, whether it is a fixed phrase, and pattern."""
     rules = [(word, label.strip(), strength, sure, False, form.format(name))
              for label, (word, name) in NAMES.items() for strength, sure, form in KINDS]
     rules += [(word, label, 4, 1.0, False, wording) for label, word, wording in CLAUSES]
@@ -126,6 +122,11 @@ def signature_rules() -> list[tuple[str, str, int, float, bool, str]]:
     return [(*rule, f"(?<= ){pattern}(?= )") for *rule, pattern in rules]
 
 
+#: A text without any of the keywords between separators names no licence.
+ANCHORS = (rf"(?i)(?<![^{BETWEEN}])(?:{'|'.join(sorted({word for rule in signature_rules() for word in rule[0].split()}))})"
+           rf"(?![^{BETWEEN}])")
+
+
 def find_licenses(documents: DataFrame) -> DataFrame:
     """The licences of every document.
 
@@ -137,15 +138,19 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     spark: SparkSession = documents.sparkSession
     docs = keyed_texts(documents)
     rules = spark.createDataFrame(
-        signature_rules(), "keyword string, label string, strength int, confidence double, phrase boolean, pattern string")
+        signature_rules(), "keywords string, label string, strength int, confidence double, phrase boolean, pattern string")
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     words = F.split(F.trim(F.regexp_replace(F.translate("text", capitals, capitals.lower()), f"[{BETWEEN}]+", " ")), " ")
-    keywords = F.array(*(F.lit(word) for word in sorted({rule[0] for rule in signature_rules()})))
+    choices = sorted({rule[0] for rule in signature_rules()})
+    keywords = F.array(*(F.lit(word) for word in sorted({word for choice in choices for word in choice.split()})))
+    held = F.array_intersect("words", keywords)
     named = docs.where(F.col("text").rlike(ANCHORS)).select("doc_id", "text_key", words.alias("words")).select(
-        "doc_id", "text_key", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("text"),
-        F.explode(F.array_intersect("words", keywords)).alias("keyword"))
+        "doc_id", "text_key", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("text"), held.alias("held"))
+    named = named.select("doc_id", "text_key", "text", F.explode(F.filter(
+        F.array(*(F.lit(choice) for choice in choices)),
+        lambda choice: F.arrays_overlap(F.split(choice, " "), F.col("held")))).alias("keywords"))
     spaces = F.char_length
-    found = matches(named.join(F.broadcast(rules), "keyword"),
+    found = matches(named.join(F.broadcast(rules), "keywords"),
                     ["label", "strength", "confidence", "phrase", "pattern"],
                     lambda piece: spaces(piece) - spaces(F.replace(piece, F.lit(" "), F.lit(""))))
     found = found.withColumn("start", F.col("start") - 1).drop("hit")
