@@ -17,7 +17,7 @@ from marketspark.plans.storage import cut_lineage
 
 #: Parcels of small groups for each shard; a group heavier than such a parcel is a parcel of its own.
 PARCELS = 512
-#: A group heavier than this share of a shard is cut into parcels of their own, by document.
+#: A group heavier than this share of a shard, in bytes, words or rows, is cut into parcels of their own, by document.
 WHOLE_SHARE = 0.25
 #: How much bytes, words and rows count when a place is chosen.
 WEIGHTS = np.array([8.0, 1.0, 1.0])
@@ -45,19 +45,21 @@ def assign_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
     rows = cut_lineage(texts(documents).select(
         "doc_id", (F.octet_length("text") + 1).cast("long").alias("size"), F.crc32("text").alias("text_crc32"),
         F.regexp_count("text", F.lit(r"\S+")).cast("long").alias("words"), F.unhex(F.md5("text")).alias("digest")), "shards")
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    # At most PARCELS * shards groups can be this heavy.
-    heavy = rows.groupBy("digest").agg(F.sum("size").alias("weight")).where(
-        F.col("weight") * F.lit(PARCELS * shards) > F.lit(total))
-    cuts = F.when(F.col("weight") > total * WHOLE_SHARE / shards,
-                  F.ceil(F.col("weight") * F.lit(PARCELS / 8 * shards) / F.lit(max(total, 1)))).otherwise(1)
+    amounts = [F.sum("size"), F.sum("words"), F.count(F.lit(1))]
+    totals = [max(total or 0, 1) for total in rows.agg(*amounts).first()]
+    # At most PARCELS * shards groups can be this heavy in each of the three.
+    heavy = rows.groupBy("digest").agg(F.greatest(*(
+        amount / F.lit(total) for amount, total in zip(amounts, totals))).alias("share")).where(
+        F.col("share") * F.lit(PARCELS * shards) > 1)
+    cuts = F.when(F.col("share") > WHOLE_SHARE / shards,
+                  F.ceil(F.col("share") * F.lit(PARCELS / 8 * shards))).otherwise(1)
     heavy = cut_lineage(heavy.select(F.col("digest").alias("heavy"), cuts.alias("cuts")), "shards")
     piece = F.pmod(F.xxhash64("doc_id", "heavy"), F.col("cuts"))
     small = F.pmod(F.xxhash64("digest"), F.lit(PARCELS * shards))
     in_parcels = rows.join(F.broadcast(heavy), F.col("digest") == F.col("heavy"), "left").withColumn(
         "parcel", F.when(F.col("heavy").isNull(), F.struct(F.lit(None).cast("binary").alias("group"), small.alias("part")))
         .otherwise(F.struct(F.col("heavy").alias("group"), piece.alias("part")))).drop("heavy", "cuts", "digest")
-    parcels = in_parcels.groupBy("parcel").agg(F.sum("size"), F.sum("words"), F.count(F.lit(1))).collect()
+    parcels = in_parcels.groupBy("parcel").agg(*amounts).collect()
     parcels.sort(key=lambda r: (r[0].group or b"", r[0].part))
     sizes = np.array([r[1:] for r in parcels], dtype=np.float64).reshape(-1, 3)
     filled, placed = [0] * shards, []
