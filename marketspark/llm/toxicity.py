@@ -25,6 +25,8 @@ from marketspark.llm.words import NOT_ALPHANUMERIC, slices, word_hashes
 PREFIXES = (4, 5, 6)
 #: Labelled documents of each kind that the model is trained on, and the longest text among them.
 SAMPLE_PER_LABEL, SAMPLE_CHARS = 2000, 50_000
+#: Weight of the toxic tag before any training: without labels no text is toxic.
+UNTRAINED = -5.0
 #: Words that the training takes at a time as one chain, and chains with and without known words in all.
 CHAIN, CHAINS = 32, 3000
 
@@ -83,7 +85,7 @@ class ToxicWords:
         known, tags, times = known[taken], tags[taken], np.ones((len(taken), 1))
         times[len(taken) - len(plain[:1]):] = len(plain)
         seen = np.array([[(times * ((tags[:, :-1] == a) & (tags[:, 1:] == b))).sum() for b in (0, 1)] for a in (0, 1)])
-        weights, pairs, bias = np.zeros(len(keys) + 1), np.zeros((2, 2)), 0.0
+        weights, pairs, bias = np.zeros(len(keys) + 1), np.zeros((2, 2)), UNTRAINED
         moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (weights, pairs, np.zeros(()))]
         for step in range(1, steps + 1 if len(tags) else 1):
             marginal, both = _marginals(weights[known].sum(axis=2) + bias, pairs, times)
