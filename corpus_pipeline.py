@@ -3,10 +3,14 @@
 Each stage takes the documents that the one before it kept and returns them with the same
 columns; the last returns the packed sequences.  Every stage is written to the shared folder and read again,
 so a run that loses executors repeats at most one stage.
+
+Rows without a doc_id are documents too: they are judged by their text, and those with equal texts as one document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,25 +19,31 @@ from marketspark.llm.tables import read_table
 from marketspark.plans.storage import cut_lineage
 
 
-def _only(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose doc_id is in ``kept``."""
-    return documents.join(kept.select("doc_id"), "doc_id", "left_semi").select(*documents.columns)
+def _only(documents: DataFrame, keep: Callable[[DataFrame], DataFrame], once: bool = False) -> DataFrame:
+    """The rows of ``documents`` whose doc_id ``keep`` returns, ``once`` for each document if so wanted.
+
+    For rows without a doc_id, ``keep`` gets a hash of their text in its place; they are returned without one.
+    """
+    name = F.coalesce(F.col("doc_id"), F.xxhash64(F.coalesce(F.col("text"), F.lit(""))))
+    kept = keep(documents.withColumn("doc_id", name)).select(F.col("doc_id").alias("kept_name"))
+    named = documents.withColumn("kept_name", name).join(kept, "kept_name", "left_semi")
+    return (named.dropDuplicates(["kept_name"]) if once else named).select(*documents.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without toxic words."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return _only(docs, toxicity.score_toxicity(docs, model).where("predicted = 0"))
+    return _only(docs, lambda named: toxicity.score_toxicity(named, model).where("predicted = 0"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every text, and one row of every document."""
-    return _only(docs, exact.DigestIndex(spark).add(docs).where("kept")).dropDuplicates(["doc_id"])
+    return _only(docs, lambda named: exact.DigestIndex(spark).add(named).where("kept"), once=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group that shares 80% of its five-word shingles."""
-    return _only(docs, near_text.near_duplicates(docs).where("kept"))
+    return _only(docs, lambda named: near_text.near_duplicates(named).where("kept"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

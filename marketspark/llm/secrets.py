@@ -84,5 +84,5 @@ def mask_secrets(documents: DataFrame, mask: str = "[SECRET]", scope: int = SCOP
                        lambda x: F.substring(F.col("text"), (x["a"] + 1).cast("int"), (x["b"] - x["a"]).cast("int")))
     key = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
     masked = F.when(F.col("cuts").isNotNull(), F.array_join(left, mask)).otherwise(F.col("text"))
-    return documents.join(cuts, (F.col("doc_id") == F.col("cut_id")) & (key == F.col("cut_key")), "left").withColumn(
+    return documents.join(cuts, F.col("doc_id").eqNullSafe(F.col("cut_id")) & (key == F.col("cut_key")), "left").withColumn(
         "text", masked).select(*documents.columns)
