@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketspark.llm import (byte_pairs, exact, licenses, near_text, near_vectors, packing, secrets,
-                             sharding, token_counts, toxicity)
+                             sharding, token_counts, toxicity, vector_search)
 from marketspark.llm.tables import read_table
 
 
@@ -62,3 +63,9 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in the documents, with the parts of credentials linked."""
     return secrets.find_secrets(read_table(spark, root, "documents"))
+
+
+def highest_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 embeddings with the highest whole-number inner product for every twentieth one."""
+    vectors = vector_search.whole_components(read_table(spark, root, "embeddings"))
+    return vector_search.highest_products(vectors, vectors.where(F.col("vec_id") % 20 == 0))
