@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.text import same_word
-from marketspark.functions.time import effective_purchase_time
+from marketspark.functions.time import DEFAULT_AS_OF, effective_purchase_time, months_before, ts_literal
 from marketspark.sources.marketplace import Marketplace
 
 
@@ -78,6 +78,29 @@ def offer_conversion(m: Marketplace) -> DataFrame:
                         F.round(F.col("converted_offers") / F.col("accepted_offers"), 6)))
 
 
+def course_material_gaps(m: Marketplace, as_of: str = DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+    """Material on offer for every course beside its purchases since ``months`` calendar months ago.
+
+    Counts products in stock in active listings, and the purchases and buyers of any listing that holds one of
+    the course's products.  A buyer of several listings counts once per course: buyers are collected in bitmaps
+    of 32,768 ids, which tasks fill and merge, so that no list of buyers moves.
+    """
+    linked = m.products.select("listing_id", "stock", F.explode(F.array_distinct("course_ids")).alias("course_id"))
+    active = m.listings.where(same_word("status", "Activa")).select("listing_id")
+    offered = linked.where("stock > 0").join(active, "listing_id", "left_semi").groupBy("course_id").agg(
+        F.count(F.lit(1)).alias("available_products"))
+    recent = m.stored_purchases("purchase_id", "listing_id", "buyer_id", "purchased_at").where(
+        F.col("purchased_at") >= months_before(ts_literal(as_of), months))
+    buckets = (recent.join(linked.select("listing_id", "course_id").distinct(), "listing_id")
+               .groupBy("course_id", F.bitmap_bucket_number("buyer_id").alias("bucket"))
+               .agg(F.count(F.lit(1)).alias("purchases"), F.bitmap_construct_agg(F.bitmap_bit_position("buyer_id")).alias("buyers")))
+    sold = buckets.groupBy("course_id").agg(F.sum("purchases").alias("recent_purchases"),
+                                            F.sum(F.bitmap_count("buyers")).alias("recent_buyers"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("available_products", "recent_purchases", "recent_buyers")]
+    return (m.courses.select("course_id", "course_name").join(offered, "course_id", "left").join(sold, "course_id", "left")
+            .select("course_id", "course_name", *counts))
+
+
 # Plain SQL statements of the same results, over views named like the tables;
 # the test suite runs them in DuckDB to check the operators above.
 SELLER_PAYMENT_MIX_SQL = """
@@ -183,3 +206,16 @@ def admin_workload(m: Marketplace, audit_log: DataFrame) -> DataFrame:
     counts = [*kinds, "sanctions_imposed"]
     return logged.unionByName(imposed).where("admin_id is not null").groupBy("admin_id", "month").agg(
         *(F.sum(name).alias(name) for name in counts))
+
+COURSE_MATERIAL_GAPS_SQL = """
+WITH linked AS (SELECT DISTINCT product_id, listing_id, stock, unnest(course_ids) AS course_id FROM products),
+recent AS (SELECT DISTINCT purchase_id, buyer_id, listing_id FROM purchases
+           WHERE coalesce(purchased_at, ingested_at) >= TIMESTAMP '2026-01-01 00:00:00'),
+sold AS (SELECT course_id, count(DISTINCT purchase_id) AS purchases, count(DISTINCT buyer_id) AS buyers
+         FROM linked JOIN recent USING (listing_id) GROUP BY course_id)
+SELECT course_id, course_name,
+       (SELECT count(*) FROM linked k JOIN listings l USING (listing_id)
+        WHERE k.course_id = c.course_id AND k.stock > 0 AND strip_accents(lower(l.status)) = 'activa') AS available_products,
+       coalesce(purchases, 0) AS recent_purchases, coalesce(buyers, 0) AS recent_buyers
+FROM courses c LEFT JOIN sold USING (course_id)
+"""

@@ -79,15 +79,15 @@ def judge_catalogue_deletion(m: Marketplace, request: CatalogueRequest) -> DataF
                              "course_id")))
 
 
-def _without_courses(products: DataFrame, gone: DataFrame) -> DataFrame:
-    """``products`` whose course lists no longer name courses that are gone."""
-    named = products.select("course_ids").distinct().select("course_ids", F.posexplode("course_ids").alias("at", "course_id"))
-    stays = F.when(F.col("gone").isNull(), F.struct("at", "course_id"))
-    shorter = named.join(gone.withColumn("gone", F.lit(True)), "course_id", "left").groupBy("course_ids").agg(
-        F.max("gone").alias("gone"), F.sort_array(F.collect_list(stays))["course_id"].alias("left_over")).where("gone")
-    left_over = F.coalesce("left_over", "course_ids").alias("course_ids")
-    return products.join(shorter, "course_ids", "left").select(
-        *(left_over if c == "course_ids" else F.col(c) for c in products.columns))
+def without_listed(rows: DataFrame, column: str, gone: DataFrame) -> DataFrame:
+    """``rows`` whose lists in ``column`` no longer hold the ids in ``gone`` (one column)."""
+    named = rows.select(column).distinct().select(column, F.posexplode(column).alias("at", "listed"))
+    gone = gone.select(F.col(gone.columns[0]).alias("listed"), F.lit(True).alias("gone"))
+    stays = F.when(F.col("gone").isNull(), F.struct("at", "listed"))
+    shorter = named.join(gone, "listed", "left").groupBy(column).agg(
+        F.max("gone").alias("gone"), F.sort_array(F.collect_list(stays))["listed"].alias("left_over")).where("gone")
+    left_over = F.coalesce("left_over", column).alias(column)
+    return rows.join(shorter, column, "left").select(*(left_over if c == column else F.col(c) for c in rows.columns))
 
 
 def apply_catalogue_deletion(m: Marketplace, judged: DataFrame) -> dict[str, DataFrame]:
@@ -99,7 +99,7 @@ def apply_catalogue_deletion(m: Marketplace, judged: DataFrame) -> dict[str, Dat
     left = m.products.join(listings, "listing_id", "left_anti").join(products, "product_id", "left_anti")
     after = m.with_tables(
         listings=m.listings.join(listings, "listing_id", "left_anti").select(*m.listings.columns),
-        products=_without_courses(left.select(*m.products.columns), courses),
+        products=without_listed(left.select(*m.products.columns), "course_ids", courses),
         services=m.services.join(listings, "listing_id", "left_anti").select(*m.services.columns),
         courses=m.courses.join(courses, "course_id", "left_anti").select(*m.courses.columns))
     return {"listings": after.listings, "products": after.products, "services": after.services, "courses": after.courses,

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.operators import approx, audit, catalog, deletes, graph, insights, links, metrics
-from marketspark.operators import profile
+from marketspark.operators import key_graph, profile, recommend
 from marketspark.operators import models, quality, rankings, removals, sanctions, scoring, validation
-from marketspark.plans import ordered, workflows
+from marketspark.plans import ordered, views, workflows
 from marketspark.plans.storage import cut_lineage, run_folder
 from marketspark.sources import generate, loading, store
 from marketspark.sources.marketplace import read_marketplace, read_table
@@ -276,6 +276,14 @@ def archive_transactions(spark: SparkSession, root: str) -> DataFrame:
         "audit_id", *removals.ARCHIVED_KEYS.values())
 
 
+def close_universities(spark: SparkSession, root: str) -> DataFrame:
+    """Close a university, publishing all changed tables as one version; return what was deleted and what blocked the rest."""
+    log = spark.read.parquet(os.path.join(root, "audit_log.parquet"))
+    judged, changed = key_graph.close_universities(_m(spark, root), log)
+    store.publish_version(spark, run_folder(spark, "close_universities"), changed)
+    return judged
+
+
 # Profiles and approximate aggregates
 def table_statistics(spark: SparkSession, root: str) -> DataFrame:
     return profile.table_statistics(_m(spark, root))
@@ -379,6 +387,19 @@ def admin_workload(spark: SparkSession, root: str) -> DataFrame:
     return insights.admin_workload(_m(spark, root), spark.read.parquet(os.path.join(root, "audit_log.parquet")))
 
 
+def also_bought(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.also_bought(_m(spark, root))
+
+
+def course_material_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return insights.course_material_gaps(_m(spark, root))
+
+
+def publish_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the five stored views for this session; rows of each."""
+    return views.publish_views(spark, root)
+
+
 # Building blocks over the stored tables
 def safe_average(spark: SparkSession, root: str) -> DataFrame:
     """Average non-null product rating per listing (0.0 with none), one place."""

@@ -30,19 +30,22 @@ def stored_purchase_schema():
     return SCHEMAS["purchases"]
 
 
-def number_audit_events(events: DataFrame, after: F.Column) -> DataFrame:
-    """Give audit events ids after ``after`` in (event type, source id) order."""
+def number_audit_events(spark: SparkSession, root: str, events: DataFrame) -> DataFrame:
+    """Give audit events ids in (event type, source id) order that no other run gets."""
     src = F.coalesce("purchase_id", "barter_id", "loan_id", "admin_id")
-    keyed = events.withColumn("__src", src)
-    numbered = sequence_numbers(keyed, ["event_type", "__src"], start=after + F.lit(1), out="audit_id")
-    return numbered.select(*[f.name for f in AUDIT_SCHEMA.fields])
+    numbered = sequence_numbers(events.withColumn("__src", src), ["event_type", "__src"], out="audit_id")
+
+    def largest_stored() -> int:
+        stored = store.read_appended(spark, root, "audit_log", AUDIT_SCHEMA)
+        return stored.agg(F.coalesce(F.max("audit_id"), F.lit(0))).first()[0]
+
+    first = store.reserve_ids(spark, root, "audit_log", numbered.count(), largest_stored)
+    return numbered.withColumn("audit_id", F.col("audit_id") + (first - 1)).select(*[f.name for f in AUDIT_SCHEMA.fields])
 
 
 def append_audit_events(spark: SparkSession, root: str, events: DataFrame) -> DataFrame:
-    """Append events to the audit log under ``root`` with ids after the largest stored one."""
-    existing = store.read_appended(spark, root, "audit_log", AUDIT_SCHEMA)
-    top = existing.agg(F.coalesce(F.max("audit_id"), F.lit(0))).scalar()
-    store.append_run(spark, root, {"audit_log": number_audit_events(events, top)})
+    """Append events to the audit log under ``root`` and return the whole log."""
+    store.append_run(spark, root, {"audit_log": number_audit_events(spark, root, events)})
     return store.read_appended(spark, root, "audit_log", AUDIT_SCHEMA)
 
 
@@ -61,9 +64,7 @@ def ingest_purchases_into(spark: SparkSession, m: Marketplace, incoming: DataFra
     fresh = distinct_purchases(incoming).join(seen, "purchase_id", "left_anti")
     verdicts = cut_lineage(validation.validate_purchases(m, fresh), "verdicts")
     accepted = verdicts.where(F.col("reject_reason").isNull())
-    existing_audit = store.read_appended(spark, root, "audit_log", AUDIT_SCHEMA)
-    top = existing_audit.agg(F.coalesce(F.max("audit_id"), F.lit(0))).scalar()
-    events = number_audit_events(audit.audit_purchases(accepted, actor, recorded_at), top)
+    events = number_audit_events(spark, root, audit.audit_purchases(accepted, actor, recorded_at))
     run = store.append_run(spark, root, {
         "purchases": accepted.select(*[f.name for f in SCHEMAS["purchases"].fields]),
         "quarantine": verdicts.where(F.col("reject_reason").isNotNull()).select(
@@ -77,9 +78,7 @@ def read_ingest_run(spark: SparkSession, root: str, run_id: str | None = None) -
     """Verdicts stored by ingest runs (one run, or all committed runs)."""
     def one(name, schema):
         df = store.read_appended(spark, root, name, schema)
-        if run_id is not None and "run_id" in df.columns:
-            df = df.where(F.col("run_id") == F.lit(run_id))
-        return df
+        return df if run_id is None else df.where(F.col("run_id") == F.lit(run_id))
 
     accepted = one("purchases", stored_purchase_schema()).select(
         *PURCHASE_COLUMNS, F.lit(None).cast("string").alias("reject_reason"))
@@ -129,3 +128,11 @@ def append_links(spark: SparkSession, root: str, name: str, incoming: DataFrame,
     existing = store.read_appended(spark, root, name, schema)
     store.append_run(spark, root, {name: links.append_new_links(existing, incoming, keys)})
     return store.read_appended(spark, root, name, schema).select(*incoming.columns)
+
+
+def over_clustered_tables(spark: SparkSession, m: Marketplace) -> Marketplace:
+    """``m`` with purchases and listings read from the tables that ``store_clustered_tables`` stored.
+
+    Purchases then lie together by listing, so that sums per listing move none of them.
+    """
+    return m.with_tables(purchases=spark.table("purchases_by_listing"), listings=spark.table("listings_by_seller"))

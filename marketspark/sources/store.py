@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -32,6 +34,16 @@ def write_clustered(df: DataFrame, name: str, path: str, bucket_by: str, sort_by
     return df.sparkSession.table(name)
 
 
+def append_clustered(df: DataFrame, name: str) -> DataFrame:
+    """Add rows to a table that :func:`write_clustered` stored, in its own buckets and order; return the table."""
+    spark = df.sparkSession
+    described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    (bucket_by,), sort_by = (described[c].strip("[]").replace("`", "").split(", ") for c in ("Bucket Columns", "Sort Columns"))
+    (df.select(*spark.table(name).columns).hint("rebalance", F.col(bucket_by)).write.mode("append").format("parquet")
+     .bucketBy(int(described["Num Buckets"]), bucket_by).sortBy(*sort_by).saveAsTable(name))
+    return spark.table(name)
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -104,12 +116,61 @@ def committed_runs(spark: SparkSession, root: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(marker_dir))
 
 
-def read_appended(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    """Rows of the committed runs of append-only table ``name`` (empty when none)."""
-    fs, _, jvm = _hadoop_fs(spark, root)
-    paths = [os.path.join(root, name, f"run_id={r}") for r in committed_runs(spark, root)]
-    paths = [p for p in paths if fs.exists(jvm.org.apache.hadoop.fs.Path(p))]
-    if not paths:
-        return spark.createDataFrame([], schema).withColumn("run_id", F.lit(None).cast("string"))
-    return (spark.read.schema(schema).option("basePath", os.path.join(root, name))
-            .parquet(*paths))
+def read_appended(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame:
+    """Rows of the committed runs of append-only table ``name`` (empty when none).
+
+    Adds ``run_id``.  The runs are listed once, however many there are, and Spark lists their files.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = StructType(schema.fields + [StructField("run_id", StringType())])
+    folder = os.path.join(root, name)
+    fs, path, _ = _hadoop_fs(spark, folder)
+    runs = committed_runs(spark, root) if fs.exists(path) else []
+    if not runs:
+        return spark.createDataFrame([], schema)
+    committed = ", ".join("'" + run.replace("'", "\\'") + "'" for run in runs)
+    return spark.read.schema(schema).parquet(folder).where(f"run_id IN ({committed})")
+
+
+IDS_FOLDER = "_ids"
+
+
+def _create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file that holds ``text`` at once; false if it exists, also if another writer was faster."""
+    fs, target, jvm = _hadoop_fs(spark, path)
+    draft = jvm.org.apache.hadoop.fs.Path(os.path.join(os.path.dirname(path), f".{uuid.uuid4().hex}"))
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    try:
+        if fs.getScheme() != "file":
+            return fs.rename(draft, target)
+        # Local file systems replace the target of a renaming, but not that of a link.
+        os.link(draft.toUri().getPath(), target.toUri().getPath())
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        fs.delete(draft, False)
+
+
+def reserve_ids(spark: SparkSession, root: str, name: str, count: int, after: Callable[[], int] = lambda: 0) -> int:
+    """The first of ``count`` ids of table ``name`` that no other run gets, also one that runs at the same time.
+
+    The first reservation begins above ``after()``.  Ids that a failed run had reserved stay unused.
+    On a file system other than local disks and HDFS, renaming must fail where the target exists.
+    """
+    folder = os.path.join(root, IDS_FOLDER, name)
+    fs, path, jvm = _hadoop_fs(spark, folder)
+    fs.mkdirs(path)
+    while True:
+        taken = [s.getPath().getName() for s in fs.listStatus(path)]
+        latest = max((int(t) for t in taken if t.isdigit()), default=None)
+        if latest is None:
+            first = after() + 1
+        else:
+            stream = fs.open(jvm.org.apache.hadoop.fs.Path(path, str(latest)))
+            first = int(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            stream.close()
+        if count < 1 or _create_once(spark, os.path.join(folder, str(first)), str(first + count)):
+            return first

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
-from marketspark.operators import audit, links, validation
-from marketspark.plans import workflows
+from marketspark.operators import audit, key_graph, links, metrics, validation
+from marketspark.plans import jobs, workflows
 from marketspark.sources import store
 from marketspark.sources.marketplace import read_marketplace
 from marketspark.sources.schemas import AUDIT_SCHEMA
@@ -38,6 +39,62 @@ def test_audit_ids_continue_after_the_largest(spark, data_dir, scratch):
     assert top[0] == top[1] == top[2] == n + m.loans.count()
 
 
+def test_writers_at_once_get_different_ids(spark, data_dir, scratch):
+    with ThreadPoolExecutor(8) as pool:
+        firsts = list(pool.map(lambda n: store.reserve_ids(spark, scratch, "orders", n, lambda: 100), [5] * 20))
+    assert sorted(firsts) == list(range(101, 201, 5))
+    m = read_marketplace(spark, os.path.join(data_dir, "sf0.001"))
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda events: workflows.append_audit_events(spark, scratch, events),
+                      [audit.audit_loans(m.loans), audit.audit_barters(m.barters)]))
+    log = store.read_appended(spark, scratch, "audit_log", AUDIT_SCHEMA)
+    assert log.count() == log.select("audit_id").distinct().count() == m.loans.count() + m.barters.count()
+
+
+def test_a_log_of_many_runs_is_listed_once(spark, scratch, monkeypatch):
+    for i in range(30):
+        store.append_run(spark, scratch, {"numbers": spark.range(i, i + 1)}, run_id=f"{i:04d}e5")
+    spark.range(5).write.parquet(os.path.join(scratch, "numbers", "run_id=unfinished"))
+    calls = []
+    real = store._hadoop_fs
+    monkeypatch.setattr(store, "_hadoop_fs", lambda *a: calls.append(a) or real(*a))
+    rows = store.read_appended(spark, scratch, "numbers", "id long")
+    assert len(calls) == 2
+    assert sorted(map(tuple, rows.collect())) == [(i, f"{i:04d}e5") for i in range(30)]
+
+
+def test_revenue_over_clustered_tables_moves_no_purchase(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    jobs.store_clustered_tables(spark, root)
+    m = read_marketplace(spark, root)
+    stored = workflows.over_clustered_tables(spark, m)
+    plan = metrics.listing_revenue(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "purchases_by_listing" in plan and "Exchange" not in plan
+    late = m.purchases.limit(3).withColumn("purchase_id", F.col("purchase_id") + 10**12).withColumn("purchased_at", F.col("ingested_at"))
+    store.append_clustered(late, "purchases_by_listing")
+    plan = metrics.listing_revenue(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    stored = workflows.over_clustered_tables(spark, m)
+    expected = metrics.seller_revenue(m.with_tables(purchases=m.purchases.unionByName(late)), 0)
+    got = metrics.seller_revenue(stored, 0)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_closed_universities_leave_no_key_behind(spark, data_dir):
+    m = read_marketplace(spark, os.path.join(data_dir, "odd"))
+    log = spark.read.parquet(os.path.join(data_dir, "odd", "audit_log.parquet"))
+    ids = [r[0] for r in m.universities.select("university_id").collect()]
+    judged, after = key_graph.close_universities(m, log, ids)
+    gone = judged.where("deleted").select("item_kind", F.col("item_id").alias("id"))
+    assert gone.where("item_kind = 'user'").count() > 0 and after["courses"].join(m.universities, "university_id").isEmpty()
+    for key in key_graph.KEYS:
+        kind = {"users": "user", "courses": "course", "universities": "university"}[key.parent]
+        table = after.get(key.table, (m.tables() | {"audit_log": log})[key.table])
+        named = table.select((F.explode(key.column) if key.rule == "unlink" else F.col(key.column)).alias("id"))
+        assert named.join(gone.where(F.col("item_kind") == kind), "id", "left_semi").isEmpty(), key
+    assert after["audit_log"].count() == log.count() and after["products"].count() == m.products.count()
+
+
 def test_sanction_run_publishes_every_table_of_one_version(spark, data_dir, scratch):
     m = read_marketplace(spark, os.path.join(data_dir, "sf0.001"))
     version = workflows.run_sanctions(spark, m, scratch)
