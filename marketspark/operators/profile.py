@@ -32,10 +32,14 @@ def _cells(name: str, df: DataFrame) -> DataFrame:
 
     The text form is one-to-one for every atomic type in the tables (integers,
     decimals of one scale, timestamps, strings), so distinct counts are kept.
+    Texts of more than 64 bytes are replaced by their SHA-256 digest, so that no long text moves.
     """
+    def short(value: F.Column) -> F.Column:
+        return F.when(F.octet_length(value) > 64, F.sha2(value, 256)).otherwise(value)
+
     cols = atomic_columns(df)
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), v.cast("string").alias("value"))
-                      for c, v in cols])
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), (
+        short(v) if df.select(v).schema[0].dataType == T.StringType() else v.cast("string")).alias("value")) for c, v in cols])
     return df.select(F.inline(cells))
 
 

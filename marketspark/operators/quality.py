@@ -246,46 +246,31 @@ REFERENCES = (
 )
 
 
-def orphans(child: DataFrame, key: str, fk: str, parent_keys: DataFrame) -> DataFrame:
-    """(row_key, missing_value) of ``child`` rows whose non-null ``fk`` has no parent.
+def check_references(m: Marketplace) -> DataFrame:
+    """Foreign-key values naming no parent row; a null key passes.
 
-    The distinct foreign-key values are checked first, so a hot key is reduced
-    by partial aggregation before any join; only rows holding a missing value
-    are then picked out.
+    All keys of a row are taken out together.  Distinct values are checked first, so a hot key is reduced before
+    any join; only rows that hold a missing value are then picked out.
     """
-    refs = child.select(F.col(key).cast("long").alias("row_key"),
-                        F.col(fk).cast("long").alias("missing_value")).where(
-        F.col("missing_value").isNotNull())
-    values = refs.select("missing_value").distinct()
-    missing = values.join(parent_keys.select(F.col(parent_keys.columns[0]).alias("missing_value")),
-                          "missing_value", "left_anti")
-    return refs.join(missing, "missing_value", "left_semi").select("row_key", "missing_value")
-
+    def named_by(r: Reference) -> Column:
+        return F.transform(r.column if r.is_list else F.array(r.column), lambda value: F.struct(
+            F.lit(r.column).alias("column_name"), F.lit(r.parent_role or r.parent).alias("parent"),
+            value.cast("long").alias("missing_value")))
 
-def check_references(m: Marketplace) -> DataFrame:
-    """Foreign-key values naming no parent row; a null key passes."""
-    tables = checked_tables(m)
-    parent_keys = {
-        ("universities", None): m.universities.select("university_id"),
-        ("listings", None): m.listings.select("listing_id"),
-        ("loans", None): m.loans.select("loan_id"),
-        ("courses", None): m.courses.select("course_id"),
-        ("users", None): m.users.select("user_id"),
-        ("users", "seller"): m.sellers().select("user_id"),
-        ("users", "admin"): m.admins().select("user_id"),
-        ("users", "buyer"): m.buyers().select("user_id"),
-    }
     parts = []
-    for ref in REFERENCES:
-        child = tables[ref.table]
-        key = child.columns[0]
-        if ref.is_list:
-            child = child.select(key, F.explode(ref.column).alias(ref.column))
-        found = orphans(child, key, ref.column, parent_keys[(ref.parent, ref.parent_role)])
-        parts.append(found.select(F.lit(ref.table).alias("table_name"),
-                                  F.lit(ref.column).alias("column_name"),
-                                  "row_key", "missing_value"))
-    return _union(parts).distinct()
+    for table, child in checked_tables(m).items():
+        keys = [named_by(r) for r in REFERENCES if r.table == table]
+        if keys:
+            parts.append(child.select(F.lit(table).alias("table_name"), F.col(child.columns[0]).cast("long").alias("row_key"),
+                                      F.inline(F.concat(*keys))))
+    named = _union(parts).where("missing_value IS NOT NULL")
+    roles = F.array_compact(F.array(F.lit("users"), *(F.when(F.col(r).isNotNull(), r) for r in ("seller", "admin", "buyer"))))
+    parents = _union([m.users.select(F.explode(roles).alias("parent"), F.col("user_id").alias("missing_value"))] + [
+        table.select(F.lit(name).alias("parent"), F.col(table.columns[0]).alias("missing_value"))
+        for name, table in (("universities", m.universities), ("listings", m.listings), ("loans", m.loans), ("courses", m.courses))])
+    missing = named.select("parent", "missing_value").distinct().join(parents, ["parent", "missing_value"], "left_anti")
+    return named.join(missing, ["parent", "missing_value"], "left_semi").select(
+        "table_name", "column_name", "row_key", "missing_value").distinct()
 
 
 def data_quality_report(m: Marketplace) -> DataFrame:

@@ -66,13 +66,22 @@ def seller_reliability(m: Marketplace, k: int = 10, ids: Sequence[int] | DataFra
         "reliability", reliability_expr(F.col("completed_sales"), F.col("rating"), mu, k))
 
 
-def product_sale_score(m: Marketplace, k: int = 10) -> DataFrame:
-    """Each product's sale score: the reliability of its listing's seller."""
+def product_sale_score(m: Marketplace, k: int = 10, ids: Sequence[int] | DataFrame | None = None) -> DataFrame:
+    """Each product's sale score: the reliability of its listing's seller, or the mean rating if it has none.
+
+    With ``ids`` (a list or a one-column DataFrame of product ids) one row per distinct id; an id that is no
+    product scores the mean rating.
+    """
     mu = mean_seller_rating(m)
+    products = m.products.select("product_id", "listing_id")
+    if ids is not None:
+        if not isinstance(ids, DataFrame):
+            ids = m.users.sparkSession.createDataFrame([(int(i),) for i in ids], "product_id long")
+        wanted = ids.select(F.col(ids.columns[0]).cast("long").alias("product_id")).distinct()
+        products = wanted.join(products, "product_id", "left")
     rel = seller_reliability(m, k).select("seller_id", "reliability")
     return (
-        m.products.select("product_id", "listing_id")
-        .join(m.listings.select("listing_id", "seller_id"), "listing_id", "left")
+        products.join(m.listings.select("listing_id", "seller_id"), "listing_id", "left")
         .join(rel, "seller_id", "left")
         .select("product_id", "seller_id",
                 F.coalesce("reliability", mu).cast("decimal(10,4)").alias("score"))

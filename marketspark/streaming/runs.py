@@ -14,9 +14,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketspark.functions.time import DEFAULT_AS_OF, ts_literal
 from marketspark.plans.storage import run_folder
 from marketspark.sources.marketplace import read_marketplace
-from marketspark.streaming import jobs as sj
+from marketspark.streaming import due_loans, jobs as sj
 from marketspark.streaming.common import latest_per_key, read_batches, run_to_end, stream_from_root
 
 SELLER_REVENUE_SCHEMA = "seller_id long, revenue decimal(25,2), purchase_count long, batch_id long"
@@ -77,3 +78,13 @@ def stream_sanction_requests(spark: SparkSession, root: str) -> DataFrame:
     run_to_end(sj.start_sanction_requests(m, stream_from_root(spark, root, "sanction_requests"),
                                           sink, ckpt))
     return sj.read_sanction_decisions(spark, sink)
+
+
+def stream_due_loans(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Loans whose item was still out when they fell due before ``as_of``."""
+    sink, ckpt = _folders(spark, "stream_due_loans")
+    clock = os.path.join(os.path.dirname(sink), "clock")
+    spark.range(1).select(ts_literal(as_of).alias("now")).write.parquet(clock)
+    ticks = spark.readStream.schema("now timestamp_ntz").parquet(clock)
+    run_to_end(due_loans.start_due_loans(stream_from_root(spark, root, "loans"), ticks, sink, ckpt))
+    return spark.read.schema(due_loans.EVENT_SCHEMA).parquet(sink)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marketspark.operators import metrics, rankings, recommend
+from marketspark.operators import metrics, rankings, recommend, scoring
 from tests.builders import T0, collect, d, marketplace, user
 
 
@@ -44,3 +44,9 @@ def test_busy_buyers_count_for_every_pair_of_listings(spark):
     assert collect(recommend.also_bought(m, buyer_listings=2)) == whole
     assert [r for r in whole if r[0] == 1][0] == (1, 1, 2, 2, 1.0) and {r[2] for r in whole} == {1, 2, 4, 5, 6, 7}
     assert [r[2] for r in collect(recommend.also_bought(m, top=2)) if r[0] == 3] == [4, 5]
+
+
+def test_chosen_products_are_scored_and_unknown_ones_get_the_mean(spark):
+    m = marketplace(spark, users=[user(1, seller=(8, 10)), user(2, seller=(4, 10))], listings=[listing(1), listing(2, seller=2)],
+                    products=[(i, i, d(5), None, "NUEVO", 1, [], []) for i in (1, 2)])
+    assert collect(scoring.product_sale_score(m, ids=[1, 1, 77])) == [(1, 1, d("7.0000")), (77, None, d("6.0000"))]

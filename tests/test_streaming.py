@@ -12,7 +12,8 @@ from marketspark.operators import audit, metrics, sanctions, validation
 from marketspark.sources.marketplace import read_marketplace, table_path
 from marketspark.streaming import jobs as sj
 from marketspark.streaming.common import latest_per_key, read_batches, run_to_end, stream_table
-from marketspark.streaming import runs
+from marketspark.streaming import due_loans, runs
+from tests import oracle
 
 
 def split_table(src: str, dest: str, order: str, parts: int) -> list[str]:
@@ -114,3 +115,25 @@ def test_sanction_stream_equals_batch_after_restart(spark, odd, scratch):
     new = sanctions.new_sanctions(m)
     assert ids.select("sanction_id", "request_id").exceptAll(
         new.select("sanction_id", "request_id")).count() == 0
+
+
+def test_due_loans_are_reported_once_when_time_reaches_them(spark, odd, scratch):
+    sink, ckpt, clock = (os.path.join(scratch, name) for name in ("sink", "ckpt", "clock"))
+    times = iter(["2025-03-01 00:00:00", "2026-07-01 00:00:00"])
+
+    def start(loans):
+        now = next(times)
+        spark.sql(f"SELECT timestamp_ntz'{now}' AS now").write.mode("append").parquet(clock)
+        return due_loans.start_due_loans(loans, spark.readStream.schema("now timestamp_ntz").parquet(clock), sink, ckpt)
+
+    seen = []
+
+    def start_and_look(loans):
+        if os.path.exists(sink):
+            seen.append(spark.read.parquet(sink).agg({"due_at": "max", "loan_id": "count"}).first())
+        return start(loans)
+
+    _two_runs(spark, start_and_look, scratch, "loans", table_path(odd, "loans"), "requested_at")
+    assert seen[0][0].year <= 2025 and seen[0][1] > 0
+    n, bad = oracle.compare(spark.read.parquet(sink), oracle.duck(odd), due_loans.DUE_LOANS_SQL)
+    assert n > seen[0][1] and not bad, bad
