@@ -3,12 +3,14 @@
 Each document's set of shingles gets a SetSketch: every register holds the exponentially spaced
 level of the smallest of one random order's values, cut off at both ends.  Sketches of two sets merge by
 the larger register, and the more two sets share, the more registers agree.  Groups of registers
-(bands) gather documents that may be alike; inside each gathered cluster the similarity is
-estimated from how many registers are larger, equal and smaller, by maximum likelihood, and pairs
-whose estimate comes near the limit are confirmed on their full sets.
-
-Equal sets are compared once, by one representative.  A link is lost only if two sets at the limit
-share no band: with the default 24 bands of 6 registers, once in 80,000 pairs at a similarity of 0.85.
+(bands) gather documents that may be alike.  Inside each gathered cluster only documents that share one of their
+rarest shingles meet, as any two that reach the limit do, so pages of one template with different contents
+cost little.  Their similarity is estimated from how many registers are larger, equal and smaller, by maximum
+likelihood, and pairs whose estimate comes near the limit are confirmed on their full sets.
+
+Equal sets are compared once, by one representative.  A link can be lost in two ways: two sets at the limit share no
+band (with the default 24 bands of 6 registers, once in 80,000 pairs at a similarity of 0.85), or their estimate
+falls short of the limit by more than four standard errors.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
 #: Base of the register levels, rate of the exponential values, and the highest level.
 BASE, RATE, TOP = 1.001, 20.0, 2**16 - 2
-#: Shingles that the sets of one block hold in all: 8 bytes each.
-BLOCK_SHINGLES = 4_000_000
+#: Shingles that the sets of one block hold in all, 8 bytes each; a short text counts as so many.
+BLOCK_SHINGLES, SHORT_TEXT = 4_000_000, 200
 
 
 @lru_cache(maxsize=1)
@@ -106,6 +108,31 @@ def sketches(documents: DataFrame, width: int) -> DataFrame:
     return texts(documents).mapInArrow(run, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
+def _shared_rare_shingles(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, list[list[tuple[int, int]]]]:
+    """Which earlier sets each set has to be compared with.
+
+    With shingles ordered from rare to common, two sets that reach the limit share one among the first of either, so
+    only these are listed.  Returns the numbers of sets, listed by shingle, and for each set
+    the ranges of that list which hold the earlier sets that share one of its rare shingles, the rarest first.
+    """
+    size = np.array([len(s) for s in sets])
+    _, which, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rarity = np.empty(len(count), dtype=np.int64)
+    rarity[np.argsort(count, kind="stable")] = np.arange(len(count))
+    owner, rank = np.repeat(np.arange(len(sets)), size), rarity[which]
+    order = np.lexsort((rank, owner))
+    place = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
+    early = order[place < np.repeat(size - -(-percent * size // 100) + 1, size)]
+    owner, rank = owner[early], rank[early]
+    order = np.lexsort((owner, rank))
+    owner, rank = owner[order], rank[order]
+    begin = np.searchsorted(rank, rank)
+    ranges: list[list[tuple[int, int]]] = [[] for _ in sets]
+    for at in np.flatnonzero(begin < np.arange(len(rank))):
+        ranges[owner[at]].append((begin[at], at))
+    return owner, ranges
+
+
 def _links_in_cluster(width: int, percent: int):
     margin = 4 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
 
@@ -119,25 +146,37 @@ def _links_in_cluster(width: int, percent: int):
             for begin, end in slices(chunk):
                 sets += shingle_sets(chunk.slice(begin, end - begin), width)
         size = np.array([len(s) for s in sets])
-        sketch = np.array([registers(s) for s in sets])
+        sketch, sketched = np.zeros((len(ids), REGISTERS), dtype=np.uint16), np.zeros(len(ids), dtype=bool)
+        listed, ranges = _shared_rare_shingles(sets, percent)
         group = np.arange(len(ids))
         found = []
-        for i in range(1, len(ids)):
-            others = np.flatnonzero((group[:i] != group[i]) & ((block[:i] != block[i]) | (low == high))
-                                    & (100 * np.minimum(size[:i], size[i]) >= percent * np.maximum(size[:i], size[i])))
-            if not len(others):
+        for i, sharing in enumerate(ranges):
+            if not sharing:
                 continue
-            larger = (sketch[i] > sketch[others]).sum(axis=1)
-            smaller = (sketch[i] < sketch[others]).sum(axis=1)
-            alike = estimated_similarity(larger, smaller, size[i], size[others])
-            near = others[alike >= percent / 100 - margin][np.argsort(-alike[alike >= percent / 100 - margin])]
-            for j in near:
-                if group[j] == group[i]:
+            open_ = ((group[:i] != group[i]) & ((block[:i] != block[i]) | (low == high))
+                     & (100 * np.minimum(size[:i], size[i]) >= percent * np.maximum(size[:i], size[i])))
+            for begin, end in sharing:
+                others = listed[begin:end]
+                others = others[open_[others]]
+                if not len(others):
                     continue
-                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * both >= percent * (size[i] + size[j] - both):
-                    found.append((ids[i], ids[j]))
-                    group[group == group[i]] = group[j]
+                open_[others] = False
+                for j in [i, *others[~sketched[others]]]:
+                    sketch[j], sketched[j] = registers(sets[j]), True
+                larger = (sketch[i] > sketch[others]).sum(axis=1)
+                smaller = (sketch[i] < sketch[others]).sum(axis=1)
+                alike = estimated_similarity(larger, smaller, size[i], size[others])
+                near = others[alike >= percent / 100 - margin][np.argsort(-alike[alike >= percent / 100 - margin])]
+                for j in near:
+                    if group[j] == group[i]:
+                        continue
+                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * both >= percent * (size[i] + size[j] - both):
+                        found.append((ids[i], ids[j]))
+                        group[group == group[i]] = group[j]
+                        open_ &= group[:i] != group[i]
+                if not open_.any():
+                    break
         if not found:
             return None
         a, b = np.array(found, dtype=np.int64).T
@@ -163,7 +202,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     gathered = connected_components(
         banded.join(first, "band").where("a <> leader").select("a", F.col("leader").alias("b")).distinct())
     members = gathered.join(leaders.select(F.col("leader").alias("node"), "n_shingles"), "node")
-    blocks = meeting_blocks(members, "label", "node", "n_shingles", BLOCK_SHINGLES).withColumnRenamed("node", "doc_id")
+    weighed = members.withColumn("weight", F.greatest("n_shingles", F.lit(SHORT_TEXT)))
+    blocks = meeting_blocks(weighed, "label", "node", "weight", BLOCK_SHINGLES).withColumnRenamed("node", "doc_id")
     whole = texts(documents).join(blocks, "doc_id").dropDuplicates(["doc_id", "low", "high"])
     links = map_groups(whole, ["label", "low", "high"], _links_in_cluster(width, percent), "a long, b long")
     joined = connected_components(links)

@@ -23,8 +23,10 @@ from marketspark.llm.tables import texts
 from marketspark.llm.words import NOT_ALPHANUMERIC, slices, word_hashes
 
 PREFIXES = (4, 5, 6)
-#: Labelled documents of each kind that the model is trained on, and the longest text among them.
-SAMPLE_PER_LABEL, SAMPLE_CHARS = 2000, 50_000
+#: Labelled documents of each kind that the model is trained on, and the longest text among them: 40 million characters at most.
+SAMPLE_PER_LABEL, SAMPLE_CHARS = 2000, 10_000
+#: Share of its documents that are toxic where a spelling is toxic; clean texts may use it now and then.
+MOSTLY = 0.65
 #: Weight of the toxic tag before any training: without labels no text is toxic.
 UNTRAINED = -5.0
 #: Words that the training takes at a time as one chain, and chains with and without known words in all.
@@ -72,7 +74,7 @@ class ToxicWords:
             rate_toxic = np.clip(toxic / np.maximum(toxic + rest, 1), 1e-9, 1 - 1e-9)
             # Log-likelihood against the share of toxic documents; chance alone passes it once in a hundred samples.
             gain = toxic * np.log(rate_toxic / share) + rest * np.log((1 - rate_toxic) / (1 - share))
-            chosen.append(key[(rate_toxic > 0.98) & (gain > np.log(100 * max(len(key), 1)))])
+            chosen.append(key[(rate_toxic > MOSTLY) & (gain > np.log(100 * max(len(key), 1)))])
         keys = np.unique(np.concatenate(chosen)) if chosen else np.zeros(0, dtype=np.uint64)
         known = _known(keys, spelled)
         tags = ((known < len(keys)).any(axis=1) & (label[doc] == 1)).astype(np.int64)
@@ -170,7 +172,7 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_L
         usable.where("toxic = 0").orderBy(order).limit(per_label))
     whole = texts(documents).where(F.char_length("text").between(1, SAMPLE_CHARS))
     return ToxicWords.train([(r.text, r.toxic) for r in whole.join(F.broadcast(sample), "doc_id")
-                            .select("text", "toxic").dropDuplicates(["text"]).collect()])
+                            .groupBy("text").agg(F.max("toxic").alias("toxic")).collect()])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicWords) -> DataFrame:
