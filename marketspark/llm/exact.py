@@ -33,6 +33,10 @@ class DigestIndex:
     def read(self) -> DataFrame | None:
         return self.spark.table(self.table) if self.spark.catalog.tableExists(self.table) else None
 
+    def _store(self, groups: DataFrame) -> None:
+        (groups.select("digest", "keep_id").repartition(self.buckets, "digest").write.mode("append")
+         .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table))
+
     def add(self, documents: DataFrame) -> DataFrame:
         """Append the new digests among ``documents``; return every row with the document that stays for it.
 
@@ -47,12 +51,19 @@ class DigestIndex:
         groups = rows.groupBy("digest").agg(
             F.min(F.struct((-F.col("length")).alias("shorter"), "doc_id"))["doc_id"].alias("keep_id"),
             F.count(F.lit(1)).alias("group_size"))
-        seen = self.read()
-        new = groups if seen is None else groups.hint("merge").join(seen.select("digest"), "digest", "left_anti")
-        (new.select("digest", "keep_id").repartition(self.buckets, "digest").write.mode("append")
-         .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table))
+        if self.read() is None:
+            self._store(groups.limit(0))
+        self._store(groups.hint("merge").join(self.read().select("digest"), "digest", "left_anti"))
         # Stored apart, so that a text with a large share of all rows can be split in the last join.
         stays = cut_lineage(self.read().hint("merge").join(groups.select("digest", "group_size"), "digest"), "exact")
         return rows.join(stays, "digest").select(
             "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def within(documents: DataFrame) -> DataFrame:
+    """What :meth:`DigestIndex.add` returns for ``documents`` alone, with an index that lasts only for this call."""
+    index = DigestIndex(documents.sparkSession)
+    found = index.add(documents)
+    documents.sparkSession.sql(f"DROP TABLE {index.table}")
+    return found

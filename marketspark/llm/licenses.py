@@ -21,35 +21,35 @@ NAMES = {
     "mit-0": ("mit", r"mit (?:0|no attribution)"),
     "apache-1": ("apache", r"apache(?: software)?(?: license)?(?: version)? 1(?: [01])?"),
     "apache-2": ("apache", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
-    "gpl-1": ("gpl gpl1 general", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?1(?: 0)?"),
-    "gpl-2": ("gpl gpl2 general", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?2(?: 0)?"),
-    "gpl-3": ("gpl gpl3 general", r"(?:gnu )?(?:gpl|general public license)(?: version| v)? ?3(?: 0)?"),
-    "gpl": ("gnu", r"gnu (?:gpl|general public license)"),
-    "lgpl-2": ("lgpl lgpl2 lesser", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?2(?: [01])?"),
-    "lgpl-3": ("lgpl lgpl3 lesser", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?3(?: 0)?"),
-    "agpl-3": ("agpl agpl3 affero", r"(?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?3(?: 0)?"),
-    "gfdl": ("documentation", r"(?:gnu )?free documentation license(?: version 1 [123])?"),
+    "gpl-1": ("gpl gpl1 gplv1 general", r"(?:gnu )?(?:gpl|general public license)(?: version | v|v| )?1(?: 0)?"),
+    "gpl-2": ("gpl gpl2 gplv2 general", r"(?:gnu )?(?:gpl|general public license)(?: version | v|v| )?2(?: 0)?"),
+    "gpl-3": ("gpl gpl3 gplv3 general", r"(?:gnu )?(?:gpl|general public license)(?: version | v|v| )?3(?: 0)?"),
+    "gpl": ("gpl gnu", r"(?:gpl|gnu (?:gpl|general public license))"),
+    "lgpl-2": ("lgpl lgpl2 lgplv2 lesser", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version | v|v| )?2(?: [01])?"),
+    "lgpl-3": ("lgpl lgpl3 lgplv3 lesser", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version | v|v| )?3(?: 0)?"),
+    "agpl-3": ("agpl agpl3 agplv3 affero", r"(?:gnu )?(?:agpl|affero general public license)(?: version | v|v| )?3(?: 0)?"),
+    "gfdl": ("documentation gfdl", r"(?:gfdl|(?:gnu )?free documentation license)(?: version)?(?: 1 [123])?"),
     "bsd-2": ("bsd freebsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
     "bsd-3": ("bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|revised bsd|modified bsd)"),
     "bsd-4": ("bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)"),
     "bsd-0": ("bsd 0bsd", r"(?:bsd zero clause|zero clause bsd|0bsd)"),
     "isc": ("isc", r"isc"),
-    "mpl-1": ("mozilla", r"mozilla public license(?: version)? 1(?: [01])?"),
-    "mpl-2": ("mozilla", r"mozilla public license(?: version)? 2(?: 0)?"),
-    "epl-1": ("eclipse", r"eclipse public license(?: version| v)? 1(?: 0)?"),
-    "epl-2": ("eclipse", r"eclipse public license(?: version| v)? 2(?: 0)?"),
+    "mpl-1": ("mozilla mpl", r"(?:mpl|mozilla public license)(?: version)? 1(?: [01])?"),
+    "mpl-2": ("mozilla mpl", r"(?:mpl|mozilla public license)(?: version)? 2(?: 0)?"),
+    "epl-1": ("eclipse epl", r"(?:epl|eclipse public license)(?: version| v)? 1(?: 0)?"),
+    "epl-2": ("eclipse epl", r"(?:epl|eclipse public license)(?: version| v)? 2(?: 0)?"),
     "edl": ("eclipse", r"eclipse distribution license(?: version| v)?(?: 1(?: 0)?)?"),
     "cddl-1": ("cddl development", r"(?:cddl|common development and distribution license)(?: version)?(?: 1 [01])?"),
-    "cpl": ("common", r"common public license(?: version)?(?: 1(?: 0)?)?"),
-    "eupl": ("european", r"european union public licen[cs]e(?: version| v)?(?: 1 [0-2])?"),
-    "artistic-1": ("artistic", r"artistic license(?: version)? 1(?: 0)?"),
-    "artistic-2": ("artistic", r"artistic license(?: version)? 2(?: 0)?"),
+    "cpl": ("common cpl", r"(?:cpl|common public license)(?: version)?(?: 1(?: 0)?)?"),
+    "eupl": ("european eupl", r"(?:eupl|european union public licen[cs]e)(?: version| v)?(?: 1 [0-2])?"),
+    "artistic-1": ("artistic", r"artistic(?: license)?(?: version)? 1(?: 0)?"),
+    "artistic-2": ("artistic", r"artistic(?: license)?(?: version)? 2(?: 0)?"),
     "zlib": ("zlib", r"zlib(?: libpng)?"),
     "libpng": ("libpng", r"libpng(?: version)?(?: 2)?"),
-    "boost": ("boost", r"boost software license(?: version)?(?: 1(?: 0)?)?"),
+    "boost": ("boost bsl", r"(?:bsl 1 0|boost(?: software license)?(?: version)?(?: 1(?: 0)?)?)"),
     "unlicense": ("unlicense", r"unlicense"),
     "wtfpl": ("wtfpl", r"wtfpl(?: version)?(?: 2)?"),
-    "python": ("python psf", r"(?:python software foundation|psf)(?: license)?(?: version)?(?: 2)?"),
+    "python": ("python psf", r"(?:python software foundation|python|psf)(?: license)?(?: version)?(?: 2(?: 0)?)?"),
     "php": ("php", r"php(?: license)?(?: version)?(?: 3(?: 01?)?)?"),
     "ruby": ("ruby", r"ruby"),
     "perl": ("perl", r"same terms as perl(?: itself)?"),
@@ -57,19 +57,19 @@ NAMES = {
     "curl": ("curl", r"curl"),
     "postgresql": ("postgresql", r"postgresql"),
     "sqlite": ("evil", r"may you do good and not evil"),
-    "ms-pl": ("microsoft", r"microsoft public license"),
-    "ms-rl": ("microsoft", r"microsoft reciprocal license"),
-    "ofl": ("font", r"(?:sil )?open font license(?: version)?(?: 1 [01])?"),
+    "ms-pl": ("microsoft ms", r"(?:ms pl|microsoft public license)"),
+    "ms-rl": ("microsoft ms", r"(?:ms rl|microsoft reciprocal license)"),
+    "ofl": ("font ofl", r"(?:ofl|(?:sil )?open font license)(?: version)?(?: 1 [01])?"),
     "ncsa": ("ncsa", r"(?:university of illinois )?ncsa(?: open source)?"),
-    "afl": ("academic", r"academic free license(?: version| v)?(?: [123](?: [01])?)?"),
-    "osl": ("open", r"open software license(?: version| v)?(?: [123](?: [01])?)?"),
-    "upl": ("universal", r"universal permissive license(?: version| v)?(?: 1(?: 0)?)?"),
-    "bsl": ("business", r"business source license(?: version)?(?: 1 1)?"),
-    "sspl": ("side", r"server side public license(?: version| v)?(?: 1)?"),
-    "elastic-2": ("elastic", r"elastic license(?: version)?(?: 2(?: 0)?)?"),
-    "odbl": ("database", r"open (?:data commons )?(?:open )?database license(?: version| v)?(?: 1(?: 0)?)?"),
-    "odc-by": ("commons", r"open data commons attribution(?: license)?(?: version| v)?(?: 1(?: 0)?)?"),
-    "pddl": ("dedication", r"public domain dedication and license"),
+    "afl": ("academic afl", r"(?:afl|academic free license)(?: version| v)?(?: [123](?: [01])?)?"),
+    "osl": ("osl open", r"(?:osl|open software license)(?: version| v)?(?: [123](?: [01])?)?"),
+    "upl": ("universal upl", r"(?:upl|universal permissive license)(?: version| v)?(?: 1(?: 0)?)?"),
+    "bsl": ("busl business", r"(?:busl|business source license)(?: version)?(?: 1 1)?"),
+    "sspl": ("side sspl", r"(?:sspl|server side public license)(?: version| v)?(?: 1(?: 0)?)?"),
+    "elastic-2": ("elastic", r"elastic(?: license)?(?: version)?(?: 2(?: 0)?)?"),
+    "odbl": ("database odbl", r"(?:odbl|open (?:data commons )?(?:open )?database license)(?: version| v)?(?: 1(?: 0)?)?"),
+    "odc-by": ("commons odc", r"(?:odc by|open data commons attribution)(?: license)?(?: version| v)?(?: 1(?: 0)?)?"),
+    "pddl": ("dedication pddl", r"(?:pddl(?: 1 0)?|public domain dedication and license)"),
     "cc0": ("cc0", r"cc0(?: 1 0)?(?: universal)?"),
     "cc-by": ("cc", r"cc by(?: [1-4] [05])?"),
     "cc-by-sa": ("cc", r"cc by sa(?: [1-4] [05])?"),
@@ -83,6 +83,14 @@ NAMES = {
     "cc-by-nc ": ("creative", r"creative commons attribution non ?commercial(?: [1-4] [05])?"),
     "cc-by-nc-sa ": ("creative", r"creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?"),
     "cc-by-nc-nd ": ("creative", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1-4] [05])?"),
+    "lgpl": ("lgpl lesser", r"(?:gnu )?(?:lgpl|lesser general public license)"),
+    "agpl": ("agpl affero", r"(?:gnu )?(?:agpl|affero general public license)"),
+    "bsd": ("bsd", r"bsd"),
+    "ecl-2": ("ecl educational", r"(?:ecl|educational community license)(?: version)? 2(?: 0)?"),
+    "cecill": ("cecill", r"cecill(?: [12] [01])?"),
+    "zpl": ("zpl zope", r"(?:zpl|zope public license)(?: version)?(?: [12] [01])?"),
+    "x11": ("x11", r"x11"),
+    "w3c": ("w3c", r"w3c"),
 }
 #: Sentences of the licences themselves: label, keywords and wording.
 CLAUSES = [
@@ -107,7 +115,7 @@ PHRASES = [("mit", "mit", "under the mit license"), ("apache-2", "apache", "apac
 #: Kinds of rules from strong to weak: strength, confidence, and how they wrap a licence's name.
 KINDS = [
     (4, 1.0, r"spdx license identifier {}(?: only| or later)?"),
-    (3, 0.9, r"(?:licensed|released|distributed|available|published|provided|covered|used) (?:\S+ ){{0,2}}?(?:under|by) "
+    (3, 0.9, r"(?:licensed|released|distributed|available|published|provided|covered|used) (?:\S+ ){{0,2}}?under "
              r"(?:the )?(?:terms of )?(?:the )?{}(?: (?:public |international )?licen[cs]e)?"),
     (2, 0.7, r"{}(?: licen[cs]ed?)"),
     (1, 0.4, r"licen[cs]e (?:is |type |name )?(?:the )?{}"),

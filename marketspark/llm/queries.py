@@ -57,7 +57,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The document that stays for each text, by a new index of digests."""
-    return exact.DigestIndex(spark).add(read_table(spark, root, "documents"))
+    return exact.within(read_table(spark, root, "documents"))
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
