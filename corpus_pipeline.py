@@ -25,9 +25,10 @@ def _only(documents: DataFrame, keep: Callable[[DataFrame], DataFrame], once: bo
     For rows without a doc_id, ``keep`` gets a hash of their text in its place; they are returned without one.
     """
     name = F.coalesce(F.col("doc_id"), F.xxhash64(F.coalesce(F.col("text"), F.lit(""))))
-    kept = keep(documents.withColumn("doc_id", name)).select(F.col("doc_id").alias("kept_name"))
-    named = documents.withColumn("kept_name", name).join(kept, "kept_name", "left_semi")
-    return (named.dropDuplicates(["kept_name"]) if once else named).select(*documents.columns)
+    kept = keep(documents.withColumn("doc_id", name)).select(F.col("doc_id").alias("name"))
+    # The rows travel as one value, so that no column of theirs can clash with the name.
+    named = documents.select(name.alias("name"), F.struct(*documents.columns).alias("row")).join(kept, "name", "left_semi")
+    return (named.dropDuplicates(["name"]) if once else named).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every text, and one row of every document."""
-    return _only(docs, lambda named: exact.DigestIndex(spark).add(named).where("kept"), once=True)
+    return _only(docs, lambda named: exact.within(named).where("kept"), once=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
