@@ -75,11 +75,54 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
             .drop("__rn", BATCH_COLUMN))
 
 
-def start_update_sink(df: DataFrame, folder: str, checkpoint: str,
+def _batches(spark: SparkSession, folder: str, complete: bool = False) -> list[int]:
+    """Ids of the batches under ``folder``, if wanted only of those that were written to their end."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in fs.listStatus(path)] if fs.exists(path) else []
+    named = [p for p in found if p.getName().startswith(f"{BATCH_COLUMN}=")]
+    return sorted(int(p.getName().split("=")[1]) for p in named
+                  if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
+def read_latest(spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The current row of every key of a change log written by :func:`start_update_sink`.
+
+    Reads the newest folded state and the batches after it, so the cost follows the number of keys.
+    """
+    folded = _folded(folder)
+    states = _batches(spark, folded, complete=True)
+    rows = spark.createDataFrame([], schema)
+    newer = [b for b in _batches(spark, folder) if not states or b > states[-1]]
+    for base, batches in ((folded, states[-1:]), (folder, newer)):
+        if batches:
+            paths = [os.path.join(base, f"{BATCH_COLUMN}={b}") for b in batches]
+            rows = rows.unionByName(spark.read.schema(schema).option("basePath", base).parquet(*paths))
+    return latest_per_key(rows, keys)
+
+
+def _folded(folder: str) -> str:
+    return folder.rstrip("/") + "-folded"
+
+
+#: Batches after which the changes are folded into one state.
+FOLD_EVERY = 50
+
+
+def start_update_sink(df: DataFrame, folder: str, checkpoint: str, keys: Sequence[str],
                       trigger: dict | None = None) -> StreamingQuery:
-    """Run an aggregating stream in update mode into a batch-keyed change log."""
+    """Run an aggregating stream in update mode into a batch-keyed change log.
+
+    Every :data:`FOLD_EVERY` batches the current row of each key is written as one new state beside the log.
+    A state counts once it is complete; a crash on the way leaves the one before it in use.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, folder, batch_id)
+        if (batch_id + 1) % FOLD_EVERY == 0:
+            spark = batch.sparkSession
+            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema) + f", {BATCH_COLUMN} long"
+            write_batch(read_latest(spark, folder, schema, keys), _folded(folder), batch_id)
 
     return _start(df.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 

@@ -104,7 +104,7 @@ def start_seller_revenue(m: Marketplace, purchases: DataFrame, sink: str, checkp
     per_seller = (distinct_purchase_stream(purchases).join(sellers, "listing_id")
                   .groupBy("seller_id").agg(F.sum("amount").alias("revenue"),
                                             F.count(F.lit(1)).alias("purchase_count")))
-    return start_update_sink(per_seller, sink, checkpoint, trigger)
+    return start_update_sink(per_seller, sink, checkpoint, ["seller_id"], trigger)
 
 
 def start_highest_offer(offers: DataFrame, sink: str, checkpoint: str,
@@ -112,7 +112,7 @@ def start_highest_offer(offers: DataFrame, sink: str, checkpoint: str,
     """Highest offer and offer count per listing, updated per micro-batch."""
     per_listing = offers.groupBy("listing_id").agg(F.max("amount").alias("highest_offer"),
                                                    F.count(F.lit(1)).alias("offer_count"))
-    return start_update_sink(per_listing, sink, checkpoint, trigger)
+    return start_update_sink(per_listing, sink, checkpoint, ["listing_id"], trigger)
 
 
 def start_payment_method_volume(purchases: DataFrame, sink: str, checkpoint: str,
@@ -122,7 +122,7 @@ def start_payment_method_volume(purchases: DataFrame, sink: str, checkpoint: str
                .groupBy(F.trunc(F.to_date("purchased_at"), "month").alias("month"),
                         F.lower("payment_method").alias("payment_method"))
                .agg(F.sum("amount").alias("volume"), F.count(F.lit(1)).alias("purchase_count")))
-    return start_update_sink(monthly, sink, checkpoint, trigger)
+    return start_update_sink(monthly, sink, checkpoint, ["month", "payment_method"], trigger)
 
 
 def start_sanction_requests(m: Marketplace, requests: DataFrame, sink: str, checkpoint: str,

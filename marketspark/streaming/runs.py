@@ -18,7 +18,7 @@ from marketspark.functions.time import DEFAULT_AS_OF, ts_literal
 from marketspark.plans.storage import run_folder
 from marketspark.sources.marketplace import read_marketplace
 from marketspark.streaming import due_loans, jobs as sj
-from marketspark.streaming.common import latest_per_key, read_batches, run_to_end, stream_from_root
+from marketspark.streaming.common import read_latest, run_to_end, stream_from_root
 
 SELLER_REVENUE_SCHEMA = "seller_id long, revenue decimal(25,2), purchase_count long, batch_id long"
 HIGHEST_OFFER_SCHEMA = ("listing_id long, highest_offer decimal(15,2), offer_count long, "
@@ -52,7 +52,7 @@ def stream_seller_revenue(spark: SparkSession, root: str) -> DataFrame:
     m = read_marketplace(spark, root)
     sink, ckpt = _folders(spark, "stream_seller_revenue")
     run_to_end(sj.start_seller_revenue(m, stream_from_root(spark, root, "purchases"), sink, ckpt))
-    latest = latest_per_key(read_batches(spark, sink, SELLER_REVENUE_SCHEMA), ["seller_id"])
+    latest = read_latest(spark, sink, SELLER_REVENUE_SCHEMA, ["seller_id"])
     return latest.select("seller_id", F.col("revenue").cast("decimal(25,2)").alias("revenue"),
                          "purchase_count")
 
@@ -60,14 +60,13 @@ def stream_seller_revenue(spark: SparkSession, root: str) -> DataFrame:
 def stream_highest_offer(spark: SparkSession, root: str) -> DataFrame:
     sink, ckpt = _folders(spark, "stream_highest_offer")
     run_to_end(sj.start_highest_offer(stream_from_root(spark, root, "offers"), sink, ckpt))
-    return latest_per_key(read_batches(spark, sink, HIGHEST_OFFER_SCHEMA), ["listing_id"])
+    return read_latest(spark, sink, HIGHEST_OFFER_SCHEMA, ["listing_id"])
 
 
 def stream_payment_method_volume(spark: SparkSession, root: str) -> DataFrame:
     sink, ckpt = _folders(spark, "stream_payment_method_volume")
     run_to_end(sj.start_payment_method_volume(stream_from_root(spark, root, "purchases"), sink, ckpt))
-    latest = latest_per_key(read_batches(spark, sink, PAYMENT_VOLUME_SCHEMA),
-                            ["month", "payment_method"])
+    latest = read_latest(spark, sink, PAYMENT_VOLUME_SCHEMA, ["month", "payment_method"])
     return latest.select("month", "payment_method",
                          F.col("volume").cast("decimal(25,2)").alias("volume"), "purchase_count")
 

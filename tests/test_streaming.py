@@ -12,7 +12,7 @@ from marketspark.operators import audit, metrics, sanctions, validation
 from marketspark.sources.marketplace import read_marketplace, table_path
 from marketspark.streaming import jobs as sj
 from marketspark.streaming.common import latest_per_key, read_batches, run_to_end, stream_table
-from marketspark.streaming import due_loans, runs
+from marketspark.streaming import common, due_loans, runs
 from tests import oracle
 
 
@@ -137,3 +137,18 @@ def test_due_loans_are_reported_once_when_time_reaches_them(spark, odd, scratch)
     assert seen[0][0].year <= 2025 and seen[0][1] > 0
     n, bad = oracle.compare(spark.read.parquet(sink), oracle.duck(odd), due_loans.DUE_LOANS_SQL)
     assert n > seen[0][1] and not bad, bad
+
+
+def test_folded_states_give_the_same_result_as_all_batches(spark, odd, scratch, monkeypatch):
+    monkeypatch.setattr(common, "FOLD_EVERY", 2)
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    _two_runs(spark, lambda s: sj.start_highest_offer(s, sink, ckpt), scratch, "offers", table_path(odd, "offers"), "offered_at")
+    states = sorted(os.listdir(f"{sink}-folded"))
+    assert states == ["batch_id=1", "batch_id=3", "batch_id=5"]
+    # A state that a crash left unfinished: rows, but no mark of completion.
+    spark.sql("SELECT 1L AS listing_id, 0.00BD AS highest_offer, 7L AS offer_count").write.parquet(f"{sink}-folded/batch_id=9")
+    os.remove(f"{sink}-folded/batch_id=9/_SUCCESS")
+    got = common.read_latest(spark, sink, runs.HIGHEST_OFFER_SCHEMA, ["listing_id"])
+    n, bad = oracle.compare(got, oracle.duck(odd), metrics.HIGHEST_OFFER_WITH_COUNT_SQL)
+    assert n and not bad, bad
+    assert all("batch_id=5" in name for name in got.inputFiles())
