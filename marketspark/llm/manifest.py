@@ -107,7 +107,8 @@ def _descend(tops: DataFrame, rounds: list[DataFrame], levels: int) -> DataFrame
         kind = nodes.schema["row"].dataType.simpleString()
         messages = tops.select("tree", F.col("position").alias("block"), "proof", "tree_root", "root")
         tops = map_groups(nodes.unionByName(messages, allowMissingColumns=True), ["tree", "block"],
-                          partial(_down, levels=levels), f"tree string, position long, row {kind}, proof {PROOF}, tree_root string, root string")
+                          partial(_down, levels=levels),
+                          f"tree string, position long, row {kind}, proof {PROOF}, tree_root string, root string")
         tops = cut_lineage(tops, "manifest") if at else tops
     return tops
 
