@@ -34,12 +34,16 @@ def _cells(name: str, df: DataFrame) -> DataFrame:
     decimals of one scale, timestamps, strings), so distinct counts are kept.
     Texts of more than 64 bytes are replaced by their SHA-256 digest, so that no long text moves.
     """
-    def short(value: F.Column) -> F.Column:
+    schema = df.schema
+
+    def short(column: str, value: F.Column) -> F.Column:
+        parent, _, field = column.partition(".")
+        kind = schema[parent].dataType[field].dataType if field else schema[parent].dataType
+        if kind != T.StringType():
+            return value.cast("string")
         return F.when(F.octet_length(value) > 64, F.sha2(value, 256)).otherwise(value)
 
-    cols = atomic_columns(df)
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), (
-        short(v) if df.select(v).schema[0].dataType == T.StringType() else v.cast("string")).alias("value")) for c, v in cols])
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), short(c, v).alias("value")) for c, v in atomic_columns(df)])
     return df.select(F.inline(cells))
 
 
