@@ -50,7 +50,7 @@ KEYS = (
 )
 
 
-def _naming(tables: dict[str, DataFrame], keys: Sequence[Key], items: DataFrame, out: str) -> DataFrame:
+def naming_rows(tables: dict[str, DataFrame], keys: Sequence[Key], items: DataFrame, out: str) -> DataFrame:
     """How many rows name each of ``items`` through ``keys``; repeated rows of a table count once."""
     found = [items.select("item_id").limit(0)]
     for key in keys:
@@ -73,8 +73,8 @@ def delete_rows(tables: dict[str, DataFrame], requests: Sequence[tuple[str, Data
         rows, key = tables[name], tables[name].columns[0]
         items = cut_lineage(ids.select(F.col(ids.columns[0]).alias("item_id")).distinct().join(
             rows.select(F.col(key).alias("item_id")), "item_id", "left_semi"), "delete-rows")
-        blocking = _naming(tables, [k for k in of if k.rule == "restrict"], items, "blocking_rows")
-        cleared = _naming(tables, [k for k in of if k.rule == "clear"], items, "cleared_keys")
+        blocking = naming_rows(tables, [k for k in of if k.rule == "restrict"], items, "blocking_rows")
+        cleared = naming_rows(tables, [k for k in of if k.rule == "clear"], items, "cleared_keys")
         none = F.lit(0).cast("long")
         free = F.coalesce("blocking_rows", none) == 0
         verdicts = cut_lineage(items.join(blocking, "item_id", "left").join(cleared, "item_id", "left").select(

@@ -27,7 +27,7 @@ def atomic_columns(df: DataFrame) -> list[tuple[str, F.Column]]:
     return out
 
 
-def _cells(name: str, df: DataFrame) -> DataFrame:
+def _cells(df: DataFrame) -> DataFrame:
     """One (column_name, value) row per cell of the atomic columns, values as text.
 
     The text form is one-to-one for every atomic type in the tables (integers,
@@ -65,7 +65,7 @@ def table_statistics(m: Marketplace) -> DataFrame:
     """
     parts = []
     for name, df in m.tables().items():
-        values = (_cells(name, df).groupBy("column_name", "value")
+        values = (_cells(df).groupBy("column_name", "value")
                   .agg(F.count(F.lit(1)).alias("n")))
         per_column = values.groupBy("column_name").agg(
             F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("non_null"),
@@ -83,19 +83,20 @@ def approx_distinct(col: F.Column, lg_config_k: int = 14) -> F.Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(col.cast("string"), lg_config_k))
 
 
-
-def approx_table_statistics(m: Marketplace, lg_config_k: int = 14) -> DataFrame:
-    """Profile with approximate distinct counts from HyperLogLog sketches.
+def column_sketches(name: str, df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Row and value counts and a HyperLogLog sketch of every atomic column; sketches of several parts can be merged.
 
     Sketches pass over empty strings, so every value is counted with a letter before it.
     """
-    parts = []
-    for name, df in m.tables().items():
-        per_column = _cells(name, df).groupBy("column_name").agg(
-            F.count("value").alias("non_null"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "value"), lg_config_k)).alias("distinct_count"))
-        parts.append(_finish(name, df, per_column))
-    return _union(parts)
+    return _cells(df).groupBy(F.lit(name).alias("table_name"), "column_name").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count("value").alias("non_null"),
+        F.hll_sketch_agg(F.concat(F.lit("="), "value"), lg_config_k).alias("sketch"))
+
+
+def approx_table_statistics(m: Marketplace, lg_config_k: int = 14) -> DataFrame:
+    """Profile with approximate distinct counts from HyperLogLog sketches."""
+    return _union([_finish(name, df, column_sketches(name, df, lg_config_k).select(
+        "column_name", "non_null", F.hll_sketch_estimate("sketch").alias("distinct_count"))) for name, df in m.tables().items()])
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -113,21 +113,24 @@ def product_score_outliers(m: Marketplace, k: int = 10, sigmas: float = 2.0) ->
     )
 
 
-def recompute_seller_ratings(m: Marketplace) -> DataFrame:
-    """Every seller's rating recomputed from their rated products.
+def recompute_seller_ratings(m: Marketplace, ids: DataFrame | None = None) -> DataFrame:
+    """Every seller's rating recomputed from their rated products, or that of the sellers in ``ids`` (one column).
 
     new_rating is the average of the non-null ratings of products in the
     seller's listings, half up to one place, or 0.0 with none; services never
     count.  Ratings are aggregated per listing first, then per seller.
     """
-    per_listing = m.products.where(F.col("rating").isNotNull()).groupBy("listing_id").agg(
-        F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
-    per_seller = (per_listing.join(m.listings.select("listing_id", "seller_id"), "listing_id")
+    sellers = m.sellers().select(F.col("user_id").alias("seller_id"), F.col("seller.rating").alias("old_rating"))
+    listings, products = m.listings.select("listing_id", "seller_id"), m.products.where(F.col("rating").isNotNull())
+    if ids is not None:
+        wanted = ids.select(F.col(ids.columns[0]).cast("long").alias("seller_id")).distinct()
+        sellers, listings = (rows.join(wanted, "seller_id", "left_semi") for rows in (sellers, listings))
+        products = products.join(listings, "listing_id", "left_semi")
+    per_listing = products.groupBy("listing_id").agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
+    per_seller = (per_listing.join(listings, "listing_id")
                   .groupBy("seller_id").agg(F.sum("s").alias("s"), F.sum("n").alias("n")))
     return (
-        m.sellers().select(F.col("user_id").alias("seller_id"),
-                           F.col("seller.rating").alias("old_rating"))
-        .join(per_seller, "seller_id", "left")
+        sellers.join(per_seller, "seller_id", "left")
         .select(
             "seller_id", "old_rating",
             F.coalesce("n", F.lit(0)).cast("long").alias("rated_products"),
@@ -137,6 +140,30 @@ def recompute_seller_ratings(m: Marketplace) -> DataFrame:
     )
 
 
+def _differing(before: DataFrame, after: DataFrame, keys: Sequence[str], value: str | None = None) -> DataFrame:
+    """The distinct ``keys`` whose number of rows, or sum of ``value``, is not the same in both tables."""
+    amount = F.lit(0).cast("decimal(3,1)") if value is None else F.col(value)
+    signed = [rows.select(*keys, F.lit(sign).alias("rows"), (amount * sign).alias("amount")) for rows, sign in ((before, -1), (after, 1))]
+    return (signed[0].unionAll(signed[1]).groupBy(*keys).agg(F.sum("rows").alias("rows"), F.sum("amount").alias("amount"))
+            .where("rows <> 0 or amount <> 0").select(*keys))
+
+
+def changed_sellers(before: Marketplace, after: Marketplace) -> DataFrame:
+    """Sellers whose rating may differ after a change from ``before``, in which all ratings are right.
+
+    Those are the sellers of listings whose rated products are other ones, of listings that came, went or changed
+    hands, and users whose own stored rating changed or who became sellers.  Both versions are reduced to sums by
+    listing before they meet, so an unchanged row never joins anything.
+    """
+    listings = [m.listings.select("listing_id", "seller_id") for m in (before, after)]
+    rated = [m.products.where("rating is not null").select("listing_id", "rating") for m in (before, after)]
+    stored = [m.sellers().select(F.col("user_id").alias("seller_id"), F.coalesce(F.col("seller.rating").cast("string"), F.lit("")).alias("rating"))
+              for m in (before, after)]
+    of_products = listings[1].join(_differing(*rated, ["listing_id"], "rating"), "listing_id", "left_semi")
+    return (of_products.select("seller_id").unionAll(_differing(*listings, ["listing_id", "seller_id"]).select("seller_id"))
+            .unionAll(_differing(*stored, ["seller_id", "rating"]).select("seller_id")).distinct())
+
+
 def unknown_sellers(m: Marketplace, ids: DataFrame) -> DataFrame:
     """Requested seller ids that name no seller, with reason ``unknown_seller``."""
     wanted = ids.select(F.col(ids.columns[0]).cast("long").alias("seller_id")).distinct()
@@ -147,10 +174,7 @@ def unknown_sellers(m: Marketplace, ids: DataFrame) -> DataFrame:
 
 def rerated_users(m: Marketplace, ids: DataFrame | None = None) -> DataFrame:
     """The users table with recomputed seller ratings (all sellers or ``ids``)."""
-    new = recompute_seller_ratings(m).select("seller_id", "new_rating")
-    if ids is not None:
-        wanted = ids.select(F.col(ids.columns[0]).cast("long").alias("seller_id")).distinct()
-        new = new.join(wanted, "seller_id", "left_semi")
+    new = recompute_seller_ratings(m, ids).select("seller_id", "new_rating")
     joined = m.users.join(new, m.users["user_id"] == new["seller_id"], "left")
     seller = F.when(
         F.col("seller").isNull(), F.col("seller")

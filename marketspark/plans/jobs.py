@@ -12,10 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.operators import approx, audit, catalog, deletes, graph, insights, links, metrics
-from marketspark.operators import key_graph, profile, recommend
+from marketspark.functions.time import months_before, ts_literal
+from marketspark.operators import accounts, approx, audit, catalog, deletes, graph, insights, links, metrics
+from marketspark.operators import key_graph, lending, pricing, profile, recommend
 from marketspark.operators import models, quality, rankings, removals, sanctions, scoring, validation
-from marketspark.plans import ordered, views, workflows
+from marketspark.plans import ordered, statistics, views, workflows
 from marketspark.plans.storage import cut_lineage, run_folder
 from marketspark.sources import generate, loading, store
 from marketspark.sources.marketplace import read_marketplace, read_table
@@ -276,6 +277,26 @@ def archive_transactions(spark: SparkSession, root: str) -> DataFrame:
         "audit_id", *removals.ARCHIVED_KEYS.values())
 
 
+def rerate_changed_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Rate all sellers, delete catalogue items, then rate again only the sellers who lost some; return those ratings."""
+    m, folder = _m(spark, root), run_folder(spark, "rerate_changed_sellers")
+    first = workflows.rerate_sellers(spark, m, folder)
+    before = m.with_tables(users=store.read_version(spark, folder, "users", first))
+    judged = cut_lineage(removals.judge_catalogue_deletion(before, removals.catalogue_request(before)), "delete_catalogue_items")
+    changed = removals.apply_catalogue_deletion(before, judged)
+    second = store.publish_version(spark, folder, {name: changed[name] for name in ("listings", "products")})
+    after = before.with_tables(**{name: store.read_version(spark, folder, name, second) for name in ("listings", "products")})
+    return workflows.rerate_changed_sellers(spark, before, after, folder)
+
+
+def merge_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Merge accounts with one e-mail address, publishing all changed tables as one version; return who was merged."""
+    log = spark.read.parquet(os.path.join(root, "audit_log.parquet"))
+    merged, changed = accounts.merge_duplicate_accounts(_m(spark, root), log)
+    store.publish_version(spark, run_folder(spark, "merge_duplicate_accounts"), changed)
+    return merged
+
+
 def close_universities(spark: SparkSession, root: str) -> DataFrame:
     """Close a university, publishing all changed tables as one version; return what was deleted and what blocked the rest."""
     log = spark.read.parquet(os.path.join(root, "audit_log.parquet"))
@@ -293,6 +314,16 @@ def approx_table_statistics(spark: SparkSession, root: str) -> DataFrame:
     return profile.approx_table_statistics(_m(spark, root))
 
 
+def refresh_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Store the tables, then the purchases that arrived in the last month, with a statistics refresh after each load."""
+    m, folder = _m(spark, root), run_folder(spark, "refresh_statistics")
+    late = F.coalesce(F.col("ingested_at") >= months_before(ts_literal(), 1), F.lit(False))
+    store.append_run(spark, folder, m.tables() | {"purchases": m.purchases.where(~late)})
+    statistics.refresh_statistics(spark, folder)
+    store.append_run(spark, folder, {"purchases": m.purchases.where(late)})
+    return statistics.refresh_statistics(spark, folder)
+
+
 def approx_distinct_buyers_per_seller(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_distinct_buyers_per_seller(_m(spark, root))
 
@@ -395,6 +426,14 @@ def course_material_gaps(spark: SparkSession, root: str) -> DataFrame:
     return insights.course_material_gaps(_m(spark, root))
 
 
+def peak_concurrent_loans(spark: SparkSession, root: str) -> DataFrame:
+    return lending.peak_concurrent_loans(_m(spark, root))
+
+
+def price_guide(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.price_guide(_m(spark, root))
+
+
 def publish_views(spark: SparkSession, root: str) -> DataFrame:
     """Publish the five stored views for this session; rows of each."""
     return views.publish_views(spark, root)

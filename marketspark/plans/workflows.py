@@ -121,6 +121,18 @@ def rerate_sellers(spark: SparkSession, m: Marketplace, root: str,
     return store.publish_version(spark, root, tables)
 
 
+def rerate_changed_sellers(spark: SparkSession, before: Marketplace, after: Marketplace, root: str) -> DataFrame:
+    """Publish the users of ``after`` with ratings renewed for the sellers whose products changed since ``before``.
+
+    With right ratings in ``before``, the table equals that of :func:`rerate_sellers` over ``after``.  Returns
+    the ratings that were computed (seller_id, old_rating, rated_products, new_rating).
+    """
+    changed = cut_lineage(scoring.changed_sellers(before, after), "changed-sellers")
+    version = store.publish_version(spark, root, {
+        "users": scoring.rerated_users(after, changed), "ratings": scoring.recompute_seller_ratings(after, changed)})
+    return store.read_version(spark, root, "ratings", version)
+
+
 def append_links(spark: SparkSession, root: str, name: str, incoming: DataFrame,
                  keys: list[str]) -> DataFrame:
     """Append links not yet stored to link table ``name``; return the whole table."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,8 +116,9 @@ def committed_runs(spark: SparkSession, root: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(marker_dir))
 
 
-def read_appended(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame:
-    """Rows of the committed runs of append-only table ``name`` (empty when none).
+def read_appended(spark: SparkSession, root: str, name: str, schema: StructType | str,
+                  only: Collection[str] | None = None) -> DataFrame:
+    """Rows of the committed runs of append-only table ``name`` (empty when none), or of the runs ``only``.
 
     Adds ``run_id``.  The runs are listed once, however many there are, and Spark lists their files.
     """
@@ -126,6 +127,8 @@ def read_appended(spark: SparkSession, root: str, name: str, schema: StructType
     folder = os.path.join(root, name)
     fs, path, _ = _hadoop_fs(spark, folder)
     runs = committed_runs(spark, root) if fs.exists(path) else []
+    if only is not None:
+        runs = [run for run in runs if run in only]
     if not runs:
         return spark.createDataFrame([], schema)
     committed = ", ".join("'" + run.replace("'", "\\'") + "'" for run in runs)
