@@ -3,8 +3,9 @@
 A table projects every normalised vector on random normal directions, shifts and cuts each
 projection into steps, and gathers the vectors whose steps all agree.  Cosine 0.98 is a distance
 of 0.2 between normalised vectors, where one projection agrees with probability 0.89; with eight projections a
-table and 20 tables, a pair at that limit is missed once in 30,000 cases and a closer one less often.
-Every gathered pair is then compared by its exact cosine.
+table and 28 tables, a pair at that limit is missed once in two million cases and a closer one less often.
+Buckets are found from the keys alone; a vector is sent only to those that it shares, and every gathered pair is
+compared by its exact cosine.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from marketspark.llm.groups import map_groups, meeting_blocks
 from marketspark.llm.words import mix
@@ -67,7 +69,7 @@ def _links_in_bucket(min_cosine: float):
         block, at = table.column("block").to_numpy(), table.column("at")[0].as_py()
         same_block = table.column("low")[0].as_py() == table.column("high")[0].as_py()
         unit = _normalised(table.column("vector").chunk(0))
-        keys = table.column("keys").chunk(0).flatten().to_numpy().reshape(len(ids), TABLES)[:, :at]
+        keys = table.column("keys").chunk(0).flatten().to_numpy().reshape(len(ids), at)
         group = np.arange(len(ids))
         found = []
         for begin in range(0, len(ids), 512):
@@ -99,18 +101,23 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = 0.98) -> DataFrame:
     vector itself).  A vector that is null, empty or zero, or has a null or infinite component or no
     label, links with nothing.  Equal vectors are compared once and count as many times as they occur.
     """
-    vector = F.transform("embedding", lambda x: x.cast("double"))
+    kind = "float" if embeddings.schema["embedding"].dataType == ArrayType(FloatType()) else "double"
+    vector = F.col("embedding").cast(f"array<{kind}>")
     whole = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(whole & F.exists("vector", lambda x: x != 0) & F.col("label").isNotNull(), F.lit(False))
     rows = embeddings.select("vec_id", "label", vector.alias("vector")).withColumn("usable", usable)
     leaders = rows.where("usable").groupBy("label", "vector").agg(
         F.min("vec_id").alias("leader"), F.count(F.lit(1)).alias("copies"))
     hashed = cut_lineage(leaders.mapInArrow(
-        _hash_vectors, "label int, vector array<double>, leader long, copies long, keys array<long>"), "near-vectors")
-    buckets = hashed.select("*", F.posexplode("keys").alias("at", "key"), F.lit(1).alias("weight")).withColumn(
-        "key", F.xxhash64("label", F.size("vector"), "key"))
-    links = cut_lineage(map_groups(meeting_blocks(buckets, "key", "leader", "weight", BLOCK_VECTORS),
-                                   ["key", "low", "high"], _links_in_bucket(min_cosine), "a long, links long, b long"),
+        _hash_vectors, f"label int, vector array<{kind}>, leader long, copies long, keys array<long>"), "near-vectors")
+    # Ids may repeat, so a vector is found again by its id and its value.
+    code = F.xxhash64("label", "vector").alias("code")
+    buckets = hashed.select("leader", code, "label", F.size("vector").alias("length"), F.posexplode("keys").alias("at", "key")).select(
+        "leader", "code", "at", F.xxhash64("label", "length", "key").alias("key"), F.lit(1).alias("weight"))
+    shared = meeting_blocks(buckets, "key", "leader", "weight", BLOCK_VECTORS).drop("weight")
+    met = shared.join(hashed.select("leader", code, "vector", "copies", F.col("keys").alias("all_keys")), ["leader", "code"]).withColumn(
+        "keys", F.slice("all_keys", F.lit(1), F.col("at"))).drop("all_keys")
+    links = cut_lineage(map_groups(met, ["key", "low", "high"], _links_in_bucket(min_cosine), "a long, links long, b long"),
                         "near-vectors")
     counts = links.groupBy(F.col("a").alias("leader")).agg(F.sum("links").alias("links"))
     joined = connected_components(links.select("a", "b")).toDF("leader", "smallest")
