@@ -2,7 +2,7 @@
 
 Texts arrive as Arrow columns and are counted in slices of about equal bytes.  Each text is split
 before every run of spaces, which no piece of the vocabulary crosses, so the counts of the parts
-add up to the count of the text; a part that comes again is not encoded again.
+add up to the count of the text; a short part that comes again is not encoded again.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from marketspark.llm.words import slices
 
 #: How sentencepiece writes a space.
 SPACE = "▁"
-#: Parts whose counts a task remembers.
-KNOWN_PARTS = 500_000
+#: Parts whose counts a task remembers, and the characters of the longest of them.
+KNOWN_PARTS, KNOWN_LENGTH = 500_000, 40
 
 
 class PartCounter:
@@ -43,7 +43,11 @@ class PartCounter:
         # The encoder puts one space before what it is given; a lone space is left of a part of just that.
         tokens = self.encoder.encode([part[1:] for part in new], num_threads=1)
         self.known.update((part, len(ids) or 1) for part, ids in zip(new, tokens))
-        return [sum(map(self.known.__getitem__, p)) for p in parts]
+        counts = [sum(map(self.known.__getitem__, p)) for p in parts]
+        for part in new:
+            if len(part) > KNOWN_LENGTH:
+                del self.known[part]
+        return counts
 
 
 def count_tokens(documents: DataFrame, model_path: str, limit: int = 4096) -> DataFrame:
