@@ -5,7 +5,8 @@ distinct words with all their positions.  The lists are dealt by a hash of the w
 occurrences of a word meet where it is encoded; then they return to their block, where the ids are laid out by
 position.  Texts themselves never move, and lists travel packed, a few bytes a word.
 Words that fill more than a thousandth of a block are encoded once a block instead of once in all,
-so that no task gathers the positions of a very common word.
+so that no task gathers the positions of a very common word.  There are as many parts as shuffle partitions, so
+the words that a task holds stay few where those are chosen by the size of the corpus.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from marketspark.llm.words import word_hashes
 #: How the vocabulary's texts are split into words.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Parts into which all distinct words are dealt; each part's words are known to one task at a time.
+#: Parts into which all distinct words are dealt, at least; each part's words are known to one task at a time.
 PARTS = 256
 
 
@@ -71,7 +72,7 @@ def _cut(data: np.ndarray, ends: np.ndarray, form: Callable[[np.ndarray], bytes]
     return [zstandard.compress(form(data[a:b]), 3) for a, b in zip(np.append(0, ends[:-1]), ends)]
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_words(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """The distinct words of a block by part, with their times and positions; part -1 names the documents."""
     for number, batch in enumerate(batches):
         block = (TaskContext.get().partitionId() << 32) + number
@@ -82,8 +83,8 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         if len(coded.dictionary):
             codes = coded.indices.to_numpy()
             times = np.bincount(codes)
-            part = (word_hashes(coded.dictionary, np.zeros(256, dtype=bool))[0] % np.uint64(PARTS)).astype(np.int64)
-            part[times * 1000 > len(codes)] = PARTS
+            part = (word_hashes(coded.dictionary, np.zeros(256, dtype=bool))[0] % np.uint64(parts)).astype(np.int64)
+            part[times * 1000 > len(codes)] = parts
             # Words in order share their beginnings, so lists of them compress well.
             in_order = pc.sort_indices(coded.dictionary).to_numpy()
             by_part = in_order[np.argsort(part[in_order], kind="stable")]
@@ -96,12 +97,12 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             dictionary = coded.dictionary.take(pa.array(by_part)).cast(pa.large_binary())
             _, offsets, data = dictionary.buffers()
             edges = np.frombuffer(offsets, dtype=np.int64)[:len(dictionary) + 1]
-            parts, begins = np.unique(part[by_part], return_index=True)
+            used, begins = np.unique(part[by_part], return_index=True)
             ends = np.append(begins[1:], len(dictionary))
             columns = [_cut(np.frombuffer(data, dtype=np.uint8), edges[ends], np.ndarray.tobytes)]
             for numbers, upto in ((np.diff(edges), ends), (times, ends), (gaps, np.append(first, len(gaps))[ends])):
                 columns.append(_cut(numbers, upto, pack))
-            rows += [(block, p, block if p == PARTS else -1, *lists) for p, *lists in zip(parts.tolist(), *columns)]
+            rows += [(block, p, block if p == parts else -1, *lists) for p, *lists in zip(used.tolist(), *columns)]
         yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)],
                                          names=["block", "part", "apart", "words", "sizes", "times", "positions"])
 
@@ -144,6 +145,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN
     """
 
     narrow = max(ranks.values()) < 1 << 16
+    parts = max(PARTS, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
@@ -170,7 +172,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN
     # Unicode white space and letters, as the tokenizer's own pattern library has them.
     words = F.regexp_extract_all("text", F.lit("(?U)" + pattern), F.lit(0))
     distinct = texts(documents).select("doc_id", words.alias("words")).mapInArrow(
-        _distinct_words, "block long, part long, apart long, words binary, sizes binary, times binary, positions binary")
+        lambda batches: _distinct_words(batches, parts), "block long, part long, apart long, words binary, sizes binary, times binary, positions binary")
     encoded = distinct.repartition("part", "apart").sortWithinPartitions("part", "apart").mapInArrow(
         encode_words, "block long, part long, narrow boolean, ids binary, sizes binary, times binary, positions binary")
     return map_groups(encoded, ["block"], _lay_out, "doc_id long, ids array<int>")
