@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.text import fold, same_word
@@ -12,6 +12,11 @@ from marketspark.plans.storage import cut_lineage
 from marketspark.sources.marketplace import Marketplace
 
 
+def _band(amount: Column) -> Column:
+    """A number that grows with the amount, eight steps for each doubling."""
+    return (F.signum(amount) * F.floor(F.log2(F.abs(amount) + 1) * 8)).cast("int")
+
+
 def price_guide(m: Marketplace, as_of: str = DEFAULT_AS_OF, months: int = 6) -> DataFrame:
     """For every product on offer, how many comparable products sold lately, and their exact median amount.
 
@@ -32,23 +37,33 @@ def price_guide(m: Marketplace, as_of: str = DEFAULT_AS_OF, months: int = 6) ->
     recent = (m.stored_purchases("listing_id", "amount", "purchased_at")
               .where(F.col("purchased_at") >= months_before(ts_literal(as_of), months))
               .groupBy("listing_id", "amount").agg(F.count(F.lit(1)).alias("n")))
-    sales = cut_lineage(recent.join(sold_as, "listing_id").groupBy("sold_as", "amount").agg(F.sum("n").alias("n")), "price-guide")
+    sales = cut_lineage(recent.join(sold_as, "listing_id").groupBy("sold_as", "amount").agg(F.sum("n").alias("n"))
+                        .withColumn("band", _band(F.col("amount").cast("double"))), "price-guide")
 
     wanted = offered.select("labels").distinct().select("labels", F.explode("labels").alias("label"))
     on_sale = sales.select("sold_as").distinct().select("sold_as", F.explode("sold_as").alias("label"))
-    alike = wanted.join(on_sale, "label").select("labels", "sold_as").distinct()
-    amounts = cut_lineage(alike.join(sales, "sold_as").groupBy("labels", "amount").agg(F.sum("n").alias("n")), "price-guide")
+    alike = cut_lineage(wanted.join(on_sale, "label").select("labels", "sold_as").distinct(), "price-guide")
 
-    counts = amounts.groupBy("labels").agg(
-        F.sum("n").alias("comparable_sales"), F.coalesce(F.sum(F.when(F.col("amount").isNotNull(), F.col("n"))), F.lit(0)).alias("known"))
-    placed = running_total(amounts.where("amount is not null"), "n", ["amount"], ["labels"], out="upto").join(counts, "labels")
+    # Counts per band of amounts show in which one or two bands the middle lies; only their sales are put in order.
+    by_band = sales.groupBy("sold_as", "band").agg(F.sum("n").alias("n"))
+    bands = cut_lineage(alike.join(by_band, "sold_as").groupBy("labels", "band").agg(F.sum("n").alias("n")), "price-guide")
+    known = F.coalesce(F.sum(F.when(F.col("band").isNotNull(), F.col("n"))), F.lit(0))
+    counts = bands.groupBy("labels").agg(F.sum("n").alias("comparable_sales"), known.alias("known"))
+    up_to_band = Window.partitionBy("labels").orderBy("band").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first, second = F.floor((F.col("known") + 1) / 2), F.floor(F.col("known") / 2) + 1
 
-    def holds(place: F.Column) -> F.Column:
+    def holds(place: Column) -> Column:
         return ((F.col("upto") >= place) & (F.col("upto") - F.col("n") < place)).cast("int")
 
-    middle = holds(F.floor((F.col("known") + 1) / 2)) + holds(F.floor(F.col("known") / 2) + 1)
-    medians = placed.where(middle > 0).groupBy("labels").agg(
-        (F.sum(F.col("amount") * middle).cast("double") / 2).alias("median_amount"))
+    middle = (bands.where("band is not null").withColumn("upto", F.sum("n").over(up_to_band)).join(counts, "labels")
+              .where(holds(first) + holds(second) > 0)
+              .select("labels", "band", (F.col("upto") - F.col("n")).alias("below")))
+    amounts = (middle.join(alike, "labels").join(sales, ["sold_as", "band"])
+               .groupBy("labels", "band", "below", "amount").agg(F.sum("n").alias("n")))
+    placed = (running_total(amounts, "n", ["amount"], ["labels", "band"], out="in_band").join(counts, "labels")
+              .withColumn("upto", F.col("below") + F.col("in_band")))
+    medians = placed.groupBy("labels").agg(
+        (F.sum(F.col("amount") * (holds(first) + holds(second))).cast("double") / 2).alias("median_amount"))
     guide = counts.join(medians, "labels", "left")
     return offered.join(guide, "labels", "left").select(
         "product_id", "price", F.coalesce("comparable_sales", F.lit(0)).cast("long").alias("comparable_sales"), "median_amount")
