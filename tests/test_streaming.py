@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -14,6 +15,7 @@ from marketspark.streaming import jobs as sj
 from marketspark.streaming.common import latest_per_key, read_batches, run_to_end, stream_table
 from marketspark.streaming import common, due_loans, runs
 from tests import oracle
+from tests.builders import marketplace
 
 
 def split_table(src: str, dest: str, order: str, parts: int) -> list[str]:
@@ -139,6 +141,27 @@ def test_due_loans_are_reported_once_when_time_reaches_them(spark, odd, scratch)
     assert n > seen[0][1] and not bad, bad
 
 
+def test_loans_due_on_one_day_wait_in_few_groups(spark, scratch):
+    incoming, sink, ckpt, clock = (os.path.join(scratch, name) for name in ("loans", "sink", "ckpt", "clock"))
+    asked, due = dt.datetime(2025, 5, 1), dt.datetime(2025, 5, 9, 12)
+    loans = [(i, 9, i + 1, asked, asked, due + dt.timedelta(minutes=i % 60), None, "Activo") for i in range(100)]
+    marketplace(spark, loans=loans).loans.write.parquet(incoming)
+
+    def run_until(now):
+        spark.sql(f"SELECT timestamp_ntz'{now}' AS now").write.mode("append").parquet(clock)
+        query = due_loans.start_due_loans(stream_table(spark, incoming, "loans"),
+                                          spark.readStream.schema("now timestamp_ntz").parquet(clock), sink, ckpt)
+        run_to_end(query)
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"], spark.read.parquet(sink)
+
+    waiting, events = run_until("2025-05-09 12:30:00")
+    assert 0 < waiting <= due_loans.DAY_GROUPS
+    assert sorted(r.loan_id for r in events.collect()) == [i for i in range(100) if i % 60 < 30]
+    waiting, events = run_until("2025-05-10 00:00:00")
+    assert waiting == 0 and sorted((r.loan_id, r.listing_id, r.due_at) for r in events.collect()) == [
+        (x[0], x[2], x[5]) for x in loans]
+
+
 def test_folded_states_give_the_same_result_as_all_batches(spark, odd, scratch, monkeypatch):
     monkeypatch.setattr(common, "FOLD_EVERY", 2)
     sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
