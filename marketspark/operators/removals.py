@@ -128,7 +128,8 @@ def archive_transactions(m: Marketplace, audit_log: DataFrame, before: str = "20
         tables[f"archived_{name}"] = old[name].dropDuplicates() if name == "purchases" else old[name]
         tables[name] = m.tables()[name].join(ids, key, "left_anti").select(*m.tables()[name].columns)
         hit = ids.select(F.col(key).alias("archived"))
-        log = log.join(hit, F.col(key) == F.col("archived"), "left").withColumn(
+        # Most events name one kind of row; those without this key are spread by their own id, not gathered under null.
+        log = log.join(hit, (F.coalesce(key, "audit_id") == F.col("archived")) & (F.col(key) == F.col("archived")), "left").withColumn(
             key, F.when(F.col("archived").isNull(), F.col(key))).drop("archived")
     return tables | {"audit_log": log}
 

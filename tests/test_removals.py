@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from marketspark.operators import removals
 from tests.builders import T0, collect, d, marketplace
 
@@ -49,3 +51,22 @@ def test_archived_rows_move_once_and_clear_their_audit_keys(spark):
     again = removals.archive_transactions(
         m.with_tables(**{name: after[name] for name in removals.ARCHIVED_KEYS}), after["audit_log"])
     assert all(again[f"archived_{name}"].isEmpty() for name in removals.ARCHIVED_KEYS)
+
+
+def test_events_without_a_key_are_archived_in_many_tasks(spark):
+    m = marketplace(spark, purchases=[purchase(1, 2, OLD), purchase(2, 2, T0)])
+    log = spark.range(1000).selectExpr("id AS audit_id", "id % 3 AS purchase_id", "if(id < 0, id, NULL) AS barter_id",
+                                       "if(id < 0, id, NULL) AS loan_id")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        after = removals.archive_transactions(m, log)["audit_log"]
+        tasks = after.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.count("purchase_id").alias("kept"))
+        rows = tasks.collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r.n for r in rows) == 1000 and sum(r.kept for r in rows) == 667
+    assert max(r.n for r in rows) < 300
