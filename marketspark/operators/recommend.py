@@ -11,15 +11,21 @@ from marketspark.sources.marketplace import Marketplace
 
 #: Listings of one buyer that meet in one join key.
 BUYER_LISTINGS = 1000
+#: Buyers of one listing whose other listings are counted in one task.
+LISTING_BUYERS = 100_000
+#: Pairs of listings that one task counts, about 400 bytes of memory each.
+TASK_PAIRS = 2_000_000
 
 
-def also_bought(m: Marketplace, top: int = 10, buyer_listings: int = BUYER_LISTINGS) -> DataFrame:
+def also_bought(m: Marketplace, top: int = 10, buyer_listings: int = BUYER_LISTINGS,
+                listing_buyers: int = LISTING_BUYERS) -> DataFrame:
     """For every listing the ``top`` active listings with the most similar buyers.
 
     Similarity is the number of shared buyers over the number of buyers of either listing; of equal ones the smaller
     listing_id comes first.  Every shared buyer counts, however popular the listing.  The pairs of a
-    buyer with very many listings are spread over several join keys, and pairs are counted
-    before they move, so that neither a busy buyer nor a popular listing burdens one task.
+    buyer with very many listings are spread over several join keys, and those of a popular listing are counted in several
+    parts, so that neither burdens one task.  What a buyer bought moves to each of their listings as one list, which takes
+    far less room than a row for each pair.
     """
     bought = cut_lineage(m.purchases.select("buyer_id", "listing_id").where("buyer_id is not null").distinct(), "also-bought")
     buyers = bought.groupBy("listing_id").agg(F.count(F.lit(1)).alias("buyers"))
@@ -30,10 +36,21 @@ def also_bought(m: Marketplace, top: int = 10, buyer_listings: int = BUYER_LISTI
         "buyer_id", "listing_id", "buyers", "active", F.coalesce("blocks", F.lit(1)).alias("blocks")), "also-bought")
     own, every = F.pmod(F.hash("listing_id"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     one = rows.select("buyer_id", "listing_id", "buyers", own.alias("one"), every.alias("other"))
-    other = rows.where("active").select("buyer_id", F.col("listing_id").alias("recommended_id"),
-                                        F.col("buyers").alias("other_buyers"), every.alias("one"), own.alias("other"))
-    pairs = (one.join(other, ["buyer_id", "one", "other"]).where("listing_id <> recommended_id")
-             .groupBy("listing_id", "buyers", "recommended_id", "other_buyers").agg(F.count(F.lit(1)).alias("common_buyers")))
+    item = F.struct(F.col("listing_id").alias("recommended_id"), F.col("buyers").alias("other_buyers"))
+    baskets = (rows.where("active").groupBy("buyer_id", "blocks", own.alias("other")).agg(F.collect_list(item).alias("items"))
+               .select("buyer_id", every.alias("one"), "other", "items"))
+    parts = F.ceil(F.col("buyers") / listing_buyers).cast("int")
+    met = one.join(baskets, ["buyer_id", "one", "other"]).select(
+        "listing_id", "buyers", "items", parts.alias("parts"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    counted_here = F.filter("items", lambda x: F.pmod(F.hash(x["recommended_id"]), F.col("parts")) == F.col("part"))
+    items = F.when(F.col("parts") == 1, F.col("items")).otherwise(counted_here)
+    met_pairs = rows.groupBy("buyer_id").agg((F.count(F.lit(1)) * F.count_if("active")).alias("n")).agg(F.sum("n")).first()[0] or 0
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, met_pairs // TASK_PAIRS + 1)
+    lists = met.select("listing_id", "buyers", "part", items["recommended_id"].alias("recommended_id"),
+                       items["other_buyers"].cast("array<int>").alias("other_buyers")).repartition(tasks, "listing_id", "part")
+    pairs = (lists.select("listing_id", "buyers", "part", F.inline(F.arrays_zip("recommended_id", "other_buyers")))
+             .where("listing_id <> recommended_id").groupBy("listing_id", "part", "buyers", "recommended_id", "other_buyers")
+             .agg(F.count(F.lit(1)).alias("common_buyers")))
     either = F.col("buyers") + F.col("other_buyers") - F.col("common_buyers")
     best = Window.partitionBy("listing_id").orderBy(F.desc("similarity"), "recommended_id")
     return (pairs.withColumn("similarity", F.col("common_buyers").cast("double") / either)
